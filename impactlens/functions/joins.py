@@ -1,0 +1,23 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is shipped to every executor. Lookups here are
+# a few narrow columns (an id, a short array, a number), so this bound keeps
+# a broadcast well under the usual executor memory headroom.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``lookup`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
+    large table. Beyond the bound the lookup is returned unmarked and the
+    join shuffles both sides on the key (adaptive execution may still pick a
+    broadcast from measured sizes, and splits skewed keys).
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
