@@ -69,8 +69,9 @@ def attach_running_totals(
     count_name: str,
     sum_name: str,
     weight: str | None = None,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows`` with the running totals of their (keys, date) attached.
+    """``rows`` (or ``targets``, a subset of them) with the running totals of their (keys, date).
 
     Keys and dates match NULL to NULL, so undated rows and rows without a
     key get the totals of their own group.
@@ -79,4 +80,5 @@ def attach_running_totals(
     prefix = "_t_"
     on = [*keys, date]
     renamed = totals.select(*[F.col(c).alias(prefix + c) for c in on], count_name, sum_name)
-    return rows.join(renamed, _null_safe_on(on, prefix), "inner").drop(*[prefix + c for c in on])
+    base = rows if targets is None else targets
+    return base.join(renamed, _null_safe_on(on, prefix), "inner").drop(*[prefix + c for c in on])

@@ -124,13 +124,14 @@ def organisation_mix(
     )
 
 
-def journal_impact(pubs: DataFrame) -> DataFrame:
+def journal_impact(pubs: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Per publication: its journal's running publication count, score total and their ratio.
 
     Counts run up to the publication's normalised date with same-date rows
     and all undated rows included; unscored publications count as
     publications but add nothing to the total. Publications without a
-    journal id form one group.
+    journal id form one group. With ``only`` (a frame of ``id``), totals
+    still run over every publication but are attached to those ids alone.
     """
     rows = pubs.select(
         "id",
@@ -138,8 +139,9 @@ def journal_impact(pubs: DataFrame) -> DataFrame:
         C.partial_date("date").alias("_day"),
         F.col("altmetrics.score").alias("_score"),
     )
+    targets = rows if only is None else rows.join(only, "id", "left_semi")
     with_totals = attach_running_totals(
-        rows, ["journal_id"], "_day", "_score", "num_publications", "total_score"
+        rows, ["journal_id"], "_day", "_score", "num_publications", "total_score", targets=targets
     )
     return with_totals.select(
         "id",

@@ -11,11 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from impactlens.operators import datasets as D
 from impactlens.operators import patents as PT
 from impactlens.operators import publications as P
+from impactlens.plans import dashboard as DB
+from impactlens.plans import dataset_segments as DS
+from impactlens.plans import impact_model as M
 from impactlens.plans import patent_cohorts as PC
 from impactlens.plans import publication_features as PF
+from impactlens.plans import publication_summaries as PS
+from impactlens.plans import quality as Q
 from impactlens.session import output_location, write_table
+from impactlens.sources import curate
 from impactlens.sources.reader import load_corpus
 
 
@@ -153,3 +160,207 @@ def patent_publication_pairs(spark: SparkSession, root: str) -> DataFrame:
 def funder_patent_counts(spark: SparkSession, root: str) -> DataFrame:
     corpus = load_corpus(spark, root)
     return PC.funder_patent_counts(corpus.patents, corpus.organisations)
+
+
+# -- datasets ---------------------------------------------------------------
+
+
+def ml_relevance_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Mean ML-concept relevance per dataset that has an ML concept."""
+    return D.ml_relevance_datasets(load_corpus(spark, root).datasets)
+
+
+def dataset_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Converted dataset dates."""
+    return D.dataset_dates(load_corpus(spark, root).datasets)
+
+
+def license_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Licence rank and accessibility per dataset."""
+    return D.license_severity(load_corpus(spark, root).datasets)
+
+
+def dataset_features(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible datasets with relevance, impact, licence rank and counts."""
+    corpus = load_corpus(spark, root)
+    return D.dataset_features(corpus.datasets, corpus.publications)
+
+
+def dataset_quartile_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate impact and positive-relevance quartile cuts of the eligible datasets."""
+    corpus = load_corpus(spark, root)
+    return DS.quartile_cuts(D.dataset_features(corpus.datasets, corpus.publications), exact=False)
+
+
+def dataset_segments_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Dataset segments with exact quartile cuts."""
+    corpus = load_corpus(spark, root)
+    return DS.dataset_segments(corpus.datasets, corpus.publications, exact=True)
+
+
+def dataset_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Dataset segments with approximate cuts, written and read back."""
+    corpus = load_corpus(spark, root)
+    segments = DS.dataset_segments(corpus.datasets, corpus.publications, exact=False)
+    return _publish(spark, segments, "dataset_segments")
+
+
+def dataset_segment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and means per segment and category of the exact segmentation."""
+    corpus = load_corpus(spark, root)
+    return DS.dataset_segment_counts(DS.dataset_segments(corpus.datasets, corpus.publications, exact=True))
+
+
+def gold_star_publications(spark: SparkSession, root: str) -> DataFrame:
+    """Publications behind Gold star datasets, with their impact features."""
+    corpus = load_corpus(spark, root)
+    return DS.gold_star_publications(corpus.datasets, corpus.publications, exact=True)
+
+
+def license_summary(spark: SparkSession, root: str) -> DataFrame:
+    return D.license_summary(load_corpus(spark, root).datasets)
+
+
+def repository_hosts(spark: SparkSession, root: str) -> DataFrame:
+    return D.repository_hosts(load_corpus(spark, root).datasets)
+
+
+def datasets_per_publication(spark: SparkSession, root: str) -> DataFrame:
+    corpus = load_corpus(spark, root)
+    return D.datasets_per_publication(corpus.datasets, corpus.publications)
+
+
+# -- publication summaries --------------------------------------------------
+
+
+def journal_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return PS.journal_leaderboard(load_corpus(spark, root).publications)
+
+
+def journal_yearly_impact(spark: SparkSession, root: str) -> DataFrame:
+    return PS.journal_yearly_impact(load_corpus(spark, root).publications)
+
+
+def researcher_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return PS.researcher_profiles(load_corpus(spark, root).publications)
+
+
+def top_publication_per_journal(spark: SparkSession, root: str) -> DataFrame:
+    return PS.top_publication_per_journal(load_corpus(spark, root).publications)
+
+
+def top_publication_per_researcher(spark: SparkSession, root: str) -> DataFrame:
+    return PS.top_publication_per_researcher(load_corpus(spark, root).publications)
+
+
+def category_impact(spark: SparkSession, root: str) -> DataFrame:
+    return PS.category_impact(load_corpus(spark, root).publications)
+
+
+def publication_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    return PS.publication_type_summary(load_corpus(spark, root).publications)
+
+
+def ml_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return PS.ml_share_by_year(load_corpus(spark, root).publications)
+
+
+def concept_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return PS.concept_frequency(load_corpus(spark, root).publications)
+
+
+def grant_publication_counts(spark: SparkSession, root: str) -> DataFrame:
+    corpus = load_corpus(spark, root)
+    return PS.grant_publication_counts(corpus.publications, corpus.grants)
+
+
+def organisation_publication_counts(spark: SparkSession, root: str) -> DataFrame:
+    corpus = load_corpus(spark, root)
+    return PS.organisation_publication_counts(corpus.publications, corpus.organisations)
+
+
+def funder_country_counts(spark: SparkSession, root: str) -> DataFrame:
+    return PS.funder_country_counts(load_corpus(spark, root).publications)
+
+
+def score_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return PS.score_quantiles_by_type(load_corpus(spark, root).publications)
+
+
+def grant_funding_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return PS.grant_funding_by_year(load_corpus(spark, root).grants)
+
+
+def funder_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    corpus = load_corpus(spark, root)
+    return PS.funder_portfolio(corpus.grants, corpus.organisations, corpus.publications, corpus.datasets)
+
+
+# -- data quality -----------------------------------------------------------
+
+
+def corpus_load(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the five tables, quarantine rows without an id, drop repeats, write curated copies."""
+    return curate.corpus_load(spark, load_corpus(spark, root), output_location(spark, "corpus"))
+
+
+def repeated_publications(spark: SparkSession, root: str) -> DataFrame:
+    return Q.repeated_publications(load_corpus(spark, root).raw_publications)
+
+
+def dangling_links(spark: SparkSession, root: str) -> DataFrame:
+    return Q.dangling_links(load_corpus(spark, root))
+
+
+def date_quality(spark: SparkSession, root: str) -> DataFrame:
+    return Q.date_quality(load_corpus(spark, root))
+
+
+def patent_link_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    corpus = load_corpus(spark, root)
+    return Q.patent_link_disagreements(corpus.publications, corpus.patents)
+
+
+def ml_activity_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return Q.ml_activity_by_year(load_corpus(spark, root))
+
+
+# -- impact model -----------------------------------------------------------
+
+
+def _model_input(spark: SparkSession, root: str) -> DataFrame:
+    return regression_features(spark, root)
+
+
+def impact_regression(spark: SparkSession, root: str) -> DataFrame:
+    """OLS of attention score on every numeric model-input feature; the coefficient table is written."""
+    model_input = _model_input(spark, root)
+    fit = M.fit_least_squares(model_input, "alt_score", PF.model_feature_names(model_input))
+    return _publish(spark, M.coefficient_table(spark, fit), "impact_model")
+
+
+def impact_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Fitted value and residual per complete model-input row."""
+    model_input = _model_input(spark, root)
+    fit = M.fit_least_squares(model_input, "alt_score", PF.model_feature_names(model_input))
+    return M.predictions(model_input, fit)
+
+
+def journal_impact_fit(spark: SparkSession, root: str) -> DataFrame:
+    return M.journal_impact_fit(load_corpus(spark, root).publications)
+
+
+def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
+    model_input = _model_input(spark, root)
+    return M.feature_correlations(model_input, PF.model_feature_names(model_input))
+
+
+def feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    model_input = _model_input(spark, root)
+    numeric = ["alt_score", *PF.model_feature_names(model_input)]
+    return M.feature_summary(model_input, [c for c in model_input.columns if c in numeric])
+
+
+def impact_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    corpus = load_corpus(spark, root)
+    return DB.impact_dashboard(corpus.publications, corpus.datasets, corpus.patents)

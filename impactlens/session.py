@@ -24,7 +24,12 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with adaptive execution and UTC dates; the web UI stays off."""
-    builder = SparkSession.builder.master(master).appName("impactlens").config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.master(master)
+        .appName("impactlens")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     if shuffle_partitions is not None:
