@@ -1,12 +1,11 @@
 """Least-squares impact model and feature diagnostics.
 
 The model is ordinary least squares with an intercept. Its sufficient
-statistics (feature means, and the covariances of every feature pair and of
-each feature with the label) are gathered in one distributed aggregation
-with Spark's numerically stable ``covar_pop``, merged from per-partition
-partial results. Only that k x k summary reaches the driver, where a small
-linear system is solved; its size depends on the number of features, not on
-the data.
+statistics (feature means and variances, and the correlation of every pair
+of columns) are gathered by MLlib's distributed summarisers over assembled
+vectors, merged from per-partition partial results. Only that k x k summary
+reaches the driver, where a small linear system is solved; its size depends
+on the number of features, not on the data.
 
 The journal and author history features include each row's own score (the
 running totals count same-date rows), so the fit is optimistic.
@@ -19,6 +18,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,43 +60,46 @@ def complete_rows(df: DataFrame, label: str, features: Sequence[str]) -> DataFra
 
 
 def fit_least_squares(df: DataFrame, label: str, features: Sequence[str]) -> LinearFit | None:
-    """OLS of ``label`` on ``features`` over complete rows; None when empty or singular."""
+    """OLS of ``label`` on ``features`` over complete rows; None when empty or singular.
+
+    One pass gathers count, means and variances (``Summarizer``) and one the
+    Pearson correlation matrix (``Correlation``), both tree-aggregated in the
+    JVM over assembled vectors. The covariance matrix they give is k x k, and
+    the normal equations are solved on the driver.
+    """
     features = list(features)
     k = len(features)
+    columns = [*features, label]
     rows = complete_rows(df, label, features).select(
-        *[F.col(c).cast("double").alias(c) for c in [*features, label]]
+        *[F.col(c).cast("double").alias(c) for c in columns]
     )
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate([*features, label])]
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.covar_pop(features[i], features[j]).alias(f"c{i}_{j}"))
-        aggs.append(F.covar_pop(features[i], label).alias(f"cy{i}"))
-    aggs.append(F.var_pop(label).alias("vy"))
-    stats = rows.agg(*aggs).first()
-    n = int(stats["n"])
-    if n == 0:
+    if rows.isEmpty():
+        return None
+    vectors = VectorAssembler(inputCols=columns, outputCol="_v").transform(rows).select("_v")
+    stats = vectors.select(
+        Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s")
+    ).first()["s"]
+    n = int(stats["count"])
+    if n <= k + 1:
+        return None
+    means = stats["mean"].toArray()
+    variance = stats["variance"].toArray() * (n - 1) / n
+    if k and np.any(variance[:k] <= 0):
         return None
-    sxx = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            sxx[i, j] = sxx[j, i] = stats[f"c{i}_{j}"]
-    sxy = np.array([stats[f"cy{i}"] for i in range(k)], dtype=float)
-    syy = float(stats["vy"])
-    means = np.array([stats[f"m{i}"] for i in range(k)], dtype=float)
-    mean_y = float(stats[f"m{k}"])
+    corr = Correlation.corr(vectors, "_v").first()[0].toArray()
+    scale = np.sqrt(variance)
+    cov = corr * np.outer(scale, scale)
+    if variance[k] <= 0:
+        cov[k, :] = cov[:, k] = 0.0
+    sxx, sxy, syy = cov[:k, :k], cov[:k, k], float(variance[k])
     if k:
-        scale = np.sqrt(np.diag(sxx))
-        if np.any(scale <= 0) or n <= k:
-            return None
-        corr = sxx / np.outer(scale, scale)
-        eig = np.linalg.eigvalsh(corr)
-        if eig.min() <= SINGULAR_TOLERANCE * eig.max():
+        eig = np.linalg.eigvalsh(corr[:k, :k])
+        if not np.all(np.isfinite(eig)) or eig.min() <= SINGULAR_TOLERANCE * eig.max():
             return None
         beta = np.linalg.solve(sxx, sxy)
     else:
         beta = np.zeros(0)
-    intercept = mean_y - float(beta @ means)
+    intercept = float(means[k] - beta @ means[:k])
     residual = max(syy - float(beta @ sxy), 0.0)
     r2 = None if syy <= 0 else 1.0 - residual / syy
     return LinearFit(features, [float(b) for b in beta], intercept, r2, math.sqrt(residual), n)
@@ -147,57 +151,40 @@ def journal_impact_fit(pubs: DataFrame) -> DataFrame:
     )
 
 
+def _long_features(model_input: DataFrame, columns: Sequence[str], label: str | None) -> DataFrame:
+    """One row per (input row, column): ``feature``, value ``x`` and, with a label, ``y``."""
+    ids = [F.col(label).cast("double").alias("y")] if label else []
+    wide = model_input.select(*ids, *[F.col(c).cast("double").alias(c) for c in columns])
+    return wide.unpivot(["y"] if label else [], list(columns), "feature", "x")
+
+
 def feature_correlations(model_input: DataFrame, features: Sequence[str], label: str = "alt_score") -> DataFrame:
-    """Per feature: complete pairs with the label, Pearson correlation, and NULL count."""
-    y = F.col(label).cast("double")
-    aggs = []
-    for i, f in enumerate(features):
-        x = F.col(f).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xp, yp = F.when(both, x), F.when(both, y)
-        n_pairs = F.count_if(both)
-        defined = (n_pairs >= 2) & (F.var_pop(xp) > 0) & (F.var_pop(yp) > 0)
-        aggs += [
-            n_pairs.cast("long").alias(f"n{i}"),
-            F.when(defined, F.corr(xp, yp)).alias(f"r{i}"),
-            F.count_if(x.isNull()).cast("long").alias(f"z{i}"),
-        ]
-    wide = model_input.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(F.lit(f).alias("feature"), F.col(f"n{i}").alias("n_pairs"), F.col(f"r{i}").alias("pearson"), F.col(f"z{i}").alias("n_null"))
-            for i, f in enumerate(features)
-        ]
+    """Per feature: complete pairs with the label, Pearson correlation, and NULL count.
+
+    The table is unpivoted to (feature, value, label) and grouped by feature,
+    so every feature is one small partially aggregated group.
+    """
+    long = _long_features(model_input, features, label)
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    xp, yp = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    n_pairs = F.count_if(both)
+    defined = (n_pairs >= 2) & (F.var_pop(xp) > 0) & (F.var_pop(yp) > 0)
+    return long.groupBy("feature").agg(
+        n_pairs.cast("long").alias("n_pairs"),
+        F.when(defined, F.corr(xp, yp)).alias("pearson"),
+        F.count_if(F.col("x").isNull()).cast("long").alias("n_null"),
     )
-    return wide.select(F.inline(rows))
 
 
 def feature_summary(model_input: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: non-NULL count, NULL count, mean, sample standard deviation, minimum and maximum."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.count_if(x.isNull()).cast("long").alias(f"z{i}"),
-            F.avg(x).alias(f"a{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"),
-            F.max(x).alias(f"hi{i}"),
-        ]
-    wide = model_input.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.col(f"n{i}").alias("n"),
-                F.col(f"z{i}").alias("n_null"),
-                F.col(f"a{i}").alias("mean"),
-                F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("stddev"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    long = _long_features(model_input, columns, None)
+    n = F.count("x")
+    return long.groupBy("feature").agg(
+        n.alias("n"),
+        F.count_if(F.col("x").isNull()).cast("long").alias("n_null"),
+        F.avg("x").alias("mean"),
+        F.when(n >= 2, F.stddev_samp("x")).alias("stddev"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
     )
-    return wide.select(F.inline(rows))
