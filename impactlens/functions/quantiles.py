@@ -53,18 +53,17 @@ def approx_cuts(
         aggs.append(F.count(v).alias(f"{name}__n"))
         aggs.append(F.percentile_approx(v, list(probs), accuracy).alias(f"{name}__q"))
     stats = df.agg(*aggs)
-    rows = [
-        stats.select(
-            F.lit(name).alias("measure"),
-            F.col(f"{name}__n").cast("long").alias("n"),
-            *[F.col(f"{name}__q")[i].cast("double").alias(cut_name(p)) for i, p in enumerate(probs)],
-        )
-        for name in measures
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("measure"),
+                F.col(f"{name}__n").cast("long").alias("n"),
+                *[F.col(f"{name}__q")[i].cast("double").alias(cut_name(p)) for i, p in enumerate(probs)],
+            )
+            for name in measures
+        ]
+    )
+    return stats.select(F.inline(rows))
 
 
 def _long_values(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:

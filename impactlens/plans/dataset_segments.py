@@ -22,6 +22,7 @@ from impactlens.functions import rules
 from impactlens.functions.quantiles import approx_cuts, cuts_row, exact_cuts
 from impactlens.operators.datasets import eligible_datasets
 from impactlens.operators.publications import journal_impact
+from impactlens.session import checkpoint_root
 
 SEGMENT_COLUMNS = [
     "Dataset",
@@ -94,10 +95,19 @@ def segments_from_scores(scored: DataFrame) -> DataFrame:
     ).withColumnRenamed("_category", "category").select(*SEGMENT_COLUMNS)
 
 
+def checkpointed_features(datasets: DataFrame, pubs: DataFrame) -> DataFrame:
+    """Eligible dataset features, checkpointed to the session's checkpoint folder.
+
+    The cuts and the scoring both read the features (exact cuts read them
+    three times); the checkpoint runs the dataset-publication join once.
+    """
+    checkpoint_root(datasets.sparkSession)
+    return eligible_datasets(datasets, pubs).checkpoint(eager=True)
+
+
 def dataset_segments(datasets: DataFrame, pubs: DataFrame, exact: bool = False) -> DataFrame:
     """The segmentation, one row per eligible dataset and category."""
-    features = eligible_datasets(datasets, pubs)
-    return segments_from_scores(score_datasets(features, exact))
+    return segments_from_scores(score_datasets(checkpointed_features(datasets, pubs), exact))
 
 
 def dataset_segment_counts(segments: DataFrame) -> DataFrame:
@@ -117,7 +127,7 @@ def gold_star_publications(datasets: DataFrame, pubs: DataFrame, exact: bool = T
     survives the category fan-out. The journal impact score is the running
     one over the whole corpus, attached only to the gold publications.
     """
-    scored = score_datasets(eligible_datasets(datasets, pubs), exact)
+    scored = score_datasets(checkpointed_features(datasets, pubs), exact)
     gold = (
         scored.filter(F.col("segment") == rules.GOLD_STAR)
         .groupBy(F.col("publication_id").alias("id"))

@@ -21,7 +21,7 @@ from impactlens.plans import patent_cohorts as PC
 from impactlens.plans import publication_features as PF
 from impactlens.plans import publication_summaries as PS
 from impactlens.plans import quality as Q
-from impactlens.session import output_location, write_table
+from impactlens.session import checkpoint_root, output_location, write_table
 from impactlens.sources import curate
 from impactlens.sources.reader import load_corpus
 
@@ -329,7 +329,12 @@ def ml_activity_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _model_input(spark: SparkSession, root: str) -> DataFrame:
-    return regression_features(spark, root)
+    """The model input, checkpointed: the fit reads it several times, so its lineage is cut once."""
+    checkpoint_root(spark)
+    corpus = load_corpus(spark, root)
+    return PF.regression_features(
+        corpus.publications, corpus.grants, corpus.patents, corpus.organisations
+    ).checkpoint(eager=True)
 
 
 def impact_regression(spark: SparkSession, root: str) -> DataFrame:
