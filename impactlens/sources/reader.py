@@ -141,13 +141,16 @@ class Corpus:
 
     ``root`` holds one folder or file per table; ``layout`` maps a table name
     to its location under the root. ``publications`` has repeated deliveries
-    of the same row removed; ``raw_publications`` keeps them.
+    of the same row removed; ``raw_publications`` keeps them. A ``curated``
+    corpus (the output of the curated load) already has one row per id, so
+    its publications are used as they are, without another shuffle.
     """
 
     spark: SparkSession
     root: str
     fmt: str = "parquet"
     layout: str = "{root}/{table}.parquet"
+    curated: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
     def location(self, table: str) -> str:
@@ -164,7 +167,7 @@ class Corpus:
 
     @functools.cached_property
     def publications(self) -> DataFrame:
-        return dedupe_by_id(self.raw_publications)
+        return self.raw_publications if self.curated else dedupe_by_id(self.raw_publications)
 
     @property
     def grants(self) -> DataFrame:
@@ -183,8 +186,18 @@ class Corpus:
         return self.table("datasets")
 
 
-def load_corpus(spark: SparkSession, root: str, fmt: str = "parquet", layout: str | None = None) -> Corpus:
-    """A :class:`Corpus` over the tables under ``root``."""
+def load_corpus(
+    spark: SparkSession,
+    root: str,
+    fmt: str = "parquet",
+    layout: str | None = None,
+    curated: bool = False,
+) -> Corpus:
+    """A :class:`Corpus` over the tables under ``root``.
+
+    With ``curated`` the tables are the curated load's output
+    (``<root>/<table>`` folders, one row per id).
+    """
     if layout is None:
-        layout = "{root}/{table}.parquet" if fmt == "parquet" else "{root}/{table}"
-    return Corpus(spark, root, fmt, layout)
+        layout = "{root}/{table}.parquet" if fmt == "parquet" and not curated else "{root}/{table}"
+    return Corpus(spark, root, fmt, layout, curated)

@@ -53,3 +53,14 @@ def test_curated_load(spark, make_table, tmp_path):
     assert grants[0]["active_years"] == []
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert sorted(r["reason"] for r in quarantine) == ["blank id", "missing id"]
+
+
+def test_curated_corpus_skips_deduplication(spark, make_table, tmp_path):
+    src = tmp_path / "in"
+    # Made-up delivery with one repeated row.
+    make_table("publications", [dict(id="a"), dict(id="a"), dict(id="b")]).write.parquet(str(src / "publications.parquet"))
+    curate.corpus_load(spark, load_corpus(spark, str(src)), str(tmp_path / "out"), tables=("publications",))
+    corpus = load_corpus(spark, str(tmp_path / "out" / "curated"), curated=True)
+    plan = corpus.publications._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    assert sorted(r["id"] for r in corpus.publications.collect()) == ["a", "b"]
