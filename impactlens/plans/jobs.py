@@ -119,6 +119,11 @@ def patent_retention(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, PC.patent_retention(load_corpus(spark, root).patents), "patent_retention")
 
 
+def patent_retention_by_office(spark: SparkSession, root: str) -> DataFrame:
+    """Patents in force per office group and year end, with retention."""
+    return PC.patent_retention_by_office(load_corpus(spark, root).patents)
+
+
 def freedom_to_operate(spark: SparkSession, root: str) -> DataFrame:
     """ML patents in every office group (the default screen)."""
     return PC.freedom_to_operate(PC.patent_portfolio(load_corpus(spark, root).patents))

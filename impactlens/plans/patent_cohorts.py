@@ -82,6 +82,19 @@ def patent_retention(patents: DataFrame, years: Sequence[int] = rules.COHORT_YEA
     return retention_rates(cohort_totals(patent_portfolio(patents, years), years), years, strict)
 
 
+def patent_retention_by_office(
+    patents: DataFrame, years: Sequence[int] = rules.COHORT_YEARS, strict: bool = False
+) -> DataFrame:
+    """Per office group: patents in force at each year end and their ratio to the first year.
+
+    The same cohort view as :func:`patent_retention`, grouped by where the
+    patents hold rather than by subject, to see how long protection lasts in
+    each office a freedom-to-operate screen covers.
+    """
+    portfolio = patent_portfolio(patents, years)
+    return retention_rates(cohort_totals(portfolio, years, by="jurisdiction"), years, strict)
+
+
 def freedom_to_operate(
     portfolio: DataFrame,
     jurisdictions: Iterable[str] = rules.ALL_JURISDICTION_GROUPS,

@@ -18,6 +18,7 @@ from impactlens.functions import columns as C
 from impactlens.functions import rules
 from impactlens.functions.joins import broadcast_if_small
 
+
 def _score() -> F.Column:
     return F.col("altmetrics.score")
 

@@ -68,3 +68,11 @@ def test_freedom_to_operate_filters_office_and_year(make_table):
     assert [r["id"] for r in PC.freedom_to_operate(portfolio, ["Europe"]).collect()] == ["e1"]
     assert sorted(r["id"] for r in PC.freedom_to_operate(portfolio).collect()) == ["d1", "e1"]
     assert [r["id"] for r in PC.freedom_to_operate(portfolio, year=2025).collect()] == ["e1"]
+
+
+def test_retention_by_office(make_table):
+    got = PC.patent_retention_by_office(_patents(make_table)).collect()
+    assert [r["jurisdiction"] for r in got] == ["Other"]
+    other = got[0]
+    assert [other[f"total_{y}"] for y in (2023, 2024, 2025, 2026)] == [2, 3, 2, 1]
+    assert other["retention_2024"] == pytest.approx(1.5)
