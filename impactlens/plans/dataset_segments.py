@@ -6,10 +6,10 @@ accessibility; the relevance and impact scores are combined and, with
 accessibility, give one of six segments. Each dataset then appears once per
 health research area of its publication.
 
-The cuts are one row of six numbers. Approximate cuts come from mergeable
-sketches; exact cuts refine a sketch (see :mod:`impactlens.functions.quantiles`).
-The row is broadcast to every task, the only cross join here, with a size
-of one row by construction.
+The cuts are six numbers. Approximate cuts come from mergeable sketches;
+exact cuts refine a sketch (see :mod:`impactlens.functions.quantiles`). The
+six numbers are fetched once and enter the scoring as literals, so scoring
+is a projection of the features: no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -56,13 +56,13 @@ def quartile_cuts(features: DataFrame, exact: bool = False) -> DataFrame:
 
 def score_datasets(features: DataFrame, exact: bool = False) -> DataFrame:
     """Eligible datasets with relevance, impact, accessibility, combined score and segment."""
-    cuts = cuts_row(quartile_cuts(features, exact), {"impact": "imp", "relevance": "rel"})
-    scored = features.crossJoin(F.broadcast(cuts))
-    rel = C.quartile_score("relevance", "rel_q25", "rel_q50", "rel_q75")
-    imp = C.quartile_score("impact", "imp_q25", "imp_q50", "imp_q75")
+    cuts = cuts_row(quartile_cuts(features, exact), {"impact": "imp", "relevance": "rel"}).first()
+    cut = {name: F.lit(cuts[name]).cast("double") for name in cuts.asDict()}
+    rel = C.quartile_score("relevance", cut["rel_q25"], cut["rel_q50"], cut["rel_q75"])
+    imp = C.quartile_score("impact", cut["imp_q25"], cut["imp_q50"], cut["imp_q75"])
     combined = C.combined_score(rel, imp)
     access = C.accessibility("license_severity")
-    return scored.select(
+    return features.select(
         *features.columns,
         rel.alias("rel_score"),
         imp.alias("imp_score"),
