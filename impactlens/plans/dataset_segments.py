@@ -120,6 +120,22 @@ def dataset_segment_counts(segments: DataFrame) -> DataFrame:
     )
 
 
+def segments_by_host(scored: DataFrame) -> DataFrame:
+    """Per (repository host, segment): scored datasets, mean relevance and score, lowest licence rank.
+
+    Each scored dataset counts once, before the category fan-out, so the
+    table says where the datasets of each segment are deposited, and so
+    which repositories to draw on first. Hosts are case-folded; a URL
+    without a scheme has a NULL host, which is a group of its own.
+    """
+    return scored.groupBy(C.url_host("repository_url").alias("host"), "segment").agg(
+        F.count(F.lit(1)).alias("n_datasets"),
+        F.avg("relevance").alias("mean_relevance"),
+        F.avg("impact").alias("mean_score"),
+        F.min("license_severity").alias("min_severity"),
+    )
+
+
 def gold_star_publications(datasets: DataFrame, pubs: DataFrame, exact: bool = True) -> DataFrame:
     """Publications named by Gold star datasets, with their impact features.
 

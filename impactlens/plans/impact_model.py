@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from impactlens.functions.quantiles import approx_cuts, cut_name, exact_cuts
 from impactlens.operators.publications import journal_impact
+from impactlens.session import checkpoint_root
 
 COEFFICIENT_SCHEMA = T.StructType(
     [
@@ -49,6 +51,8 @@ class LinearFit:
     r2: float | None
     rmse: float
     n_rows: int
+    feature_stddev: list[float]
+    label_stddev: float
 
 
 def complete_rows(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
@@ -102,7 +106,16 @@ def fit_least_squares(df: DataFrame, label: str, features: Sequence[str]) -> Lin
     intercept = float(means[k] - beta @ means[:k])
     residual = max(syy - float(beta @ sxy), 0.0)
     r2 = None if syy <= 0 else 1.0 - residual / syy
-    return LinearFit(features, [float(b) for b in beta], intercept, r2, math.sqrt(residual), n)
+    return LinearFit(
+        features,
+        [float(b) for b in beta],
+        intercept,
+        r2,
+        math.sqrt(residual),
+        n,
+        [float(v) for v in scale[:k]],
+        math.sqrt(syy),
+    )
 
 
 def coefficient_table(spark, fit: LinearFit | None) -> DataFrame:
@@ -115,6 +128,42 @@ def coefficient_table(spark, fit: LinearFit | None) -> DataFrame:
     )
 
 
+STANDARDISED_SCHEMA = T.StructType(
+    [
+        T.StructField("term", T.StringType()),
+        T.StructField("coefficient", T.DoubleType()),
+        T.StructField("standardised_coefficient", T.DoubleType()),
+        T.StructField("feature_stddev", T.DoubleType()),
+        T.StructField("r2", T.DoubleType()),
+        T.StructField("n_rows", T.LongType()),
+    ]
+)
+
+
+def standardised_coefficient_table(spark, fit: LinearFit | None) -> DataFrame:
+    """One row per feature with its coefficient in standard deviations of the label per standard deviation of the feature.
+
+    This is the coefficient of the same least-squares fit on z-scored
+    features and label (population standard deviations of the complete
+    rows), so features measured in counts, euros and scores compare
+    directly. NULL when the label does not vary; empty without a fit.
+    """
+    if fit is None:
+        return spark.createDataFrame([], STANDARDISED_SCHEMA)
+    rows = [
+        (
+            name,
+            float(c),
+            float(c) * sd / fit.label_stddev if fit.label_stddev > 0 else None,
+            float(sd),
+            fit.r2,
+            fit.n_rows,
+        )
+        for name, c, sd in zip(fit.features, fit.coefficients, fit.feature_stddev)
+    ]
+    return spark.createDataFrame(rows, STANDARDISED_SCHEMA)
+
+
 def prediction(fit: LinearFit) -> Column:
     """The fitted value as a Column expression over the feature columns."""
     expr = F.lit(fit.intercept)
@@ -135,13 +184,18 @@ def predictions(model_input: DataFrame, fit: LinearFit | None, label: str = "alt
     )
 
 
-def journal_impact_fit(pubs: DataFrame) -> DataFrame:
-    """Slope, intercept and R squared of score on journal impact score, over scored publications."""
+def _scored_journal_impact(pubs: DataFrame) -> DataFrame:
+    """Scored publications with a journal impact score: ``id``, score ``y``, journal impact score ``x``."""
     scores = pubs.filter(F.col("altmetrics.score").isNotNull()).select(
         "id", F.col("altmetrics.score").cast("double").alias("y")
     )
     rows = scores.join(journal_impact(pubs).select("id", F.col("journal_impact_score").alias("x")), "id")
-    rows = rows.filter(F.col("x").isNotNull())
+    return rows.filter(F.col("x").isNotNull())
+
+
+def journal_impact_fit(pubs: DataFrame) -> DataFrame:
+    """Slope, intercept and R squared of score on journal impact score, over scored publications."""
+    rows = _scored_journal_impact(pubs)
     defined = (F.count(F.lit(1)) >= 2) & (F.var_pop("x") > 0)
     return rows.agg(
         F.when(defined, F.regr_slope("y", "x")).alias("slope"),
@@ -151,6 +205,43 @@ def journal_impact_fit(pubs: DataFrame) -> DataFrame:
     )
 
 
+DECILE_PROBS = tuple(i / 10 for i in range(1, 10))
+
+
+def journal_impact_deciles(pubs: DataFrame, exact: bool = False) -> DataFrame:
+    """Scored publications per decile of their journal impact score, with their attention.
+
+    The nine cuts are taken over every scored publication with a journal
+    impact score: sketch values by default, or exact values (the value of
+    rank ``ceil(p * n)``) with ``exact``. Decile ``d`` holds the scores from
+    cut ``d - 1`` up to but not including cut ``d``, so a score equal to a cut
+    goes to the higher decile, as the dataset quartiles do; a decile that ties
+    leave empty has no row. The nine cuts are fetched once and applied as
+    literals, so bucketing is a projection and the grouping has at most ten
+    keys, each partially aggregated before its shuffle. The scored rows are
+    checkpointed once, since the cuts and the grouping both read them.
+    """
+    checkpoint_root(pubs.sparkSession)
+    rows = _scored_journal_impact(pubs).checkpoint(eager=True)
+    measures = {"journal_impact": F.col("x")}
+    cuts = (exact_cuts if exact else approx_cuts)(rows, measures, DECILE_PROBS).first()
+    if cuts is None or cuts["n"] == 0:
+        decile = F.lit(None).cast("int")
+    else:
+        decile = F.lit(1)
+        for p in DECILE_PROBS:
+            decile = decile + F.when(F.col("x") >= F.lit(cuts[cut_name(p)]).cast("double"), 1).otherwise(0)
+    return (
+        rows.groupBy(decile.alias("decile"))
+        .agg(
+            F.count(F.lit(1)).alias("n_publications"),
+            F.min("x").alias("min_journal_impact"),
+            F.max("x").alias("max_journal_impact"),
+            F.avg("y").alias("mean_alt_score"),
+        )
+    )
+
+
 def _long_features(model_input: DataFrame, columns: Sequence[str], label: str | None) -> DataFrame:
     """One row per (input row, column): ``feature``, value ``x`` and, with a label, ``y``."""
     ids = [F.col(label).cast("double").alias("y")] if label else []

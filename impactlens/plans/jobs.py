@@ -226,6 +226,12 @@ def license_summary(spark: SparkSession, root: str) -> DataFrame:
     return D.license_summary(load_corpus(spark, root).datasets)
 
 
+def dataset_segments_by_host(spark: SparkSession, root: str) -> DataFrame:
+    """Scored datasets per repository host and segment (exact cuts), each dataset once."""
+    corpus = load_corpus(spark, root)
+    return DS.segments_by_host(DS.score_datasets(DS.checkpointed_features(corpus.datasets, corpus.publications), exact=True))
+
+
 def repository_hosts(spark: SparkSession, root: str) -> DataFrame:
     return D.repository_hosts(load_corpus(spark, root).datasets)
 
@@ -349,6 +355,13 @@ def impact_regression(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, M.coefficient_table(spark, fit), "impact_model")
 
 
+def impact_regression_standardised(spark: SparkSession, root: str) -> DataFrame:
+    """The impact model's coefficients with their standardised form, so features compare."""
+    model_input = _model_input(spark, root)
+    fit = M.fit_least_squares(model_input, "alt_score", PF.model_feature_names(model_input))
+    return M.standardised_coefficient_table(spark, fit)
+
+
 def impact_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Fitted value and residual per complete model-input row."""
     model_input = _model_input(spark, root)
@@ -360,6 +373,11 @@ def journal_impact_fit(spark: SparkSession, root: str) -> DataFrame:
     return M.journal_impact_fit(load_corpus(spark, root).publications)
 
 
+def journal_impact_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Scored publications per decile of journal impact score, with their mean attention."""
+    return M.journal_impact_deciles(load_corpus(spark, root).publications)
+
+
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     model_input = _model_input(spark, root)
     return M.feature_correlations(model_input, PF.model_feature_names(model_input))
