@@ -11,9 +11,10 @@ per-partition partial aggregates, so no task holds more than the sketch.
 Exact cuts refine the sketch instead of sorting everything in one task: a
 sketch at ``p - d`` and ``p + d`` brackets the exact cut by rank, one pass
 counts the values below the bracket, and only the distinct values inside it
-(a few per ten thousand of the data) are ranked. If the sketch ever misses
-its error bound the bracket is widened to the whole range, so the answer is
-exact in every case.
+(a few per hundred thousand of the data) are ranked. If the sketch ever
+misses its error bound the bracket is widened tenfold and the measure
+sketched again, until the bracket holds the cut (at the latest when it spans
+the whole range), so the answer is exact in every case.
 """
 
 from __future__ import annotations
@@ -128,6 +129,26 @@ def _bracketed_cuts(values: DataFrame, brackets: DataFrame, probs: Sequence[floa
     )
 
 
+def _brackets(values: DataFrame, probs: Sequence[float], margin: float, accuracy: int, only: list[str] | None):
+    """Per measure: count, extremes and the sketch values at ``p - margin`` and ``p + margin``."""
+    lows = [max(p - margin, 0.0) for p in probs]
+    highs = [min(p + margin, 1.0) for p in probs]
+    source = values if only is None else values.filter(F.col("measure").isin(only))
+    sketch = source.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", lows, accuracy).alias("lo"),
+        F.percentile_approx("v", highs, accuracy).alias("hi"),
+        F.min("v").alias("vmin"),
+        F.max("v").alias("vmax"),
+    )
+    k = range(len(probs))
+    return sketch.select(
+        "measure", "n", "vmin", "vmax",
+        *[F.when(F.lit(lows[i] > 0.0), F.col("lo")[i]).otherwise(F.col("vmin")).alias(f"lo{i}") for i in k],
+        *[F.when(F.lit(highs[i] < 1.0), F.col("hi")[i]).otherwise(F.col("vmax")).alias(f"hi{i}") for i in k],
+    ).collect()
+
+
 def exact_cuts(
     df: DataFrame,
     measures: Mapping[str, Column],
@@ -138,49 +159,34 @@ def exact_cuts(
 
     The result is a handful of numbers; it is computed, checked on the
     driver and returned as a small local DataFrame, which also keeps the
-    cut computation from being repeated by every consumer.
+    cut computation from being repeated by every consumer. A measure whose
+    bracket missed its cut is sketched again with a bracket ten times wider,
+    so the ranked band only grows as far as the sketch's actual error.
     """
     spark: SparkSession = df.sparkSession
     values = _long_values(df, measures)
-    margin = 3.0 / accuracy
-    lows = [max(p - margin, 0.0) for p in probs]
-    highs = [min(p + margin, 1.0) for p in probs]
-    sketch = values.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", lows, accuracy).alias("lo"),
-        F.percentile_approx("v", highs, accuracy).alias("hi"),
-        F.min("v").alias("vmin"),
-        F.max("v").alias("vmax"),
-    )
     k = range(len(probs))
-    brackets = sketch.select(
-        "measure", "n", "vmin", "vmax",
-        *[F.col("lo")[i].alias(f"lo{i}") for i in k],
-        *[F.col("hi")[i].alias(f"hi{i}") for i in k],
-    ).collect()
     rows = {}
-    if brackets:
+    margin = 3.0 / accuracy
+    pending = None
+    while True:
+        brackets = _brackets(values, probs, margin, accuracy, pending)
+        if not brackets:
+            break
         narrow = spark.createDataFrame(
             [(b["measure"], b["n"], *[b[f"lo{i}"] for i in k], *[b[f"hi{i}"] for i in k]) for b in brackets],
             _bracket_schema(len(probs)),
         )
         for r in _bracketed_cuts(values, narrow, probs).collect():
             rows[r["measure"]] = r
-        missed = [
-            b
+        pending = [
+            b["measure"]
             for b in brackets
-            if not all(
-                rows[b["measure"]][f"ok{i}"] and rows[b["measure"]][cut_name(probs[i])] is not None
-                for i in k
-            )
+            if not all(rows[b["measure"]][f"ok{i}"] and rows[b["measure"]][cut_name(probs[i])] is not None for i in k)
         ]
-        if missed:
-            wide = spark.createDataFrame(
-                [(b["measure"], b["n"], *[b["vmin"]] * len(probs), *[b["vmax"]] * len(probs)) for b in missed],
-                _bracket_schema(len(probs)),
-            )
-            for r in _bracketed_cuts(values, wide, probs).collect():
-                rows[r["measure"]] = r
+        if not pending or margin >= 1.0:
+            break
+        margin *= 10
     out = []
     for name in measures:
         r = rows.get(name)

@@ -41,6 +41,28 @@ def test_exact_cuts_fall_back_when_bracket_is_too_narrow(spark):
         assert cuts[Q.cut_name(p)] == pytest.approx(brute(values, p))
 
 
+def test_exact_cuts_widen_a_bracket_that_missed(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    values = list(rng.integers(0, 1000, size=4000))
+    real = Q._brackets
+    margins = []
+
+    def first_pass_misses(values_df, probs, margin, accuracy, only):
+        margins.append(margin)
+        out = real(values_df, probs, margin, accuracy, only)
+        if len(margins) == 1:
+            # Brackets above every cut, as a sketch beyond its error bound would give.
+            top = lambda b: {f"{side}{i}": b["vmax"] for side in ("lo", "hi") for i in range(len(probs))}
+            out = [dict(b.asDict(), **top(b)) for b in out]
+        return out
+
+    monkeypatch.setattr(Q, "_brackets", first_pass_misses)
+    cuts = Q.exact_cuts(_frame(spark, values), {"x": F.col("x")}).collect()[0]
+    assert len(margins) == 2 and margins[1] == pytest.approx(10 * margins[0])
+    for p in PROBS:
+        assert cuts[Q.cut_name(p)] == brute(values, p)
+
+
 def test_exact_cuts_of_empty_measure(spark):
     cuts = Q.exact_cuts(_frame(spark, [1.0, 2.0]), {"x": F.when(F.col("x") > 5, F.col("x"))}).collect()[0]
     assert cuts["n"] == 0 and cuts["q25"] is None
