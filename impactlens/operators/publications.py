@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.functions import columns as C
@@ -152,22 +152,25 @@ def journal_impact(pubs: DataFrame, only: DataFrame | None = None) -> DataFrame:
     )
 
 
-def author_track_record(pubs: DataFrame, strict: bool = False) -> DataFrame:
+def author_totals(pubs: DataFrame) -> DataFrame:
     """Per scored publication with resolved authors: its authors' running output, summed.
 
     Each author entry (a researcher listed twice counts twice) gets the
     count and score sum of its researcher's scored entries up to the
-    publication's date, same date included. The per-author ratios divide by
-    the size of ``researcher_ids`` (NULL when that is 0, or an error when
-    ``strict``).
+    publication's date, same date included. Returns ``id``,
+    ``num_distinct_researchers``, ``total_prev_pubs`` and
+    ``total_prev_altmetrics``. The per-(researcher, date) totals and the
+    entries they are attached to are built from the same columns, so both
+    sides share one deduplicated scan of the publications.
     """
+    # Publications without an id cannot be told apart and are left out; stating
+    # it here also gives both sides below the same scan filter.
     entries = (
-        pubs.filter(F.col("altmetrics.score").isNotNull())
+        pubs.filter(F.col("id").isNotNull() & F.col("altmetrics.score").isNotNull())
         .select(
             "id",
             C.partial_date("date").alias("_day"),
             F.col("altmetrics.score").alias("_score"),
-            C.size_or_zero("researcher_ids").alias("_resolved"),
             F.explode("authors.researcher_id").alias("researcher_id"),
         )
         .filter(F.col("researcher_id").isNotNull())
@@ -178,22 +181,41 @@ def author_track_record(pubs: DataFrame, strict: bool = False) -> DataFrame:
         F.count(F.lit(1)).alias("_times"),
         F.first("_day").alias("_day"),
         F.first("_score").alias("_score"),
-        F.first("_resolved").alias("_resolved"),
     )
     with_totals = attach_running_totals(
         per_author, ["researcher_id"], "_day", "_score", "_prev_pubs", "_prev_score", weight="_times"
     )
-    totals = with_totals.groupBy("id").agg(
+    return with_totals.groupBy("id").agg(
         F.count(F.lit(1)).alias("num_distinct_researchers"),
         F.sum(F.col("_prev_pubs") * F.col("_times")).cast("long").alias("total_prev_pubs"),
         F.sum(F.col("_prev_score") * F.col("_times")).cast("long").alias("total_prev_altmetrics"),
-        F.first("_resolved").alias("_resolved"),
     )
-    return totals.select(
+
+
+def per_author_ratios(resolved: str = "num_researchers", strict: bool = False) -> list[Column]:
+    """The two per-author ratios of :func:`author_totals` over the size of ``researcher_ids``.
+
+    ``resolved`` names the column holding that size; the ratios are NULL
+    when it is 0 (or raise when ``strict``).
+    """
+    return [
+        C.divide("total_prev_pubs", resolved, strict).alias("prev_pubs_per_auths"),
+        C.divide("total_prev_altmetrics", resolved, strict).alias("prev_altmetrics_per_auths"),
+    ]
+
+
+def author_track_record(pubs: DataFrame, strict: bool = False) -> DataFrame:
+    """Per scored publication with resolved authors: :func:`author_totals` and the per-author ratios.
+
+    The ratios divide by the size of ``researcher_ids`` (NULL when that is
+    0, or an error when ``strict``), read from a narrow (id, size) projection
+    that joins on the shared id partitioning.
+    """
+    resolved = pubs.select("id", C.size_or_zero("researcher_ids").alias("_resolved"))
+    return author_totals(pubs).join(resolved, "id").select(
         "id",
         "num_distinct_researchers",
         "total_prev_pubs",
         "total_prev_altmetrics",
-        C.divide("total_prev_pubs", "_resolved", strict).alias("prev_pubs_per_auths"),
-        C.divide("total_prev_altmetrics", "_resolved", strict).alias("prev_altmetrics_per_auths"),
+        *per_author_ratios("_resolved", strict),
     )

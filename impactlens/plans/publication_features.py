@@ -101,11 +101,12 @@ def _feature_frame(
         F.col("total_score").alias("total_journal_altmetric"),
         "journal_impact_score",
     )
-    author_features = P.author_track_record(pubs, strict).drop("num_distinct_researchers")
+    author_features = P.author_totals(pubs).drop("num_distinct_researchers")
     out = own
     for features in (grant_features, patent_features, org_features, journal_features, author_features):
         out = out.join(features, "id", "left")
-    return out
+    # The ratios divide by num_researchers, the size of researcher_ids already in the row.
+    return out.select("*", *P.per_author_ratios("num_researchers", strict))
 
 
 def publication_features(

@@ -62,3 +62,14 @@ def test_scans_read_only_needed_columns(spark, sf):
 def test_filters_reach_the_scan(spark, sf):
     text = _formatted(jobs.freedom_to_operate(spark, sf))
     assert "PushedFilters: [IsNotNull(granted_date), IsNotNull(expiration_date)]" in text
+
+
+def test_author_history_shares_one_publication_shuffle(spark, sf):
+    # The running totals and the entries they are attached to read the same
+    # deduplicated columns, so the second side reuses the first side's shuffle.
+    df = jobs.author_track_record(spark, sf)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    authors_scans = [line for line in final.splitlines() if "FileScan" in line and "authors" in line]
+    assert len(authors_scans) == 1
