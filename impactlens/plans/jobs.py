@@ -339,13 +339,19 @@ def ml_activity_by_year(spark: SparkSession, root: str) -> DataFrame:
 # -- impact model -----------------------------------------------------------
 
 
-def _model_input(spark: SparkSession, root: str) -> DataFrame:
-    """The model input, checkpointed: the fit reads it several times, so its lineage is cut once."""
-    checkpoint_root(spark)
+def _model_input(spark: SparkSession, root: str, checkpoint: bool = True) -> DataFrame:
+    """The model input; checkpointed for the fit, which reads it three times, so it is built once.
+
+    Diagnostics that read it in a single pass take it lazily instead.
+    """
     corpus = load_corpus(spark, root)
-    return PF.regression_features(
+    model_input = PF.regression_features(
         corpus.publications, corpus.grants, corpus.patents, corpus.organisations
-    ).checkpoint(eager=True)
+    )
+    if not checkpoint:
+        return model_input
+    checkpoint_root(spark)
+    return model_input.checkpoint(eager=True)
 
 
 def impact_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -379,12 +385,12 @@ def journal_impact_deciles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
-    model_input = _model_input(spark, root)
+    model_input = _model_input(spark, root, checkpoint=False)
     return M.feature_correlations(model_input, PF.model_feature_names(model_input))
 
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
-    model_input = _model_input(spark, root)
+    model_input = _model_input(spark, root, checkpoint=False)
     numeric = ["alt_score", *PF.model_feature_names(model_input)]
     return M.feature_summary(model_input, [c for c in model_input.columns if c in numeric])
 
