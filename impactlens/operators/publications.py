@@ -124,7 +124,7 @@ def organisation_mix(
     )
 
 
-def journal_impact(pubs: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def journal_impact(pubs: DataFrame, only: DataFrame | None = None, with_score: bool = False) -> DataFrame:
     """Per publication: its journal's running publication count, score total and their ratio.
 
     Counts run up to the publication's normalised date with same-date rows
@@ -132,6 +132,10 @@ def journal_impact(pubs: DataFrame, only: DataFrame | None = None) -> DataFrame:
     publications but add nothing to the total. Publications without a
     journal id form one group. With ``only`` (a frame of ``id``), totals
     still run over every publication but are attached to those ids alone.
+    With ``with_score`` each row also carries the publication's own
+    ``score``; the totals and the rows they are attached to then read the
+    same columns, so callers that need the score share one shuffle of the
+    publications instead of joining a second projection on ``id``.
     """
     rows = pubs.select(
         "id",
@@ -149,6 +153,7 @@ def journal_impact(pubs: DataFrame, only: DataFrame | None = None) -> DataFrame:
         "num_publications",
         "total_score",
         C.divide("total_score", "num_publications").alias("journal_impact_score"),
+        *([F.col("_score").alias("score")] if with_score else []),
     )
 
 

@@ -186,11 +186,9 @@ def predictions(model_input: DataFrame, fit: LinearFit | None, label: str = "alt
 
 def _scored_journal_impact(pubs: DataFrame) -> DataFrame:
     """Scored publications with a journal impact score: ``id``, score ``y``, journal impact score ``x``."""
-    scores = pubs.filter(F.col("altmetrics.score").isNotNull()).select(
-        "id", F.col("altmetrics.score").cast("double").alias("y")
-    )
-    rows = scores.join(journal_impact(pubs).select("id", F.col("journal_impact_score").alias("x")), "id")
-    return rows.filter(F.col("x").isNotNull())
+    return journal_impact(pubs, with_score=True).filter(
+        F.col("score").isNotNull() & F.col("journal_impact_score").isNotNull()
+    ).select("id", F.col("score").cast("double").alias("y"), F.col("journal_impact_score").alias("x"))
 
 
 def journal_impact_fit(pubs: DataFrame) -> DataFrame:

@@ -73,3 +73,13 @@ def test_author_history_shares_one_publication_shuffle(spark, sf):
     assert "ReusedExchange" in final
     authors_scans = [line for line in final.splitlines() if "FileScan" in line and "authors" in line]
     assert len(authors_scans) == 1
+
+
+def test_scored_journal_history_reads_publications_once(spark, sf):
+    # The score rides along with the journal totals, so the totals and the rows
+    # they are attached to share one deduplicated scan of the publications.
+    df = jobs.journal_impact_fit(spark, sf)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert len([line for line in final.splitlines() if "FileScan" in line and "publications" in line]) == 1
