@@ -137,7 +137,9 @@ def journal_impact(pubs: DataFrame, only: DataFrame | None = None, with_score: b
     same columns, so callers that need the score share one shuffle of the
     publications instead of joining a second projection on ``id``.
     """
-    rows = pubs.select(
+    # Publications without an id cannot be told apart and are left out; stating
+    # it here also gives the totals and the rows they attach to the same scan filter.
+    rows = pubs.filter(F.col("id").isNotNull()).select(
         "id",
         F.col("journal.id").alias("journal_id"),
         C.partial_date("date").alias("_day"),

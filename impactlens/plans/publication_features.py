@@ -75,7 +75,6 @@ def _feature_frame(
         F.col("journal.title").alias("journal_title"),
         F.col("publisher.name").alias("publisher_name"),
         F.col("category_hra.values").alias("category"),
-        F.col("altmetrics.score").alias("alt_score"),
         C.zero_to_null("funder_countries").alias("num_countries_involved"),
         C.size_or_zero("research_orgs").alias("num_research_orgs"),
         C.size_or_zero("patent_ids").alias("num_patents"),
@@ -95,8 +94,13 @@ def _feature_frame(
         .select(F.col("publication_id").alias("id"), "num_active_patents", "num_pending_patents")
     )
     org_features = P.organisation_mix(pubs, organisations)
-    journal_features = P.journal_impact(pubs).select(
+    # Every publication has exactly one journal-history row (journal-less ones
+    # form a group of their own), so its score comes with that row: the
+    # history's totals and the rows they are attached to then read the same
+    # columns and share one shuffle of the publications.
+    journal_features = P.journal_impact(pubs, with_score=True).select(
         "id",
+        F.col("score").alias("alt_score"),
         F.col("num_publications").alias("num_prev_pubs_by_journal"),
         F.col("total_score").alias("total_journal_altmetric"),
         "journal_impact_score",

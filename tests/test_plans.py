@@ -7,6 +7,8 @@ import os
 import pytest
 
 from impactlens.plans import jobs
+from impactlens.plans import publication_features as PF
+from impactlens.sources.reader import load_corpus
 from impactlens.sql_reference import all_reference_sql
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -83,3 +85,14 @@ def test_scored_journal_history_reads_publications_once(spark, sf):
     final = _plan(df).split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final
     assert len([line for line in final.splitlines() if "FileScan" in line and "publications" in line]) == 1
+
+
+def test_feature_table_shares_the_history_shuffles(spark, sf):
+    # Journal and author histories each read one deduplicated projection of the
+    # publications for both their totals and the rows they attach to.
+    corpus = load_corpus(spark, sf)
+    df = PF.publication_features(corpus.publications, corpus.grants, corpus.patents, corpus.organisations)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") >= 2
+    assert len([line for line in final.splitlines() if "FileScan" in line and "publications" in line]) == 5
