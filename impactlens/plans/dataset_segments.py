@@ -151,10 +151,13 @@ def gold_star_publications(datasets: DataFrame, pubs: DataFrame, exact: bool = T
     )
     own = pubs.join(gold, "id", "left_semi").select(
         "id",
-        F.col("altmetrics.score").alias("alt_score"),
         F.coalesce(C.concept_relevance("concepts"), F.lit(0.0)).alias("ML_relevance"),
     )
-    journal = journal_impact(pubs, only=gold.select("id")).select("id", "journal_impact_score")
+    # The score comes with the journal-history row, so the history's totals and
+    # the rows they attach to share one shuffle of the publications.
+    journal = journal_impact(pubs, only=gold.select("id"), with_score=True).select(
+        "id", F.col("score").alias("alt_score"), "journal_impact_score"
+    )
     return gold.join(own, "id").join(journal, "id", "left").select(
         "id", "n_gold_datasets", "alt_score", "journal_impact_score", "ML_relevance"
     )
