@@ -181,6 +181,6 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     one_each = docs.dropDuplicates([id_column])
     mix = mix_sources(one_each, id_column, text_column, source_column, **settings)
-    copies = mix.select(id_column, F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies")).where("__copies > 0")
-    repeated = one_each.join(copies, id_column).withColumn("__copy", F.explode(F.expr("sequence(1, __copies)")))
+    copies = mix.where("taken > 0").select(id_column, F.expr("cast(round(try_divide(taken, size)) as int)").alias("__copies"))
+    repeated = one_each.join(copies.where("__copies > 0"), id_column).withColumn("__copy", F.explode(F.expr("sequence(1, __copies)")))
     return repeated.select(*docs.columns)

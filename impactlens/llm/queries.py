@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from impactlens.llm import exact_dedup, line_quality, mixing, packing, token_counts, token_files
+from impactlens.llm import (
+    exact_dedup,
+    language_crf,
+    line_quality,
+    mixing,
+    near_dedup,
+    packing,
+    token_counts,
+    token_files,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,6 +27,11 @@ def _tokenizer(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicate texts that every document belongs to."""
+    return near_dedup.near_duplicates(_table(spark, root, "documents"))
+
+
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     return token_counts.token_counts(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir))
@@ -32,11 +47,21 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
     return packing.pack_documents(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir))
 
 
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return url_filter.judge_urls(_table(spark, root, "pages"))
+
+
 def token_file_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place, length and checksum of every document's ids, as read back from token files."""
     return token_files.token_file_digests(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir))
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document as its words tell it."""
+    return language_crf.identify_languages(_table(spark, root, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts of every document and whether it stays."""
     return exact_dedup.exact_duplicates(_table(spark, root, "documents"))
