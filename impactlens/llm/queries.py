@@ -13,6 +13,7 @@ from impactlens.llm import (
     mixing,
     near_dedup,
     packing,
+    suffix_dedup,
     token_counts,
     token_files,
     url_filter,
@@ -52,6 +53,11 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, root, "pages"))
 
 
+def passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    return suffix_dedup.remove_repeated_passages(_table(spark, root, "documents")).drop("kept")
+
+
 def token_file_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place, length and checksum of every document's ids, as read back from token files."""
     return token_files.token_file_digests(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir))

@@ -151,13 +151,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             ids = pa.array([shared.value[unpack_ranks(*row)].tobytes() for row in rows], pa.binary())
             yield pa.record_batch([*(batch.column(x) for x in ("shard", "id", "start", "n_tokens")), ids], ["shard", "id", "start", "n_tokens", "ids"])
 
-    # One row per file part; documents carry their place within it.
+    # One row per file part, few enough to send to every task; documents carry their place within it.
     shards = files.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select(
         "shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before")
     )
     id_type = files.schema["id"].dataType.simpleString()
     decoded = files.mapInArrow(decode, f"shard int, id {id_type}, start long, n_tokens long, ids binary")
-    return decoded.join(shards, "shard").select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return decoded.join(F.broadcast(shards), "shard").select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def token_file_digests(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
