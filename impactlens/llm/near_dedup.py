@@ -35,6 +35,12 @@ COORDINATES = BANDS * BAND_ROWS
 #: Pairs whose signatures agree in fewer coordinates are not worth the exact check: five standard errors below the threshold.
 LEAST_AGREEMENT = MIN_SIMILARITY - 5 * math.sqrt(MIN_SIMILARITY * (1 - MIN_SIMILARITY) / COORDINATES)
 
+#: Texts after it that a text is compared with in a sorted bucket.
+NEIGHBOURS = 4
+
+#: Rounds end when one adds no more than this share of the texts that have a class.
+LEAST_GAIN = 0.01
+
 SLICE_BYTES = 4 << 20
 _BYTE_VALUES = np.random.default_rng(5).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -198,9 +204,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Equal texts are one text from the start. In each band, a text is compared
     with the one that comes first there, so a bucket of any size gives one pair
-    for each text. Buckets that still hold texts of different classes then
-    compare them with the next texts, eight times as many in each round, until
-    no pair of texts that met is left without a class or a comparison.
+    for each text. Buckets that still hold texts of different classes are then
+    sorted by another part of the signature, and texts compared with those next
+    to them. This goes on, by other parts, until a round adds hardly any links.
+    Large groups of texts close to the least similarity may keep a few apart.
     """
     signed = scratch_table(_signed(docs, id_column, text_column), "signatures")
     alike = ["whole", "n_words"]
@@ -216,36 +223,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "buckets",
     )
     pairs = buckets.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    links, compared, first, upto = None, None, 1, 8
+    links, n_linked, turn = None, 0, 0
     while True:
         found = scratch_table(_checked(_likely(pairs, texts), docs, id_column, text_column), "similar-pairs")
         links = found if links is None else links.unionByName(found)
         classes = connected_components(links)
-        open_rows = (
-            buckets.join(classes, "id", "left")
-            .withColumn("component", F.coalesce("component", "id"))
-            .select("band", "key", "id", "component")
-        )
-        mixed_buckets = open_rows.groupBy("band", "key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-        mixed_buckets = mixed_buckets.where(f"x <> y and n > {first + 1}").select("band", "key")
-        ranked = scratch_table(
-            open_rows.join(mixed_buckets, ["band", "key"], "left_semi").withColumn(
-                "rank", F.row_number().over(Window.partitionBy("band", "key").orderBy(F.xxhash64("id", "band"), "id"))
-            ),
-            "open-buckets",
-        )
-        if ranked.isEmpty():
+        linked = classes.where("id <> component").count()
+        if linked - n_linked <= LEAST_GAIN * linked and links is not found:
             break
-        hub = ranked.where(f"rank > {first} and rank <= {upto}").select(
-            "band", "key", F.col("id").alias("hub"), F.col("component").alias("of"), F.col("rank").alias("at")
-        )
-        pairs = (
-            ranked.join(hub, ["band", "key"])
-            .where("rank > at and component <> of")
-            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-            .distinct()
-        )
-        first, upto = upto, 8 * upto
+        n_linked, turn = linked, turn + 1
+        pairs = _neighbours(buckets, classes, texts, turn)
     members = signed.withColumn("part", F.xxhash64("whole")).join(
         texts.select(*alike, F.xxhash64("whole").alias("part"), F.col("id").alias("text_id")), [*alike, "part"], "left"
     )
@@ -260,6 +247,29 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def _neighbours(buckets: DataFrame, classes: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
+    """Pairs of texts of different classes that lie close in their bucket when sorted from the ``turn``-th part of the signature."""
+    placed = buckets.join(classes, "id", "left").select("band", "key", "id", F.coalesce("component", "id").alias("of"))
+    several = placed.groupBy("band", "key").agg(F.min("of").alias("x"), F.max("of").alias("y"), F.count("*").alias("n"))
+    order = F.expr(f"substring(signature, 1 + {4 * BAND_ROWS} * ((band + {turn}) % {BANDS}), {16 * BAND_ROWS})")
+    ordered = (
+        placed.join(several.where("x <> y and n > 2").select("band", "key"), ["band", "key"], "left_semi")
+        .join(texts.select("id", "signature"), "id")
+        .withColumn("order", order)
+    )
+    by_signature = Window.partitionBy("band", "key").orderBy("order", "id")
+    near = F.array(
+        *[F.struct(*[F.lead(x, k).over(by_signature).alias(x) for x in ("id", "of")]) for k in range(1, NEIGHBOURS + 1)]
+    )
+    return (
+        ordered.select("id", "of", near.alias("near"))
+        .select("id", "of", F.explode("near").alias("next"))
+        .where("next.of <> of")
+        .select(F.least("id", "next.id").alias("a"), F.greatest("id", "next.id").alias("b"))
+        .distinct()
+    )
+
+
 def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose signatures agree often enough for the exact check."""
     id_type = texts.schema["id"].dataType.simpleString()

@@ -33,6 +33,9 @@ PER_WINDOW = WINDOW - GRAM + 1
 
 SLICE_BYTES = 2 << 20
 
+#: Bytes of a key that are shuffled. Two keys that agree in them only cause a needless look.
+KEY_BYTES = 5
+
 #: Windows indexed at a time; they take ``WINDOW`` bytes each.
 BATCH_WINDOWS = 500_000
 
@@ -86,6 +89,18 @@ def fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[starts], text[starts], at[starts], np.diff(np.append(starts, len(keys)))
 
 
+def short_keys(keys: np.ndarray) -> bytes:
+    """The upper ``KEY_BYTES`` bytes of each key: enough to tell those of one part apart, nearly always."""
+    return (keys >> np.uint64(64 - 8 * KEY_BYTES)).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
+def long_keys(packed: bytes) -> np.ndarray:
+    """The numbers behind ``short_keys``."""
+    keys = np.zeros((len(packed) // KEY_BYTES, 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, KEY_BYTES)
+    return keys.view(np.uint64).ravel()
+
+
 class SuffixLevels:
     """Suffix arrays of growing size, each with the smallest document of its distinct windows.
 
@@ -145,45 +160,53 @@ def _repeated_keys(docs: DataFrame, parts: int) -> DataFrame:
                     order = np.lexsort((own_text, part))
                     own_keys, owner, part = own_keys[order], ids[own_text[order]], part[order]
                     bounds = np.searchsorted(part, np.arange(parts + 1))
-                    rows = [(p, known, owner[a:b].tobytes(), own_keys[a:b].tobytes()) for p, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a]
+                    rows = [(p, known, owner[a:b].tobytes(), short_keys(own_keys[a:b])) for p, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a]
                     yield pa.record_batch(
                         [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.bool_(), pa.binary(), pa.binary()))],
                         ["part", "known", "ids", "keys"],
                     )
 
     def answer(rows: pa.Table) -> pa.Table:
-        def column(name: str, known: bool, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(rows.filter(pc.equal(rows["known"], known))[name].to_pylist()), kind)
+        def columns(known: bool) -> tuple[np.ndarray, np.ndarray]:
+            chosen = rows.filter(pc.equal(rows["known"], known))
+            keys, ids = (b"".join(chosen[name].to_pylist()) for name in ("keys", "ids"))
+            return long_keys(keys), np.frombuffer(ids, np.int64)
 
-        keys, ids = column("keys", False, np.uint64), column("ids", False, np.int64)
+        keys, ids = columns(False)
         order = np.argsort(keys, kind="stable")
         keys, ids = keys[order], ids[order]
         same = np.zeros(len(keys) + 1, bool)
         same[1:-1] = keys[1:] == keys[:-1]
         repeated = same[:-1] | same[1:]
-        keys = np.append(keys[repeated], column("keys", True, np.uint64))
-        ids = np.append(ids[repeated], column("ids", True, np.int64))
+        known_keys, known_ids = columns(True)
+        keys, ids = np.append(keys[repeated], known_keys), np.append(ids[repeated], known_ids)
         order = np.argsort(ids, kind="stable")
-        keys, (ids, starts) = keys[order], np.unique(ids[order], return_index=True)
-        bounds = pa.py_buffer((np.append(starts, len(keys)) * 8).astype(np.int32))
-        return pa.table({"id": ids, "keys": pa.Array.from_buffers(pa.binary(), len(ids), [None, bounds, pa.py_buffer(keys)])})
+        keys, (ids, starts) = keys[order] << np.uint64(64 - 8 * KEY_BYTES), np.unique(ids[order], return_index=True)
+        bounds = pa.py_buffer((np.append(starts, len(keys)) * KEY_BYTES).astype(np.int32))
+        packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, bounds, pa.py_buffer(short_keys(keys))])
+        return pa.table({"id": ids, "keys": packed})
 
     asked = docs.mapInArrow(ask, "part int, known boolean, ids binary, keys binary")
     return asked.groupBy("part").applyInArrow(answer, "id long, keys binary")
 
 
-def _shared_fragments(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Fragments with a repeated key. ``found`` marks those that a smaller document of the same batch has whole."""
+def _shared_fragments(searched: DataFrame) -> DataFrame:
+    """Fragments whose key is among the document's ``keys``, as ``key``, ``id``, ``start``, ``n`` and ``content``.
+
+    Those that a smaller document of the same batch has whole are found already.
+    They come without content and with any key, so a common passage sends one
+    fragment of each kind and batch to be indexed.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 data, offsets = text_buffer(part.column("text"))
                 key, text, at, n = fragments(data, offsets)
-                wanted = [np.frombuffer(b"".join(x), np.uint64) for x in part.column("keys").to_pylist()]
+                wanted = [long_keys(b"".join(x or ())) for x in part.column("keys").to_pylist()]
                 owner = np.repeat(np.arange(len(part)), [len(x) for x in wanted])
                 salt = mixed(np.arange(len(part), dtype=np.uint64))
-                chosen = np.isin(key ^ salt[text], np.concatenate(wanted) ^ salt[owner])
+                chosen = np.isin(long_keys(short_keys(key)) ^ salt[text], np.concatenate(wanted) ^ salt[owner])
                 key, text, at, n = key[chosen], text[chosen], at[chosen], n[chosen]
                 ids = part.column("id").to_numpy()[text]
                 order = np.argsort(ids, kind="stable")
@@ -194,13 +217,12 @@ def _shared_fragments(docs: DataFrame, keys: DataFrame) -> DataFrame:
                 code = content.dictionary_encode().indices.to_numpy()
                 first = ids[np.unique(code, return_index=True)[1]]
                 found = first[code] < ids if len(code) else np.zeros(0, bool)
+                key = np.where(found, mixed(ids.view(np.uint64)), key).view(np.int64)
                 kept = pc.if_else(pa.array(found), pa.scalar(None, pa.binary()), content)
-                columns = [pa.array(key.view(np.int64)), pa.array(ids), pa.array(at - offsets[text]), pa.array(n), pa.array(found), kept]
-                yield pa.record_batch(columns, ["key", "id", "start", "n", "found", "content"])
+                columns = [pa.array(key), pa.array(ids), pa.array((at - offsets[text]).astype(np.int32)), pa.array(n.astype(np.int32)), kept]
+                yield pa.record_batch(columns, ["key", "id", "start", "n", "content"])
 
-    return docs.join(keys, "id").select("id", "text", "keys").mapInArrow(
-        cut, "key long, id long, start long, n long, found boolean, content binary"
-    )
+    return searched.mapInArrow(cut, "key long, id long, start int, n int, content binary")
 
 
 def _matched_spans(shared: DataFrame) -> DataFrame:
@@ -208,38 +230,38 @@ def _matched_spans(shared: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, waiting, size = SuffixLevels(), [], 0
+        names = ["id", "start", "end"]
 
         def indexed() -> pa.RecordBatch:
             rows = pa.Table.from_batches(waiting).combine_chunks()
-            ids, start, n = (rows[x].to_numpy() for x in ("id", "start", "n"))
+            ids, start, n = (rows[x].to_numpy().astype(np.int64) for x in ("id", "start", "n"))
             data = np.frombuffer(b"".join(rows["content"].to_pylist()), np.uint8)
             begins = np.cumsum(n + WINDOW - 1) - (n + WINDOW - 1)
             row = np.repeat(np.arange(len(n)), n)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
             windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[begins[row] + nth]
-            found = levels.add(np.ascontiguousarray(windows).view(f"S{WINDOW}").ravel(), ids[row])
+            found = levels.add(windows.view(f"S{WINDOW}").ravel(), ids[row])
             place, row = (start[row] + nth)[found], row[found]
             new = np.ones(len(place), bool)
             new[1:] = (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)
             last = np.append(new[1:], True)[: len(place)]
-            return pa.record_batch([ids[row[new]], place[new], place[last] + WINDOW], ["id", "start", "end"])
+            return pa.record_batch([ids[row[new]], place[new], place[last] + WINDOW], names)
 
         for batch in batches:
-            waiting.append(batch)
-            size += pc.sum(batch.column(2)).as_py() or 0
+            open_ = batch.column("content").is_valid()
+            done = batch.filter(pc.invert(open_))
+            ids, start, n = (done.column(x).to_numpy().astype(np.int64) for x in ("id", "start", "n"))
+            yield pa.record_batch([ids, start, start + n + WINDOW - 1], names)
+            waiting.append(batch.filter(open_))
+            size += pc.sum(waiting[-1].column("n")).as_py() or 0
             if size >= BATCH_WINDOWS:
                 yield indexed()
                 waiting, size = [], 0
         if size:
             yield indexed()
 
-    whole = shared.where("found").select("id", "start", (F.col("start") + F.col("n") + WINDOW - 1).alias("end"))
-    rest = shared.where("not found").select("key", "id", "start", "n", "content")
-    scanned = (
-        rest.repartition("key").sortWithinPartitions("id").select("id", "start", "n", "content")
-        .mapInArrow(scan, "id long, start long, end long")
-    )
-    return whole.unionByName(scanned)
+    dealt = shared.repartition("key").sortWithinPartitions("id").select("id", "start", "n", "content")
+    return dealt.mapInArrow(scan, "id long, start long, end long")
 
 
 def remove_repeated_passages(
@@ -268,7 +290,8 @@ def remove_repeated_passages(
     )
     keys = scratch_table(_repeated_keys(texts, parts), "repeated-keys")
     searched = keys.join(copies.select("id").distinct(), "id", "left_anti").groupBy("id").agg(F.collect_list("keys").alias("keys"))
-    shared = scratch_table(_shared_fragments(texts, searched), "shared-fragments")
+    # Both joins want the texts dealt out by id, so Spark shuffles them once.
+    shared = _shared_fragments(texts.join(searched, "id", "left").select("id", "text", "keys"))
     spans = _matched_spans(shared).unionByName(copies).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
