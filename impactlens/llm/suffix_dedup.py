@@ -37,7 +37,7 @@ SLICE_BYTES = 2 << 20
 KEY_BYTES = 5
 
 #: Windows indexed at a time; they take ``WINDOW`` bytes each.
-BATCH_WINDOWS = 500_000
+BATCH_WINDOWS = 250_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -289,7 +289,7 @@ def remove_repeated_passages(
         "copied-texts",
     )
     keys = scratch_table(_repeated_keys(texts, parts), "repeated-keys")
-    searched = keys.join(copies.select("id").distinct(), "id", "left_anti").groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    searched = keys.groupBy("id").agg(F.collect_list("keys").alias("keys")).join(copies.select("id"), "id", "left_anti")
     # Both joins want the texts dealt out by id, so Spark shuffles them once.
     shared = _shared_fragments(texts.join(searched, "id", "left").select("id", "text", "keys"))
     spans = _matched_spans(shared).unionByName(copies).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
