@@ -78,9 +78,9 @@ def concept_relevance(concepts: ColumnOrName, vocabulary: Sequence[str] = rules.
 
 # -- dates ------------------------------------------------------------------
 
-_DAY_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MONTH_FORM = r"^[0-9]{4}-[0-9]{2}$"
-_YEAR_FORM = r"^[0-9]{4}$"
+_DAY_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MONTH_FORM = r"^[0-9]{4}-[0-9]{2}\z"
+_YEAR_FORM = r"^[0-9]{4}\z"
 
 
 def _parse_day(s: Column, strict: bool) -> Column:

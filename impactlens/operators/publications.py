@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from impactlens.functions import columns as C
 from impactlens.functions import rules
-from impactlens.functions.joins import broadcast_if_small
 from impactlens.functions.windows import attach_running_totals
 
 
@@ -46,12 +45,10 @@ def grant_rollup(pubs: DataFrame, grants: DataFrame) -> DataFrame:
     full amount; ids matching no grant are ignored.
     """
     links = pubs.select("id", F.explode("supporting_grant_ids").alias("grant_id"))
-    lookup = broadcast_if_small(
-        grants.select(
-            F.col("id").alias("grant_id"),
-            C.array_length("active_years").alias("_years"),
-            "funding_eur",
-        )
+    lookup = grants.select(
+        F.col("id").alias("grant_id"),
+        C.array_length("active_years").alias("_years"),
+        "funding_eur",
     )
     return (
         links.join(lookup, "grant_id")
@@ -105,7 +102,7 @@ def organisation_mix(
         C.size_or_zero("research_org_countries").alias("_countries"),
         F.explode("research_orgs").alias("org_id"),
     )
-    lookup = broadcast_if_small(organisations.select(F.col("id").alias("org_id"), "types"))
+    lookup = organisations.select(F.col("id").alias("org_id"), "types")
     per_link = links.join(lookup, "org_id").select(
         "id",
         "_countries",

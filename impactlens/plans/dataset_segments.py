@@ -14,7 +14,7 @@ is a projection of the features: no join and no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from impactlens.functions import columns as C
@@ -136,6 +136,31 @@ def segments_by_host(scored: DataFrame) -> DataFrame:
     )
 
 
+def adoption_queue(scored: DataFrame) -> DataFrame:
+    """Gold star, then Silver star datasets in order of relevance and impact, with their ``position`` per repository host.
+
+    Each dataset has one place. Relevance is compared to six decimals, and ties
+    go to the smaller id. Datasets without a host form a queue of their own.
+    """
+    starred = scored.filter(F.col("segment").isin(rules.GOLD_STAR, rules.SILVER_STAR)).withColumn(
+        "host", C.url_host("repository_url")
+    )
+    queue = Window.partitionBy("host").orderBy(
+        F.col("segment") != rules.GOLD_STAR, F.round("relevance", 6).desc(), F.desc("impact"), "id"
+    )
+    return starred.select(
+        "host",
+        F.row_number().over(queue).cast("long").alias("position"),
+        "id",
+        "title",
+        "segment",
+        F.col("relevance").alias("ML_relevance"),
+        F.col("impact").alias("alt_metric_score"),
+        F.col("license_severity").cast("long").alias("license_severity"),
+        "repository_url",
+    )
+
+
 def gold_star_publications(datasets: DataFrame, pubs: DataFrame, exact: bool = True) -> DataFrame:
     """Publications named by Gold star datasets, with their impact features.
 

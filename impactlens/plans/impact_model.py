@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from impactlens.functions.quantiles import approx_cuts, cut_name, exact_cuts
-from impactlens.operators.publications import journal_impact
+from impactlens.operators.publications import author_track_record, journal_impact
 from impactlens.session import checkpoint_root
 
 COEFFICIENT_SCHEMA = T.StructType(
@@ -84,7 +84,7 @@ def fit_least_squares(df: DataFrame, label: str, features: Sequence[str]) -> Lin
         Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s")
     ).first()["s"]
     n = int(stats["count"])
-    if n <= k + 1:
+    if n < k + 1:
         return None
     means = stats["mean"].toArray()
     variance = stats["variance"].toArray() * (n - 1) / n
@@ -118,6 +118,16 @@ def fit_least_squares(df: DataFrame, label: str, features: Sequence[str]) -> Lin
     )
 
 
+def model_record(df: DataFrame, label: str, features: Sequence[str], fit: LinearFit | None) -> DataFrame:
+    """What a model was fitted on: its features, the rows used and left out, and whether there is a fit."""
+    n_scored = df.filter(F.col(label).isNotNull()).count()
+    n_rows = fit.n_rows if fit else complete_rows(df, label, features).count()
+    return df.sparkSession.createDataFrame(
+        [(list(features), n_rows, n_scored - n_rows, fit is not None)],
+        "features array<string>, n_rows long, n_left_out long, fitted boolean",
+    )
+
+
 def coefficient_table(spark, fit: LinearFit | None) -> DataFrame:
     """One row per term (``intercept`` first) with the fit statistics; empty without a fit."""
     if fit is None:
@@ -222,13 +232,7 @@ def journal_impact_deciles(pubs: DataFrame, exact: bool = False) -> DataFrame:
     checkpoint_root(pubs.sparkSession)
     rows = _scored_journal_impact(pubs).checkpoint(eager=True)
     measures = {"journal_impact": F.col("x")}
-    cuts = (exact_cuts if exact else approx_cuts)(rows, measures, DECILE_PROBS).first()
-    if cuts is None or cuts["n"] == 0:
-        decile = F.lit(None).cast("int")
-    else:
-        decile = F.lit(1)
-        for p in DECILE_PROBS:
-            decile = decile + F.when(F.col("x") >= F.lit(cuts[cut_name(p)]).cast("double"), 1).otherwise(0)
+    decile = _decile((exact_cuts if exact else approx_cuts)(rows, measures, DECILE_PROBS).first())
     return (
         rows.groupBy(decile.alias("decile"))
         .agg(
@@ -240,6 +244,40 @@ def journal_impact_deciles(pubs: DataFrame, exact: bool = False) -> DataFrame:
     )
 
 
+def _decile(cuts) -> Column:
+    """1 plus the number of ``cuts`` at or below ``x``; NULL where ``x`` is."""
+    if cuts is None or cuts["n"] == 0:
+        return F.lit(None).cast("int")
+    reached = [F.when(F.col("x") >= F.lit(cuts[cut_name(p)]).cast("double"), 1).otherwise(0) for p in DECILE_PROBS]
+    return F.when(F.col("x").isNotNull(), sum(reached, F.lit(1)))
+
+
+def author_record_deciles(pubs: DataFrame) -> DataFrame:
+    """Scored publications per decile of their authors' attention per resolved author, with their attention.
+
+    The record includes the publication's own score. Publications without one
+    form a group with a NULL decile. Cuts are sketched, and applied as in
+    :func:`journal_impact_deciles`.
+    """
+    checkpoint_root(pubs.sparkSession)
+    record = author_track_record(pubs).select("id", F.col("prev_altmetrics_per_auths").alias("x"))
+    scored = pubs.filter(F.col("altmetrics.score").isNotNull()).select("id", F.col("altmetrics.score").alias("y"))
+    rows = scored.join(record, "id", "left").checkpoint(eager=True)
+    decile = _decile(approx_cuts(rows, {"record": F.col("x")}, DECILE_PROBS).first())
+    return rows.groupBy(decile.cast("long").alias("decile")).agg(
+        F.count(F.lit(1)).alias("n_publications"),
+        F.min("x").alias("min_record"),
+        F.max("x").alias("max_record"),
+        F.avg("y").alias("mean_score"),
+    )
+
+
+def _every(spark, names: Sequence[str], key: str, counted: DataFrame, zero: Sequence[str]) -> DataFrame:
+    """``counted`` with a row for each of ``names``, also those without any input; columns in ``zero`` are then 0."""
+    named = spark.createDataFrame([(name,) for name in names], f"{key} string")
+    return named.join(counted, key, "left").fillna(0, subset=list(zero))
+
+
 def _long_features(model_input: DataFrame, columns: Sequence[str], label: str | None) -> DataFrame:
     """One row per (input row, column): ``feature``, value ``x`` and, with a label, ``y``."""
     ids = [F.col(label).cast("double").alias("y")] if label else []
@@ -258,18 +296,19 @@ def feature_correlations(model_input: DataFrame, features: Sequence[str], label:
     xp, yp = F.when(both, F.col("x")), F.when(both, F.col("y"))
     n_pairs = F.count_if(both)
     defined = (n_pairs >= 2) & (F.var_pop(xp) > 0) & (F.var_pop(yp) > 0)
-    return long.groupBy("feature").agg(
+    counted = long.groupBy("feature").agg(
         n_pairs.cast("long").alias("n_pairs"),
         F.when(defined, F.corr(xp, yp)).alias("pearson"),
         F.count_if(F.col("x").isNull()).cast("long").alias("n_null"),
     )
+    return _every(model_input.sparkSession, features, "feature", counted, ["n_pairs", "n_null"])
 
 
 def feature_summary(model_input: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: non-NULL count, NULL count, mean, sample standard deviation, minimum and maximum."""
     long = _long_features(model_input, columns, None)
     n = F.count("x")
-    return long.groupBy("feature").agg(
+    counted = long.groupBy("feature").agg(
         n.alias("n"),
         F.count_if(F.col("x").isNull()).cast("long").alias("n_null"),
         F.avg("x").alias("mean"),
@@ -277,3 +316,4 @@ def feature_summary(model_input: DataFrame, columns: Sequence[str]) -> DataFrame
         F.min("x").alias("min"),
         F.max("x").alias("max"),
     )
+    return _every(model_input.sparkSession, columns, "feature", counted, ["n", "n_null"])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from impactlens.functions import columns as C
 from impactlens.functions import rules
-from impactlens.functions.joins import broadcast_if_small
 from impactlens.operators.patents import patent_attributes
 
 
@@ -260,5 +259,5 @@ def funder_patent_counts(patents: DataFrame, organisations: DataFrame) -> DataFr
         F.count_if("contains_ML").cast("long").alias("n_ml"),
         F.sum("_active").cast("long").alias("n_active_2023"),
     )
-    orgs = broadcast_if_small(organisations.select(F.col("id").alias("org_id"), "name"))
+    orgs = organisations.select(F.col("id").alias("org_id"), "name")
     return counts.join(orgs, "org_id").select("org_id", "name", "n_patents", "n_ml", "n_active_2023")

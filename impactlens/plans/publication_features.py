@@ -143,6 +143,18 @@ def regression_features(
     )
 
 
+def missing_links_as_zero(model_input: DataFrame) -> DataFrame:
+    """The model input with 0 for the features of publications without grants, patents or matched organisations.
+
+    The years and the amount of a publication's grants are 0 only where it has
+    none; where its grants do not state them they stay unknown.
+    """
+    no_grants = F.col("num_associated_grants").isNull()
+    zero = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("num_active_patents", "num_pending_patents", *ORG_COLUMNS)}
+    zero |= {c: F.when(no_grants, 0).otherwise(F.col(c)) for c in ("num_associated_grants", "years_active", "total_grant_amount")}
+    return model_input.select(*[zero[c].alias(c) if c in zero else F.col(c) for c in model_input.columns])
+
+
 def model_feature_names(model_input: DataFrame, label: str = "alt_score") -> list[str]:
     """Every numeric column of the model input except ``id`` and the label, in column order."""
     numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from impactlens.functions import columns as C
 from impactlens.functions import rules
-from impactlens.functions.joins import broadcast_if_small
 
 
 def _score() -> F.Column:
@@ -284,7 +283,7 @@ def funder_portfolio(
 
     pub_links = pubs.select(F.col("id").alias("source_id"), F.explode("supporting_grant_ids").alias("grant_id"))
     ds_links = datasets.select(F.col("id").alias("source_id"), F.explode("associated_grant_ids").alias("grant_id"))
-    names = broadcast_if_small(organisations.select(F.col("id").alias("funder_org_id"), "name"))
+    names = organisations.select(F.col("id").alias("funder_org_id"), "name")
     zero = F.lit(0).cast("long")
     return (
         per_funder.join(names, "funder_org_id", "left")

@@ -88,12 +88,12 @@ def date_quality(corpus: Corpus) -> DataFrame:
     for name, df, col in columns:
         part = df.select(F.lit(name).alias("date_column"), C.date_form(col).alias("form"))
         values = part if values is None else values.unionByName(part)
-    return values.groupBy("date_column").agg(
-        *[
-            F.count_if(F.col("form") == form).cast("long").alias(f"n_{form}")
-            for form in ("day", "month", "year", "null", "malformed")
-        ]
+    forms = ("day", "month", "year", "null", "malformed")
+    counted = values.groupBy("date_column").agg(
+        *[F.count_if(F.col("form") == form).cast("long").alias(f"n_{form}") for form in forms]
     )
+    named = corpus.spark.createDataFrame([(name,) for name, _, _ in columns], "date_column string")
+    return named.join(counted, "date_column", "left").fillna(0)
 
 
 def patent_link_disagreements(pubs: DataFrame, patents: DataFrame) -> DataFrame:

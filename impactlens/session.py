@@ -1,8 +1,9 @@
 """Session settings and where jobs write their tables.
 
-Jobs that publish a table write it under the session's checkpoint folder
-(``spark.checkpoint.dir``), the shared location a cluster names for
-durable intermediate data, unless the caller passes an explicit folder.
+Jobs that publish a table write it under the folder that
+``spark.checkpoint.dir`` names, the shared location a cluster keeps for
+durable data, unless the caller passes an explicit folder. The place is the
+same for every session with that setting.
 Writing with ``mode("overwrite")`` replaces an earlier run whole, and reading
 the written table back cuts the lineage, so a lost executor never forces
 the whole pipeline to be recomputed.
@@ -61,8 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_location(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
-    """Folder for table ``name``: under ``output_dir`` if given, else under the checkpoint folder."""
-    base = output_dir if output_dir else f"{checkpoint_root(spark).rstrip('/')}/tables"
+    """Folder for table ``name``: under ``output_dir`` if given, else under the configured checkpoint folder.
+
+    Checkpoints go to a folder of each session's own below the configured one;
+    tables do not, so a later session replaces what an earlier one published.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    base = output_dir if output_dir else f"{shared.rstrip('/')}/tables"
     return f"{base.rstrip('/')}/{name}"
 
 

@@ -5,7 +5,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from impactlens.functions import quantiles as Q
-from impactlens.functions.joins import broadcast_if_small
 from impactlens.operators import publications as P
 
 from conftest import table
@@ -54,11 +53,3 @@ def test_exact_cuts_do_not_depend_on_partitioning(spark):
     one = Q.exact_cuts(df.coalesce(1), {"x": F.col("x")}).collect()
     many = Q.exact_cuts(df.repartition(13), {"x": F.col("x")}).collect()
     assert one == many
-
-
-def test_broadcast_only_under_the_bound(spark):
-    small = spark.range(3)
-    marked = broadcast_if_small(small, max_rows=10)
-    unmarked = broadcast_if_small(small, max_rows=2)
-    assert "broadcast" in marked._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in unmarked._jdf.queryExecution().logical().toString().lower()
