@@ -223,13 +223,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "buckets",
     )
     pairs = buckets.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    links, n_linked, turn = None, 0, 0
+    classes, n_linked, turn = None, 0, 0
     while True:
-        found = scratch_table(_checked(_likely(pairs, texts), docs, id_column, text_column), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
+        links = scratch_table(_checked(_likely(pairs, texts), docs, id_column, text_column), "similar-pairs")
+        if classes is not None:
+            if links.isEmpty():
+                break
+            links = links.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))
         classes = connected_components(links)
         linked = classes.where("id <> component").count()
-        if linked - n_linked <= LEAST_GAIN * linked and links is not found:
+        if turn and linked - n_linked <= LEAST_GAIN * linked:
             break
         n_linked, turn = linked, turn + 1
         pairs = _neighbours(buckets, classes, texts, turn)
