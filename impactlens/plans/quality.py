@@ -2,15 +2,17 @@
 
 Every check is a distributed aggregate or join; nothing is collected per
 group. Link checks explode the referencing arrays and match them against
-the target ids with a join (broadcast only when the id list is small).
+the target ids with a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from impactlens.functions import columns as C
 from impactlens.functions import rules
@@ -33,47 +35,56 @@ def repeated_publications(raw_pubs: DataFrame) -> DataFrame:
     )
 
 
-def _link_stats(link_type: str, links: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """One row of link counts; ``links`` has (source_id, ref), ``target_ids`` one column ``ref``."""
-    marked = links.filter(F.col("ref").isNotNull()).join(
-        target_ids.select("ref", F.lit(True).alias("_hit")), "ref", "left"
-    )
-    dangling = F.col("_hit").isNull()
-    return marked.agg(
-        F.count(F.lit(1)).alias("n_links"),
-        F.count_if(dangling).cast("long").alias("n_dangling"),
-        F.count_distinct(F.when(dangling, F.col("source_id"))).alias("n_sources_affected"),
-    ).select(F.lit(link_type).alias("link_type"), "n_links", "n_dangling", "n_sources_affected")
+#: Each kind of link: the table and column that hold the ids, and the table they refer to.
+LINKS = {
+    "publication_grant": ("publications", "supporting_grant_ids", "grants"),
+    "publication_org": ("publications", "research_orgs", "organisations"),
+    "publication_patent": ("publications", "patent_ids", "patents"),
+    "patent_publication": ("patents", "publication_ids", "publications"),
+    "patent_funder": ("patents", "funder_orgs", "organisations"),
+    "dataset_publication": ("datasets", "associated_publication_id", "publications"),
+    "dataset_grant": ("datasets", "associated_grant_ids", "grants"),
+    "grant_funder": ("grants", "funder_org_id", "organisations"),
+}
+
+
+def _tagged(kind: str, target: str) -> Callable[[Column], Column]:
+    return lambda ref: F.struct(F.lit(kind).alias("link_type"), F.lit(target).alias("target"), ref.alias("ref"))
+
+
+def _links_from(df: DataFrame, source: str) -> DataFrame:
+    """All links that the rows of one table hold, from a single pass over it."""
+    kinds = []
+    for kind, (table, column, target) in LINKS.items():
+        if table == source:
+            refs = F.col(column) if isinstance(df.schema[column].dataType, T.ArrayType) else F.array(column)
+            known = F.filter(F.coalesce(refs, F.array().cast("array<string>")), lambda ref: ref.isNotNull())
+            kinds.append(F.transform(known, _tagged(kind, target)))
+    return df.select(F.col("id").alias("source_id"), F.inline(F.concat(*kinds)))
 
 
 def dangling_links(corpus: Corpus) -> DataFrame:
-    """Per link type: referenced ids, those matching no target row, and source rows affected."""
-    pubs, grants, orgs = corpus.publications, corpus.grants, corpus.organisations
-    patents, datasets = corpus.patents, corpus.datasets
-
-    def ids(df: DataFrame) -> DataFrame:
-        return df.select(F.col("id").alias("ref"))
-
-    def array_links(df: DataFrame, column: str) -> DataFrame:
-        return df.select(F.col("id").alias("source_id"), F.explode(column).alias("ref"))
-
-    def scalar_links(df: DataFrame, column: str) -> DataFrame:
-        return df.select(F.col("id").alias("source_id"), F.col(column).alias("ref"))
-
-    parts = [
-        _link_stats("publication_grant", array_links(pubs, "supporting_grant_ids"), ids(grants)),
-        _link_stats("publication_org", array_links(pubs, "research_orgs"), ids(orgs)),
-        _link_stats("publication_patent", array_links(pubs, "patent_ids"), ids(patents)),
-        _link_stats("patent_publication", array_links(patents, "publication_ids"), ids(pubs)),
-        _link_stats("patent_funder", array_links(patents, "funder_orgs"), ids(orgs)),
-        _link_stats("dataset_publication", scalar_links(datasets, "associated_publication_id"), ids(pubs)),
-        _link_stats("dataset_grant", array_links(datasets, "associated_grant_ids"), ids(grants)),
-        _link_stats("grant_funder", scalar_links(grants, "funder_org_id"), ids(orgs)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per link type: referenced ids, those matching no target row, and source rows affected.
+
+    The links of all tables meet the ids of all tables in one join.
+    """
+    links = reduce(DataFrame.unionByName, [_links_from(getattr(corpus, s), s) for s in sorted({s for s, _, _ in LINKS.values()})])
+    ids = reduce(
+        DataFrame.unionByName,
+        [corpus.table(t).select(F.lit(t).alias("target"), F.col("id").alias("ref")) for t in sorted({t for _, _, t in LINKS.values()})],
+    ).distinct()
+    dangling = F.col("_hit").isNull()
+    counted = (
+        links.join(ids.withColumn("_hit", F.lit(True)), ["target", "ref"], "left")
+        .groupBy("link_type")
+        .agg(
+            F.count(F.lit(1)).alias("n_links"),
+            F.count_if(dangling).cast("long").alias("n_dangling"),
+            F.count_distinct(F.when(dangling, F.col("source_id"))).alias("n_sources_affected"),
+        )
+    )
+    named = corpus.spark.createDataFrame([(kind,) for kind in LINKS], "link_type string")
+    return named.join(counted, "link_type", "left").fillna(0)
 
 
 def date_quality(corpus: Corpus) -> DataFrame:

@@ -68,19 +68,15 @@ def corpus_load(
     ``<output_dir>/quarantine`` (table name, reason, the row as JSON).
     """
     base = output_dir.rstrip("/")
-    report = []
+    counts: dict[str, tuple[int, int]] = {}
+    rejections: dict[str, int] = {}
     quarantined = None
     for name in tables:
         raw = corpus.table(name)
         kept, rejected = curate_table(raw)
         kept.write.mode("overwrite").parquet(f"{base}/curated/{name}")
-        stats = raw.agg(
-            F.count(F.lit(1)).alias("read"),
-            F.count_if(_rejection_reason().isNotNull()).alias("rejected"),
-        ).first()
-        n_kept = spark.read.parquet(f"{base}/curated/{name}").count()
-        n_read, n_rejected = int(stats["read"]), int(stats["rejected"])
-        report.append((name, n_read, n_rejected, n_read - n_rejected - n_kept, n_kept))
+        # Parquet answers both counts from its footers.
+        counts[name] = raw.count(), spark.read.parquet(f"{base}/curated/{name}").count()
         record = rejected.select(
             F.lit(name).alias("table_name"),
             "reason",
@@ -89,4 +85,8 @@ def corpus_load(
         quarantined = record if quarantined is None else quarantined.unionByName(record)
     if quarantined is not None:
         quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
+        rejections = dict(spark.read.parquet(f"{base}/quarantine").groupBy("table_name").count().collect())
+    report = [
+        (name, n_read, n := rejections.get(name, 0), n_read - n - n_kept, n_kept) for name, (n_read, n_kept) in counts.items()
+    ]
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)

@@ -105,14 +105,19 @@ def read_table(
 ) -> DataFrame:
     """Read one corpus table from ``location`` and conform it to its declared schema.
 
-    ``fmt`` is any Spark batch source name; ``"table"`` reads a catalog table
-    named ``location`` instead of a path.
+    ``fmt`` is any Spark batch source that keeps nested types; ``"table"``
+    reads a catalog table named ``location`` instead of a path. JSON says
+    nothing of its types, so it is read by the declared ones, after a look at
+    which columns any of its rows has.
     """
     declared = TABLE_SCHEMAS[table]
     if fmt == "table":
         raw = spark.table(location)
-    elif fmt in ("json", "csv"):
-        raw = spark.read.format(fmt).schema(declared).load(location)
+    elif fmt == "json":
+        missing = set(declared.fieldNames()) - set(spark.read.json(location).columns)
+        if missing:
+            raise SchemaMismatch(f"{table}.{min(missing)}: required field is missing")
+        raw = spark.read.schema(declared).json(location)
     else:
         raw = spark.read.format(fmt).load(location)
     return conform(raw, declared, table)

@@ -4,10 +4,12 @@ New Parquet files dropped into a landing folder (or any folder below it) are
 read as a stream with the table's declared schema. Each micro-batch is
 curated like a full load (rows without an id go to quarantine with the
 reason, repeated ids are dropped, NULL top-level arrays become empty) and
-only ids not yet in the curated table are appended. The stream's checkpoint records which files were processed;
-because a retried batch skips ids already written and a Parquet append
-commits whole or not at all, re-running a batch after a failure never
-duplicates rows.
+only ids not yet in the curated table are appended. A delivery that lacks a
+declared column stops the stream before any of its batch is written.
+
+The stream's checkpoint records which files were processed. A retried batch
+skips ids already written, and replaces its own part of the quarantine, so
+re-running a batch after a failure never duplicates rows.
 """
 
 from __future__ import annotations
@@ -18,14 +20,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from impactlens.sources.curate import curate_table
+from impactlens.sources.reader import check_schema
 from impactlens.sources.schemas import TABLE_SCHEMAS
 
 
 def _existing_ids(spark: SparkSession, curated: str) -> DataFrame | None:
+    """The ids in the curated table, or None before its first batch."""
     try:
-        return spark.read.parquet(curated).select("id")
-    except AnalysisException:
-        return None
+        return spark.read.schema("id string").parquet(curated)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _check_deliveries(batch: DataFrame, table: str) -> None:
+    """Compare the stored schema of each folder in the batch, by one of its files, with the declared one."""
+    path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    for row in batch.groupBy(F.regexp_extract("_file", "^(.*)/", 1)).agg(F.min(path).alias("file")).collect():
+        check_schema(batch.sparkSession.read.parquet(row["file"]).schema, TABLE_SCHEMAS[table], table)
+
+
+def merge_batch(batch: DataFrame, table: str, curated: str, quarantine: str) -> None:
+    """Append the batch's new ids to ``curated`` and write its rejected rows to ``quarantine``, replacing what is there."""
+    kept, rejected = curate_table(batch)
+    existing = _existing_ids(batch.sparkSession, curated)
+    fresh = kept if existing is None else kept.join(existing, "id", "left_anti")
+    fresh.write.mode("append").parquet(curated)
+    rejected.select(
+        F.lit(table).alias("table_name"),
+        "reason",
+        F.to_json(F.struct(*[F.col(f"`{c}`") for c in TABLE_SCHEMAS[table].fieldNames()])).alias("record"),
+    ).write.mode("overwrite").parquet(quarantine)
 
 
 def load_deliveries(
@@ -41,24 +67,20 @@ def load_deliveries(
 
     With ``available_now`` the stream processes every file present and stops
     (a scheduled incremental load); otherwise it keeps watching the folder.
+    The quarantine is partitioned by ``stream`` (the id that the checkpoint
+    keeps for it) and ``batch``.
     """
-    schema = TABLE_SCHEMAS[table]
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        kept, rejected = curate_table(batch)
-        existing = _existing_ids(batch.sparkSession, curated)
-        fresh = kept if existing is None else kept.join(existing, "id", "left_anti")
-        fresh.write.mode("append").parquet(curated)
-        rejected.select(
-            F.lit(table).alias("table_name"),
-            "reason",
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in schema.fieldNames()])).alias("record"),
-        ).write.mode("append").parquet(quarantine)
+        _check_deliveries(batch, table)
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_batch(batch.drop("_file"), table, curated, f"{quarantine.rstrip('/')}/stream={stream}/batch={epoch_id}")
 
     writer = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(TABLE_SCHEMAS[table])
         .option("recursiveFileLookup", "true")
         .parquet(landing)
+        .withColumn("_file", F.col("_metadata.file_path"))
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_location)
     )

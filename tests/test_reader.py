@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from impactlens.sources import curate
-from impactlens.sources.reader import SchemaMismatch, conform, load_corpus
+from impactlens.sources.reader import SchemaMismatch, conform, load_corpus, read_table
 from impactlens.sources.schemas import GRANTS
 
 
@@ -64,3 +64,12 @@ def test_curated_corpus_skips_deduplication(spark, make_table, tmp_path):
     plan = corpus.publications._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
     assert sorted(r["id"] for r in corpus.publications.collect()) == ["a", "b"]
+
+
+def test_json_needs_every_column(spark, make_table, tmp_path):
+    whole = make_table("grants", [dict(id="g", title="t", funder_org_id="o", active_years=[2020], funding_eur=1.5)])
+    whole.write.json(str(tmp_path / "whole"))
+    assert read_table(spark, str(tmp_path / "whole"), "grants", "json").collect() == whole.collect()
+    whole.select("id").write.json(str(tmp_path / "ids"))
+    with pytest.raises(SchemaMismatch, match="required field is missing"):
+        read_table(spark, str(tmp_path / "ids"), "grants", "json")

@@ -1,6 +1,10 @@
 """Incremental loading: two deliveries, a repeated id across them, and a row without an id."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from impactlens.streaming import load_deliveries
+from impactlens.streaming.deliveries import merge_batch
 
 
 def test_deliveries_append_new_ids_only(spark, make_table, tmp_path):
@@ -22,3 +26,20 @@ def test_deliveries_append_new_ids_only(spark, make_table, tmp_path):
     load_deliveries(*args).awaitTermination()
     assert sorted(r["id"] for r in spark.read.parquet(str(curated)).collect()) == ["g1", "g2", "g3"]
     assert [r["reason"] for r in spark.read.parquet(str(quarantine)).collect()] == ["missing id"]
+
+
+def test_replayed_batch_changes_nothing(spark, make_table, tmp_path):
+    # Made-up batch with a row that lacks its id.
+    batch = make_table("grants", [dict(id="g1"), dict(id=None), dict(id=" ")])
+    for _ in range(2):
+        merge_batch(batch, "grants", str(tmp_path / "curated"), str(tmp_path / "quarantine"))
+    assert [r["id"] for r in spark.read.parquet(str(tmp_path / "curated")).collect()] == ["g1"]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 2
+
+
+def test_delivery_without_a_column_stops_the_stream(spark, make_table, tmp_path):
+    make_table("grants", [dict(id="g1")]).drop("title").write.parquet(str(tmp_path / "landing" / "d 1+"))
+    query = load_deliveries(spark, "grants", *(str(tmp_path / x) for x in ("landing", "curated", "quarantine", "checkpoint")))
+    with pytest.raises(StreamingQueryException, match="grants.title"):
+        query.awaitTermination()
+    assert not (tmp_path / "curated").exists()
