@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.llm.components import connected_components
@@ -222,10 +222,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         met.withColumn("part", F.xxhash64("key")).join(hubs.withColumn("part", F.xxhash64("key")), ["band", "key", "part"]).select("band", "key", "id", "hub"),
         "buckets",
     )
-    pairs = buckets.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    pairs = _likely(buckets.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), texts)
     classes, n_linked, turn = None, 0, 0
     while True:
-        links = scratch_table(_checked(_likely(pairs, texts), docs, id_column, text_column), "similar-pairs")
+        links = scratch_table(_checked(pairs, docs, id_column, text_column), "similar-pairs")
         if classes is not None:
             if links.isEmpty():
                 break
@@ -250,28 +250,52 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def _agreeing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which rows of signatures agree often enough for the exact check."""
+    return (x == y).sum(axis=1) >= LEAST_AGREEMENT * COORDINATES
+
+
+def _stacked(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, COORDINATES)
+
+
 def _neighbours(buckets: DataFrame, classes: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
-    """Pairs of texts of different classes that lie close in their bucket when sorted from the ``turn``-th part of the signature."""
+    """Likely pairs of texts of different classes that lie close in their bucket when sorted from the ``turn``-th part of the signature.
+
+    Signatures are compared where the sorted buckets lie, so only likely pairs leave the task.
+    """
     placed = buckets.join(classes, "id", "left").select("band", "key", "id", F.coalesce("component", "id").alias("of"))
     several = placed.groupBy("band", "key").agg(F.min("of").alias("x"), F.max("of").alias("y"), F.count("*").alias("n"))
     order = F.expr(f"substring(signature, 1 + {4 * BAND_ROWS} * ((band + {turn}) % {BANDS}), {16 * BAND_ROWS})")
     ordered = (
         placed.join(several.where("x <> y and n > 2").select("band", "key"), ["band", "key"], "left_semi")
         .join(texts.select("id", "signature"), "id")
-        .withColumn("order", order)
-    )
-    by_signature = Window.partitionBy("band", "key").orderBy("order", "id")
-    near = F.array(
-        *[F.struct(*[F.lead(x, k).over(by_signature).alias(x) for x in ("id", "of")]) for k in range(1, NEIGHBOURS + 1)]
-    )
-    return (
-        ordered.select("id", "of", near.alias("near"))
-        .select("id", "of", F.explode("near").alias("next"))
-        .where("next.of <> of")
-        .select(F.least("id", "next.id").alias("a"), F.greatest("id", "next.id").alias("b"))
-        .distinct()
+        .repartition("band", "key")
+        .sortWithinPartitions("band", "key", order, "id")
+        .select("band", "key", "id", "of", "signature")
     )
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+            n_seen, n = (0 if last is None else len(last)), len(rows)
+            band, key = (rows[x].to_numpy() for x in ("band", "key"))
+            of = rows["of"].combine_chunks().dictionary_encode().indices.to_numpy()
+            signature = _stacked(rows["signature"])
+            for k in range(1, NEIGHBOURS + 1):
+                x = np.arange(max(n_seen - k, 0), max(n - k, 0))
+                x = x[(band[x] == band[x + k]) & (key[x] == key[x + k]) & (of[x] != of[x + k])]
+                x = x[_agreeing(signature[x], signature[x + k])]
+                found = pa.table({"a": rows["id"].take(pa.array(x)), "b": rows["id"].take(pa.array(x + k))})
+                yield from found.to_batches()
+            if n:
+                last = rows.slice(max(n - NEIGHBOURS, 0)).combine_chunks().to_batches()[0]
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    found = ordered.mapInArrow(compare, f"a {id_type}, b {id_type}")
+    return scratch_table(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "likely-pairs")
+
 
 def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose signatures agree often enough for the exact check."""
@@ -279,8 +303,7 @@ def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, COORDINATES) for i in (2, 3))
-            likely = (x == y).mean(axis=1) >= LEAST_AGREEMENT if len(batch) else np.zeros(0, bool)
+            likely = _agreeing(_stacked(batch.column(2)), _stacked(batch.column(3)))
             yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(likely))
 
     signed = pairs.join(texts.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a").join(
