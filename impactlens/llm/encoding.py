@@ -104,7 +104,10 @@ class TextEncoder:
 
     def _word(self, word: str) -> bytes:
         """Ids of a word of letters, with a space before it or not, straight from the merge rules."""
-        symbols = word.encode().decode("latin-1").translate(self.table)
+        if word.isascii():  # its letters stand for themselves
+            symbols = word.replace(" ", self.letters[" "])
+        else:
+            symbols = word.encode().decode("latin-1").translate(self.table)
         return _packed([x.id for x in self.tokenizer.model.tokenize(symbols)])
 
     def _add(self, missing: list[str], ids: dict[str, bytes]) -> None:
@@ -152,13 +155,9 @@ class TextEncoder:
         if not len(pieces):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         coded = pieces.dictionary_encode()
-        parts = self.ids_of(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        which = coded.indices.to_numpy()
-        lengths = sizes[which]
-        ids = gather(np.frombuffer(b"".join(parts), "<u4"), (np.cumsum(sizes) - sizes)[which], lengths)
-        before = np.append(0, np.cumsum(lengths))
-        return ids, np.diff(before[index])
+        parts = pa.array(self.ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1) // 4
+        return np.frombuffer(parts.buffers()[2], "<u4", ends[-1]), np.diff(ends[index])
 
 
 @functools.lru_cache(maxsize=2)
