@@ -65,8 +65,8 @@ def write_token_files(
     side, in any order; rows without an id come first.
 
     The texts are tokenised once, into a scratch table. Counting the ids there
-    gives the ranks, one row per id of the vocabulary. Coded documents are then
-    dealt out by ranges of id and sorted within each.
+    gives the ranks, one row per id of the vocabulary. Documents are then dealt
+    out by ranges of id, sorted within each and coded.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
 
@@ -110,27 +110,22 @@ def write_token_files(
     shared = spark.sparkContext.broadcast(rank_of)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            widths, ids = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            coded = [pack_ranks(shared.value[np.frombuffer(x, f"<u{w}")]) for w, x in zip(widths, ids, strict=True)]
-            columns = [pa.array(x, pa.binary()) for x in zip(*coded, strict=True)] or [pa.array([], pa.binary())] * 2
-            yield pa.record_batch([batch.column(0), batch.column(1), *columns], ["id", "n_tokens", "control", "data"])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             lengths = batch.column(1).to_numpy()
             starts = before + np.cumsum(lengths) - lengths
             before += int(lengths.sum())
-            placed = [pa.array([shard] * len(batch), pa.int32()), pa.array(starts), *batch.columns]
+            widths, ids = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+            coded = [pack_ranks(shared.value[np.frombuffer(x, f"<u{w}")]) for w, x in zip(widths, ids, strict=True)]
+            columns = [pa.array(x, pa.binary()) for x in zip(*coded, strict=True)] or [pa.array([], pa.binary())] * 2
+            placed = [pa.array([shard] * len(batch), pa.int32()), pa.array(starts), batch.column(0), batch.column(1), *columns]
             yield pa.record_batch(placed, ["shard", "start", "id", "n_tokens", "control", "data"])
 
-    coded = f"id {id_type}, n_tokens long, control binary, data binary"
+    # Spark reads what it deals out by range twice, first to find the ranges, so the ids are coded only after it.
     (
-        tokens.mapInArrow(code, coded)
-        .repartitionByRange("id")
+        tokens.repartitionByRange("id")
         .sortWithinPartitions("id")
-        .mapInArrow(place, f"shard int, start long, {coded}")
+        .mapInArrow(code, f"shard int, start long, id {id_type}, n_tokens long, control binary, data binary")
         .write.mode("overwrite")
         .parquet(f"{path}/tokens")
     )
