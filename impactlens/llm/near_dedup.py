@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.llm.components import connected_components
-from impactlens.llm.encoding import slices
+from impactlens.llm.encoding import gather, slices
 from impactlens.llm.scratch import scratch_table
 
 SHINGLE_WORDS = 5
@@ -35,11 +35,8 @@ COORDINATES = BANDS * BAND_ROWS
 #: Pairs whose signatures agree in fewer coordinates are not worth the exact check: five standard errors below the threshold.
 LEAST_AGREEMENT = MIN_SIMILARITY - 5 * math.sqrt(MIN_SIMILARITY * (1 - MIN_SIMILARITY) / COORDINATES)
 
-#: Texts after it that a text is compared with in a sorted bucket.
-NEIGHBOURS = 4
-
-#: Rounds end when one adds no more than this share of the texts that have a class.
-LEAST_GAIN = 0.01
+#: Shingles and signature coordinates, about, on each side of a comparison within a task. Bounds memory and changes no result.
+SHARE = 1 << 19
 
 SLICE_BYTES = 4 << 20
 _BYTE_VALUES = np.random.default_rng(5).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -157,10 +154,9 @@ def _signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.where(F.col(id_column).isNotNull()).select(id_column, text_column).mapInArrow(sign, schema)
 
 
-def _checked(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts reach the least similarity, measured on all their shingles."""
+def _shingle_sets(docs: DataFrame, needed: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id`` and ``units``, the sorted hashes of all weight units, of the documents whose ids are in ``needed``."""
     id_type = docs.schema[id_column].dataType.simpleString()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias(id_column)).distinct()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,10 +167,14 @@ def _checked(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str
                 packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(units)])
                 yield pa.record_batch([part.column(id_column), packed], ["id", "units"])
 
-    units = scratch_table(
-        docs.select(id_column, text_column).join(needed, id_column, "left_semi").mapInArrow(weigh, f"id {id_type}, units binary"),
-        "shingle-sets",
-    )
+    found = docs.select(id_column, text_column).join(needed.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi")
+    return scratch_table(found.mapInArrow(weigh, f"id {id_type}, units binary"), "shingle-sets")
+
+
+def _checked(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts reach the least similarity, measured on all their shingles."""
+    id_type = docs.schema[id_column].dataType.simpleString()
+    units = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), id_column, text_column)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,10 +204,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Equal texts are one text from the start. In each band, a text is compared
     with the one that comes first there, so a bucket of any size gives one pair
-    for each text. Buckets that still hold texts of different classes are then
-    sorted by another part of the signature, and texts compared with those next
-    to them. This goes on, by other parts, until a round adds hardly any links.
-    Large groups of texts close to the least similarity may keep a few apart.
+    for each text. In buckets that still hold texts of different classes, every
+    text is then compared with all those of other classes.
     """
     signed = scratch_table(_signed(docs, id_column, text_column), "signatures")
     alike = ["whole", "n_words"]
@@ -215,27 +213,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         signed.where("n_words > 0").groupBy(*alike).agg(F.min_by(F.struct("id", "signature", "bands"), "id").alias("x")).select(*alike, "x.*"),
         "distinct-texts",
     )
-    met = texts.select("id", F.posexplode("bands").alias("band", "key"))
+    met = texts.select("id", (F.col("n_words") + COORDINATES).alias("size"), F.posexplode("bands").alias("band", "key"))
     hubs = met.groupBy("band", "key").agg(F.min_by("id", F.xxhash64("id", "band")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     # The added key has both sides shuffled anew, so that a bucket with very many texts can be split.
     buckets = scratch_table(
-        met.withColumn("part", F.xxhash64("key")).join(hubs.withColumn("part", F.xxhash64("key")), ["band", "key", "part"]).select("band", "key", "id", "hub"),
+        met.withColumn("part", F.xxhash64("key")).join(hubs.withColumn("part", F.xxhash64("key")), ["band", "key", "part"]).select("band", "key", "id", "size", "hub"),
         "buckets",
     )
     pairs = _likely(buckets.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), texts)
-    classes, n_linked, turn = None, 0, 0
-    while True:
-        links = scratch_table(_checked(pairs, docs, id_column, text_column), "similar-pairs")
-        if classes is not None:
-            if links.isEmpty():
-                break
-            links = links.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))
-        classes = connected_components(links)
-        linked = classes.where("id <> component").count()
-        if turn and linked - n_linked <= LEAST_GAIN * linked:
-            break
-        n_linked, turn = linked, turn + 1
-        pairs = _neighbours(buckets, classes, texts, turn)
+    classes = scratch_table(connected_components(_checked(pairs, docs, id_column, text_column)), "classes")
+    joined = connected_components(_links_between(buckets, classes, texts, docs, id_column, text_column))
+    classes = classes.join(joined.select(F.col("id").alias("component"), F.col("component").alias("whole_class")), "component", "left").select(
+        "id", F.coalesce("whole_class", "component").alias("component")
+    ).unionByName(joined.join(classes, "id", "left_anti"))
     members = signed.withColumn("part", F.xxhash64("whole")).join(
         texts.select(*alike, F.xxhash64("whole").alias("part"), F.col("id").alias("text_id")), [*alike, "part"], "left"
     )
@@ -259,42 +249,112 @@ def _stacked(signatures: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, COORDINATES)
 
 
-def _neighbours(buckets: DataFrame, classes: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
-    """Likely pairs of texts of different classes that lie close in their bucket when sorted from the ``turn``-th part of the signature.
+def _links_between(buckets: DataFrame, classes: DataFrame, texts: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes that similar texts connect, from all pairs of texts that share a bucket and no class.
 
-    Signatures are compared where the sorted buckets lie, so only likely pairs leave the task.
+    The texts outside a bucket's largest class are compared with all texts
+    there. Both sides are dealt out in shares, and each share of one meets each
+    of the other in a task of its own, so that a bucket of any size is spread.
     """
-    placed = buckets.join(classes, "id", "left").select("band", "key", "id", F.coalesce("component", "id").alias("of"))
-    several = placed.groupBy("band", "key").agg(F.min("of").alias("x"), F.max("of").alias("y"), F.count("*").alias("n"))
-    order = F.expr(f"substring(signature, 1 + {4 * BAND_ROWS} * ((band + {turn}) % {BANDS}), {16 * BAND_ROWS})")
-    ordered = (
-        placed.join(several.where("x <> y and n > 2").select("band", "key"), ["band", "key"], "left_semi")
-        .join(texts.select("id", "signature"), "id")
-        .repartition("band", "key")
-        .sortWithinPartitions("band", "key", order, "id")
-        .select("band", "key", "id", "of", "signature")
+    id_type = texts.schema["id"].dataType.simpleString()
+    placed = scratch_table(
+        buckets.join(classes, "id", "left").select("band", "key", "id", "size", F.coalesce("component", "id").alias("of")), "placed-texts"
+    )
+    sizes = placed.groupBy("band", "key", "of").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    # A bucket of two has had its only pair checked.
+    several = (
+        sizes.groupBy("band", "key")
+        .agg(F.max(F.struct("size", "of")).alias("largest"), F.sum("size").alias("size"), F.sum("n").alias("n"), F.count("*").alias("n_classes"))
+        .where("n_classes > 1 and n > 2")
+        .select(
+            "band",
+            "key",
+            F.col("largest.of").alias("main"),
+            F.ceil((F.col("size") - F.col("largest.size")) / SHARE).cast("int").alias("n_rows"),
+            F.ceil(F.col("size") / SHARE).cast("int").alias("n_columns"),
+        )
+    )
+    dealt = placed.join(several, ["band", "key"]).withColumn("place", F.xxhash64("id")).withColumn("in_main", F.expr("of = main"))
+    row, column = F.expr("cast(pmod(place, n_rows) as int)"), F.expr("cast(pmod(place, n_columns) as int)")
+    as_column = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda i: F.struct(i.alias("i"), column.alias("j"), F.lit(False).alias("is_row")))
+    as_row = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda j: F.struct(row.alias("i"), j.alias("j"), F.lit(True).alias("is_row")))
+    dealt = scratch_table(
+        dealt.select("band", "key", "id", "of", "place", "in_main", F.explode(F.when(F.col("in_main"), as_column).otherwise(F.concat(as_column, as_row))).alias("x"))
+        .select(F.xxhash64("band", "key", "x.i", "x.j").alias("cell"), "band", "id", "of", "place", "in_main", "x.is_row"),
+        "dealt-texts",
+    )
+    sets = _shingle_sets(docs, dealt.select("id"), id_column, text_column)
+    met = (
+        dealt.join(sets.join(texts.select("id", "signature"), "id"), "id")
+        .repartition("cell")
+        .sortWithinPartitions("cell", "band")
+        .select("cell", "band", "of", "place", "in_main", "is_row", "signature", "units")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            n_seen, n = (0 if last is None else len(last)), len(rows)
-            band, key = (rows[x].to_numpy() for x in ("band", "key"))
-            of = rows["of"].combine_chunks().dictionary_encode().indices.to_numpy()
-            signature = _stacked(rows["signature"])
-            for k in range(1, NEIGHBOURS + 1):
-                x = np.arange(max(n_seen - k, 0), max(n - k, 0))
-                x = x[(band[x] == band[x + k]) & (key[x] == key[x + k]) & (of[x] != of[x + k])]
-                x = x[_agreeing(signature[x], signature[x + k])]
-                found = pa.table({"a": rows["id"].take(pa.array(x)), "b": rows["id"].take(pa.array(x + k))})
-                yield from found.to_batches()
-            if n:
-                last = rows.slice(max(n - NEIGHBOURS, 0)).combine_chunks().to_batches()[0]
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    found = ordered.mapInArrow(compare, f"a {id_type}, b {id_type}")
-    return scratch_table(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "likely-pairs")
+            cell = batch.column(0).to_numpy()
+            starts = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+            for start, end in zip(starts, starts[1:], strict=False):
+                if waiting and end > start and waiting[0].column(0)[0].as_py() != cell[start]:
+                    yield linked(waiting)
+                    waiting = []
+                if end > start:
+                    waiting.append(batch.slice(start, end - start))
+        if waiting:
+            yield linked(waiting)
+
+    def linked(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        of = rows["of"].combine_chunks().dictionary_encode()
+        x, y = _connections(
+            of.indices.to_numpy(),
+            rows["place"].to_numpy(),
+            *(rows[c].to_numpy() for c in ("in_main", "is_row")),
+            _stacked(rows["signature"]),
+            [np.frombuffer(u.as_buffer(), np.uint64) for c in rows["units"].chunks for u in c],
+            rows["band"][0].as_py(),
+        )
+        return pa.record_batch([of.dictionary.take(pa.array(x, pa.int64())), of.dictionary.take(pa.array(y, pa.int64()))], ["a", "b"])
+
+    return scratch_table(met.mapInArrow(compare, f"a {id_type}, b {id_type}"), "class-links")
+
+
+def _connections(
+    of: np.ndarray, place: np.ndarray, in_main: np.ndarray, is_row: np.ndarray, signature: np.ndarray, units: list[np.ndarray], band: int
+) -> tuple[list[int], list[int]]:
+    """Pairs of classes with similar texts, as few as connect them; rows are compared with columns.
+
+    Of two texts that are both rows and columns, the one with the lower
+    ``place`` counts as the row. A pair that an earlier band brings together is
+    compared there.
+    """
+    columns, found = np.flatnonzero(~is_row), ([], [])
+    label, own, lengths = of.copy(), signature[columns], np.array([len(units[c]) for c in columns])
+    marked = codes = starts = None
+    for row in np.flatnonzero(is_row):
+        at = np.flatnonzero((label[columns] != label[row]) & (in_main[columns] | (place[columns] >= place[row])))
+        same = own[at] == signature[row]
+        likely = same.sum(axis=1) >= LEAST_AGREEMENT * COORDINATES
+        at, same = at[likely], same[likely]
+        at = at[~same[:, : band * BAND_ROWS].reshape(len(at), band, BAND_ROWS).all(axis=2).any(axis=1)]
+        if not len(at):
+            continue
+        if codes is None:
+            distinct, codes = np.unique(np.concatenate([units[c] for c in columns]), return_inverse=True)
+            starts, marked = np.cumsum(lengths) - lengths, np.zeros(len(distinct), bool)
+        mine = np.searchsorted(distinct, units[row])
+        mine = mine[distinct[np.minimum(mine, len(distinct) - 1)] == units[row]]
+        marked[mine] = True
+        both = np.add.reduceat(marked[gather(codes, starts[at], lengths[at])], np.cumsum(lengths[at]) - lengths[at], dtype=np.int64)
+        marked[mine] = False
+        alike = columns[at[both >= MIN_SIMILARITY * (len(units[row]) + lengths[at] - both)]]
+        met, first = np.unique(label[alike], return_index=True)
+        found[0].extend([of[row]] * len(met))
+        found[1].extend(of[alike[first]])
+        label[np.isin(label, met)] = label[row]
+    return found
 
 
 def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -79,6 +79,19 @@ def test_near_copies_meet_and_others_do_not(spark):
     assert all(got[i] == i for i in range(30, 60))
 
 
+def test_texts_linked_by_one_other_of_a_large_group_are_found(spark):
+    """Texts with 40 words changed are similar to the one with 20 changed (0.83), not to each other (0.78), though they share buckets."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(200):
+        words = [f"w{k}" for k in range(3000)]
+        for k in 10 * rng.choice(np.arange(1, 299), 40 if i else 20, replace=False):
+            words[k] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.class_id for r in got] == [0] * 200
+
+
 def test_signatures_agree_as_often_as_texts_are_alike():
     rng = np.random.default_rng(2)
     shared, own = rng.integers(1 << 62, size=600).astype(np.uint64), rng.integers(1 << 62, size=400).astype(np.uint64)
