@@ -14,6 +14,8 @@ re-running a batch after a failure never duplicates rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from impactlens.sources.curate import curate_table
 from impactlens.sources.reader import check_schema
 from impactlens.sources.schemas import TABLE_SCHEMAS
 
+#: Files whose schemas are read at the same time, each by a small Spark job.
+SCHEMAS_AT_ONCE = 16
+
 
 def _existing_ids(spark: SparkSession, curated: str) -> DataFrame | None:
     """The ids in the curated table, or None before its first batch."""
@@ -35,10 +40,12 @@ def _existing_ids(spark: SparkSession, curated: str) -> DataFrame | None:
 
 
 def _check_deliveries(batch: DataFrame, table: str) -> None:
-    """Compare the stored schema of each folder in the batch, by one of its files, with the declared one."""
+    """Compare the stored schema of each file in the batch with the declared one."""
     path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-    for row in batch.groupBy(F.regexp_extract("_file", "^(.*)/", 1)).agg(F.min(path).alias("file")).collect():
-        check_schema(batch.sparkSession.read.parquet(row["file"]).schema, TABLE_SCHEMAS[table], table)
+    files = [row["file"] for row in batch.select(path.alias("file")).distinct().collect()]
+    with ThreadPoolExecutor(SCHEMAS_AT_ONCE) as pool:
+        for schema in pool.map(lambda file: batch.sparkSession.read.parquet(file).schema, files):
+            check_schema(schema, TABLE_SCHEMAS[table], table)
 
 
 def merge_batch(batch: DataFrame, table: str, curated: str, quarantine: str) -> None:

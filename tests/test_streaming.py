@@ -43,3 +43,16 @@ def test_delivery_without_a_column_stops_the_stream(spark, make_table, tmp_path)
     with pytest.raises(StreamingQueryException, match="grants.title"):
         query.awaitTermination()
     assert not (tmp_path / "curated").exists()
+
+
+def test_one_file_without_a_column_among_good_ones_stops_the_stream(spark, make_table, tmp_path):
+    # Made-up deliveries in one folder; the first file by name is complete.
+    good, faulty = make_table("grants", [dict(id="g1")]), make_table("grants", [dict(id="g2")]).drop("title")
+    (tmp_path / "landing").mkdir()
+    for name, rows in (("a", good), ("b", faulty)):
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+        next((tmp_path / name).glob("part-*.parquet")).rename(tmp_path / "landing" / f"{name}.parquet")
+    query = load_deliveries(spark, "grants", *(str(tmp_path / x) for x in ("landing", "curated", "quarantine", "checkpoint")))
+    with pytest.raises(StreamingQueryException, match="grants.title"):
+        query.awaitTermination()
+    assert not (tmp_path / "curated").exists()
