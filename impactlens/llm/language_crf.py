@@ -160,10 +160,17 @@ def fit(texts: list[str], languages: list[str], rounds: int = 80, seed: int = 0)
 
 def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the share of its words in each language, and its number of words with a letter."""
+    shares, _, n_words = judged(model, texts)
+    return shares, n_words
+
+
+def judged(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``predict``, with each text's certainty between: the mean over its words of the likeliest language's probability."""
     pieces, first = stretches(pc.fill_null(texts.cast(pa.string()), ""))
     shares, n_labels = np.zeros((len(texts), len(model.languages))), len(model.languages)
+    certainty = np.zeros(len(texts))
     if not len(pieces):
-        return shares, np.zeros(len(texts))
+        return shares, certainty, np.zeros(len(texts))
     coded = pieces.dictionary_encode()
     words = clean_words(coded.dictionary)
     lettered = pc.match_substring_regex(words, r"\p{L}").to_numpy(zero_copy_only=False)
@@ -185,7 +192,8 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
         found = marginals(scores, model.transitions, used)[0][at]
         for k in range(n_labels):
             shares[:, k] += np.bincount(text[own], found[:, k], len(texts))
-    return shares / np.maximum(n_words, 1)[:, None], n_words
+        certainty += np.bincount(text[own], found.max(axis=1), len(texts))
+    return shares / np.maximum(n_words, 1)[:, None], certainty / np.maximum(n_words, 1), n_words
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -212,6 +220,12 @@ def identify_languages(
     for a null text, one without a letter, or when no document has a label.
     Each input row gives a row.
     """
+    labelled = _labelled(docs, id_column, text_column, language_column)
+    return labelled.select(id_column, is_held_out(F.col(id_column)).alias("held_out"), "lang_pred", "score")
+
+
+def _labelled(docs: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
+    """Each document's id, ``lang_pred``, ``score`` and ``certainty``, which is 0 without a letter, and else 1 if there is no model."""
     learned = docs.where(~is_held_out(F.col(id_column)))
     model = docs.sparkSession.sparkContext.broadcast(fit_on(learned, text_column, language_column))
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -221,22 +235,29 @@ def identify_languages(
         for batch in batches:
             for part in slices(batch, text_column):
                 best, score = np.full(len(part), len(names) - 1), np.zeros(len(part))
+                texts = pc.fill_null(part.column(text_column).cast(pa.string()), "")
                 if model.value:
-                    shares, n_words = predict(model.value, part.column(text_column))
+                    shares, certainty, n_words = judged(model.value, texts)
                     best = np.where(n_words > 0, shares.argmax(axis=1), best)
                     score = np.where(n_words > 0, np.minimum(shares.max(axis=1), 1.0), 0.0)
+                else:
+                    certainty = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False).astype(float)
                 yield pa.record_batch(
-                    [part.column(id_column), pa.array(names[best], pa.string()), pa.array(score)], [id_column, "lang_pred", "score"]
+                    [part.column(id_column), pa.array(names[best], pa.string()), pa.array(score), pa.array(certainty)],
+                    [id_column, "lang_pred", "score", "certainty"],
                 )
 
-    labelled = docs.select(id_column, text_column).mapInArrow(label, f"`{id_column}` {id_type}, lang_pred string, score double")
-    return labelled.select(id_column, is_held_out(F.col(id_column)).alias("held_out"), "lang_pred", "score")
+    return docs.select(id_column, text_column).mapInArrow(label, f"`{id_column}` {id_type}, lang_pred string, score double, certainty double")
 
 
 def drop_unidentified(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", min_score: float = 0.5
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", min_certainty: float = 0.5
 ) -> DataFrame:
-    """``docs`` without texts that have no language, or under ``min_score`` of their words in one; columns unchanged."""
-    found = identify_languages(docs, id_column, text_column, language_column)
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score)).select(id_column)
+    """``docs`` without texts that have no letter, or whose words are in no language for certain; columns unchanged.
+
+    Each word counts by the probability of its own likeliest language, so texts
+    that switch between languages stay. Without a model all texts with a letter do.
+    """
+    found = _labelled(docs, id_column, text_column, language_column)
+    rejected = found.where(F.col("certainty") < min_certainty).select(id_column)
     return docs.join(rejected, id_column, "left_anti").select(*docs.columns)

@@ -125,3 +125,13 @@ def test_words_of_a_mixed_text_are_told_apart(small):
     shares, _ = language_crf.predict(model, pa.array([texts["en"][:700] + " " + texts["de"][:700]]))
     found = dict(zip(model.languages, shares[0], strict=True))
     assert found["en"] > 0.3 and found["de"] > 0.3
+
+
+def test_texts_in_several_languages_stay(spark, small):
+    """A text put together from three languages has no majority, and stays; so do lettered texts when none has a label."""
+    first = {r.lang: r.text for r in small.where("lang is not null and length(text) > 800").orderBy("doc_id").collect()}
+    mixed = " ".join(first[lang][:600] for lang in sorted(first)[:3])
+    rows = spark.createDataFrame([(-1, mixed, None), (-2, "123 ...", None)], "doc_id long, text string, lang string")
+    docs = small.selectExpr("cast(doc_id as long) as doc_id", "text", "lang").unionByName(rows)
+    assert [r.doc_id for r in language_crf.drop_unidentified(docs).where("doc_id < 0").collect()] == [-1]
+    assert [r.doc_id for r in language_crf.drop_unidentified(rows).collect()] == [-1]
