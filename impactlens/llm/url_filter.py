@@ -163,10 +163,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_column: str =
     texts = scratch_table(judged.groupBy("text", F.col("ruled").alias("verdict")).agg(F.count("*").alias("n")), "url-texts")
     decided = texts.where("verdict is not null")
     held_back = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    grams = texts.select("text", F.explode(_grams("text", ORDER)).alias("gram")).distinct()
+    grams = texts.select("text", F.explode(_grams("text", ORDER)).alias("gram")).groupBy("text", "gram").agg(F.count("*").alias("times"))
     by_gram = gram_scores(decided.where(~held_back), grams.select("gram").distinct())
     scores = scratch_table(
-        grams.join(by_gram, "gram").groupBy("text").agg(F.avg("score").alias("score")), "url-scores"
+        grams.join(by_gram, "gram").groupBy("text").agg((F.sum(F.col("score") * F.col("times")) / F.sum("times")).alias("score")), "url-scores"
     )
     threshold = best_threshold(decided.where(held_back).join(scores, "text"))
     score = F.coalesce(F.when(F.col("host") != "", F.col("score")), F.lit(0.0))

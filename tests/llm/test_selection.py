@@ -103,6 +103,16 @@ def test_url_models_tell_look_alikes_apart(spark):
     assert (got[400], got[401]) == ("allow", "block")
 
 
+def test_url_scores_count_repeated_stretches(spark):
+    """Made-up hosts: the more often a path repeats what blocked URLs have, the lower its score."""
+    letters = [chr(97 + i % 26) + chr(97 + i // 26) for i in range(200)]
+    rows = [(i, f"https://garden{x}.org/fr/herbs") for i, x in enumerate(letters)]
+    rows += [(200 + i, f"https://winbig{x}.net/xcasino") for i, x in enumerate(letters)]
+    rows += [(400, "https://garden.info/" + 3 * "xcasino/"), (401, "https://garden.info/" + 10 * "xcasino/")]
+    got = {r.page_id: r.score for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert got[401] < got[400] - 0.01
+
+
 def test_languages_of_held_out_documents(small):
     known = {r.doc_id: r.lang for r in small.select("doc_id", "lang").collect()}
     held_out = [r for r in language_crf.identify_languages(small).collect() if r.held_out and known[r.doc_id]]
