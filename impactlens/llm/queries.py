@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from impactlens.llm import (
+    alignment,
     exact_dedup,
     language_crf,
     line_quality,
     mixing,
     near_dedup,
     packing,
+    sharding,
     suffix_dedup,
     token_counts,
     token_files,
@@ -76,3 +78,14 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every document's words, symbols and repeats, and whether it is kept."""
     return line_quality.quality_rules(_table(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of every document, with the same mixture of sources in each shard."""
+    return sharding.shard_documents(_table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common the linked pairs are."""
+    a, b = (_tokenizer(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokens(_table(spark, root, "documents"), a, b)
