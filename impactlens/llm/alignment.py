@@ -26,7 +26,14 @@ from impactlens.llm.encoding import TextEncoder, gather
 from impactlens.llm.scratch import scratch_table
 
 #: Bytes of text in a block. Larger blocks repeat fewer pairs among them and need more memory.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
+
+#: Links handled at a time when a block's texts are gone through, or those of one text. They bound memory and change no result.
+SLICE_LINKS = 1 << 20
+
+#: Distinct stretches aligned at a time, and those whose A ids a worker remembers at most.
+SLICE_STRETCHES = 1 << 16
+REMEMBERED = 150_000
 
 #: White space besides the plain space, before which a space is no border; texts with a wide one stay whole.
 _OTHER_SPACE = np.zeros(256, dtype=bool)
@@ -105,6 +112,8 @@ class TokenAligner:
     def align(self, pieces: pa.StringArray) -> dict[str, np.ndarray | pa.Array]:
         """For each stretch: whether both spell it, its tokens, groups and links, and its groups as text."""
         strings = pieces.to_pylist()
+        if len(self.a.known) > REMEMBERED:
+            self.a.known.clear()
         a_parts = self.a.ids_of(strings)
         b_parts = self.b_ids(strings)
         n_a = np.fromiter(map(len, a_parts), np.int64, len(strings)) // 4
@@ -264,7 +273,8 @@ def _aligned_block(aligner: TokenAligner, texts: pa.Array) -> dict[str, object]:
     texts = pc.fill_null(texts.cast(pa.string()), "")
     pieces, first = spaced_stretches(texts)
     coded = pieces.dictionary_encode()
-    found = aligner.align(coded.dictionary)
+    parts = [aligner.align(coded.dictionary.slice(i, SLICE_STRETCHES)) for i in range(0, max(len(coded.dictionary), 1), SLICE_STRETCHES)]
+    found = {k: pa.concat_arrays([x[k] for x in parts]) if k == "groups" else np.concatenate([x[k] for x in parts]) for k in parts[0]}
     index = coded.indices.to_numpy()
     text_of = np.repeat(np.arange(len(texts)), np.diff(first))
     empty = pc.equal(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -273,22 +283,28 @@ def _aligned_block(aligner: TokenAligner, texts: pa.Array) -> dict[str, object]:
     numbers = {}
     for name in ("n_a", "n_b", "n_groups", "n_links"):
         numbers[name] = (np.bincount(text_of, found[name][index], len(texts)) * counted).astype(np.int64)
-    joined = found["groups"].take(coded.indices)
-    bounds = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1)[first]
-    data = memoryview(joined.buffers()[2]) if joined.buffers()[2] else b""
-    digests = [
-        hashlib.sha256(data[a : b - 1]).hexdigest() if ok else "" for a, b, ok in zip(bounds.tolist(), bounds[1:].tolist(), counted.tolist(), strict=False)
-    ]
-
-    keep = counted[text_of]
     distinct = max(len(found["valid"]), 1)
+    keep = counted[text_of]
     in_text, times = np.unique(text_of[keep] * distinct + index[keep], return_counts=True)
     text, which = in_text // distinct, in_text % distinct
     pairs, linked = np.unique(found["link_a"] << 32 | found["link_b"], return_inverse=True)
     links = found["n_links"]
     starts = np.cumsum(links) - links
-    in_texts = gather(linked, starts[which], links[which]) + np.repeat(text, links[which]) * max(len(pairs), 1)
-    held = np.bincount(np.unique(in_texts) % max(len(pairs), 1), minlength=len(pairs))
+    held = np.zeros(len(pairs), np.int64)
+    digests: list[str] = []
+    part = np.cumsum(numbers["n_links"]) // SLICE_LINKS
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for begin, end in zip(cuts, cuts[1:], strict=False):
+        groups = found["groups"].take(coded.indices[int(first[begin]) : int(first[end])])
+        bounds = np.frombuffer(groups.buffers()[1], np.int64, len(groups) + 1)[first[begin : end + 1] - first[begin]].tolist()
+        data = memoryview(groups.buffers()[2]) if groups.buffers()[2] else b""
+        for a, b, ok in zip(bounds, bounds[1:], counted[begin:end].tolist(), strict=False):
+            digests.append(hashlib.sha256(data[a : b - 1]).hexdigest() if ok else "")
+        here = slice(*np.searchsorted(text, (begin, end)))
+        n = links[which[here]]
+        in_texts = gather(linked, starts[which[here]], n) + np.repeat(text[here] * len(pairs), n)
+        if len(in_texts):
+            held += np.bincount(np.unique(in_texts) % len(pairs), minlength=len(pairs))
     return numbers | {
         "groups_sha256": pa.array(digests, pa.string()),
         "n_stretches": np.bincount(text, minlength=len(texts)).astype("<i4").tobytes(),

@@ -28,9 +28,8 @@ def brute_force(texts, folder):
     b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, NAMES[1]))
     byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     of_symbol = {}
-    for char in map(chr, range(0x500)):
+    for char in {" ", *"".join(texts.values())}:
         of_symbol |= dict(zip(byte_level.pre_tokenize_str(char)[0][0], char.encode(), strict=True))
-    of_symbol |= dict(zip(byte_level.pre_tokenize_str("日語▁½\U0001F600")[0][0], "日語▁½\U0001F600".encode(), strict=True))
     rows, held = {}, Counter()
     for i, text in texts.items():
         whole = (" " + text).encode()
