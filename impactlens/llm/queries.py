@@ -14,6 +14,7 @@ from impactlens.llm import (
     mixing,
     near_dedup,
     packing,
+    phrases,
     sharding,
     suffix_dedup,
     token_counts,
@@ -89,3 +90,8 @@ def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """How the tokens of two tokenizers line up in every document, and how common the linked pairs are."""
     a, b = (_tokenizer(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return alignment.align_tokens(_table(spark, root, "documents"), a, b)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language of the documents."""
+    return phrases.phrase_collocations(_table(spark, root, "documents"))
