@@ -28,6 +28,9 @@ BLOCK_BYTES = 16 << 20
 #: Words of the longest phrase. The columns of a window hold this many.
 LONGEST = 5
 
+#: Classes of words taken up next in a language that has too few phrases to report so far.
+MORE_CLASSES = 5
+
 #: What each byte is: 0 part of a word, 1 a space between words, 2 the end of a piece.
 _KIND = np.zeros(256, np.uint8)
 _KIND[[9, 32]] = 1
@@ -61,26 +64,40 @@ def words_of(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(kept)), np.diff(seen, prepend=-1) > 0
 
 
-def _windows(sequence: np.ndarray, ids: np.ndarray) -> pa.Table:
-    """Distinct runs of two to ``LONGEST`` words from each place of ``sequence`` on, as ids with their number.
+def _runs(sequence: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """``sequence`` without the words whose id is 0, nor those that stand alone between breaks; breaks are 0."""
+    kept = np.where(np.append(0, ids)[sequence] > 0, sequence, 0)
+    before, after = np.append(0, kept[:-1]), np.append(kept[1:], 0)
+    kept = np.where((before > 0) | (after > 0), kept, 0)
+    return kept[(kept > 0) | (np.append(0, kept[:-1]) > 0)]
+
+
+def _windows(sequence: np.ndarray, ids: np.ndarray, last: int) -> dict[str, np.ndarray]:
+    """Distinct runs of two to ``LONGEST`` words from each word taken up, as ids with their number.
 
-    0 in ``sequence`` breaks a run, and so does a word whose id is 0.
+    They go forward, and also ``back`` from the word where they hold a word not
+    taken up, whose phrases don't start where one is taken up.
     """
-    frequent = np.append(0, ids)[sequence]
-    at = np.flatnonzero((frequent[:-1] > 0) & (frequent[1:] > 0))
-    padded = np.append(np.where(frequent > 0, sequence, 0), np.zeros(LONGEST, sequence.dtype))
-    columns = [padded[at]]
-    for k in range(1, LONGEST):
-        columns.append(np.where(columns[-1] > 0, padded[at + k], 0))
-    order = np.lexsort(columns[::-1])
-    columns = [x[order] for x in columns]
-    new = np.zeros(len(at), bool)
-    new[:1] = True
-    for x in columns:
-        new[1:] |= x[1:] != x[:-1]
+    taken_up = np.append(False, (ids & 63) <= last)
+    padded = np.concatenate([np.zeros(LONGEST, sequence.dtype), sequence, np.zeros(LONGEST, sequence.dtype)])
+    starts = np.flatnonzero(taken_up[padded])
+    sides = []
+    for step in (1, -1):
+        at = starts[padded[starts + step] > 0]
+        columns = [padded[at]]
+        for k in range(1, LONGEST):
+            columns.append(np.where(columns[-1] > 0, padded[at + step * k], 0))
+        run = np.stack(columns)
+        sides.append(run if step > 0 else run[:, ((run > 0) & ~taken_up[run]).any(axis=0)])
+    run = np.concatenate(sides, axis=1)
+    back = np.repeat([False, True], [x.shape[1] for x in sides])
+    order = np.lexsort([*run[::-1], back])
+    run, back = run[:, order], back[order]
+    new = np.ones(len(back), bool)
+    new[1:] = (run[:, 1:] != run[:, :-1]).any(axis=0) | (back[1:] != back[:-1])
     first = np.flatnonzero(new)
-    named = {f"w{k + 1}": np.append(0, ids)[x[first]] for k, x in enumerate(columns)}
-    return pa.table(named | {"times": np.diff(np.append(first, len(at)))})
+    named = {f"w{k + 1}": np.append(0, ids)[x[first]] for k, x in enumerate(run)}
+    return {"back": back[first]} | named | {"times": np.diff(np.append(first, len(back)))}
 
 
 def _score(a: str, n: str, left: str, right: str) -> Column:
@@ -139,60 +156,68 @@ def phrase_collocations(
         texts.mapInArrow(gather_words, "block long, lang string, n_words long, words array<string>, times array<long>, sequence binary"),
         "word-blocks",
     )
-    sizes = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    words = (
-        blocks.select("lang", F.explode(F.arrays_zip("words", "times")).alias("w"))
-        .groupBy("lang", F.col("w.words").alias("word"))
-        .agg(F.sum("w.times").alias("a"))
+    # All blocks' rows of a word meet, one from each block. The first lends the word its number.
+    same_word = Window.partitionBy("lang", "word")
+    places = scratch_table(
+        blocks.select(F.col("block").alias("in_block"), "lang", F.posexplode(F.arrays_zip("words", "times")).alias("place", "w"))
+        .select("in_block", "lang", "place", F.col("w.words").alias("word"), "w.times", F.monotonically_increasing_id().alias("own"))
+        .select("*", F.sum("times").over(same_word).alias("a"), F.min("own").over(same_word).alias("number"))
         .where(F.col("a") >= least)
+        .select(
+            "in_block",
+            "place",
+            (F.col("number") * 64 + 64 + F.length(F.bin("a")) - 1).alias("id"),
+            F.when(F.col("own") == F.col("number"), F.struct("lang", "word", "a")).alias("word"),
+        ),
+        "frequent-words",
     )
-    words = scratch_table(
-        words.select("*", (F.monotonically_increasing_id() * 64 + 64 + F.length(F.bin("a")) - 1).alias("id")), "frequent-words"
-    )
+    words = places.where("word is not null").select("id", "word.*")
 
-    def list_windows(block: pa.Table, frequent: pa.Table) -> pa.Table:
+    def number_words(block: pa.Table, frequent: pa.Table) -> pa.Table:
         sequence = np.frombuffer(block["sequence"][0].as_buffer(), "<i4")
         ids = np.zeros(int(sequence.max(initial=0)), np.int64)
         ids[frequent["place"].to_numpy()] = frequent["id"].to_numpy()
-        return _windows(sequence, ids)
+        runs = _runs(sequence, ids)
+        used, runs = np.unique(np.append(0, runs), return_inverse=True)
+        row = {"lang": block["lang"][0].as_py(), "ids": np.append(0, ids)[used[1:]], "runs": runs[1:].astype("<i4").tobytes()}
+        return pa.Table.from_batches([list_row(row)])
 
-    places = blocks.select(F.col("block").alias("in_block"), "lang", F.posexplode("words").alias("place", "word"))
-    windows = scratch_table(
-        blocks.select("block", "sequence")
+    runs = scratch_table(
+        blocks.select("block", "lang", "sequence")
         .groupBy("block")
-        .cogroup(places.join(words, ["lang", "word"]).select("in_block", "place", "id").groupBy("in_block"))
-        .applyInArrow(list_windows, ", ".join(f"w{k} long" for k in range(1, LONGEST + 1)) + ", times long"),
-        "word-windows",
-    )
-    singles = words.select(F.array("id").alias("phrase"), "a")
-    pairs = scratch_table(
-        windows.groupBy("w1", "w2")
-        .agg(F.sum("times").alias("a"))
-        .where(F.col("a") >= least)
-        .join(words.select(F.col("id").alias("w1"), "lang", F.col("a").alias("l")), "w1")
-        .join(words.select(F.col("id").alias("w2"), F.col("a").alias("r")), "w2")
-        .join(sizes, "lang")
-        .select("lang", "n", "w1", "w2", "a", _score("a", "n", "l", "r").alias("score")),
-        "frequent-pairs",
+        .cogroup(places.select("in_block", "place", "id").groupBy("in_block"))
+        .applyInArrow(number_words, "lang string, ids array<long>, runs binary"),
+        "word-runs",
     )
 
-    # The pairs' own scores tell how far down the classes of words it is worth to begin.
-    open_languages = scratch_table(
-        sizes.join(_lowest_reported(pairs, top), "lang", "left").select("lang", "n", _last_class("n", "lowest").alias("last")), "open-languages"
-    )
+    open_languages = scratch_table(_first_classes(words).join(blocks.groupBy("lang").agg(F.sum("n_words").alias("n")), "lang"), "open-languages")
     settled = []
     while not open_languages.isEmpty():
-        phrases, lowest = _grown(windows, singles, pairs.drop("n").join(open_languages, "lang"), top, least)
-        reached = open_languages.join(lowest, "lang", "left").select("lang", "n", "last", _last_class("n", "lowest").alias("needed"), "lowest")
-        reached = scratch_table(reached, "reached-languages")
-        done = reached.where("needed <= last").select("lang", F.coalesce("lowest", F.lit(0)).alias("lowest"))
+        phrases = _grown(runs, words, open_languages, least)
+        reached = open_languages.join(_lowest_reported(phrases, top), "lang", "left").select(
+            "lang", "n", "last", "highest", "lowest", _last_class("n", "lowest", "last").alias("needed")
+        )
+        reached = scratch_table(reached.withColumn("done", F.least("needed", "highest") <= F.col("last")), "reached-languages")
+        done = reached.where("done").select("lang", F.coalesce("lowest", F.lit(0)).alias("lowest"))
         settled.append(phrases.join(done, "lang").where("score >= lowest").drop("lowest"))
-        open_languages = reached.where("needed > last").select("lang", "n", F.col("needed").alias("last"))
+        open_languages = reached.where("not done").select("lang", F.col("needed").alias("last"), "highest", "n")
     if not settled:
         return docs.sparkSession.createDataFrame([], "lang string, rank long, phrase string, a long, l long, r long, n long, score long")
     return _ranked(reduce(DataFrame.unionByName, settled), words, top)
 
 
+def _first_classes(words: DataFrame) -> DataFrame:
+    """The ``highest`` class of each language's words, and the ``last`` to begin with: the rarest words, a sixteenth of all occurrences."""
+    classes = words.groupBy("lang", _class(F.col("id")).alias("class")).agg(F.sum("a").alias("a"))
+    upto = F.sum("a").over(Window.partitionBy("lang").orderBy("class"))
+    every = F.sum("a").over(Window.partitionBy("lang"))
+    return (
+        classes.select("lang", "class", (upto * 16 <= every).alias("rare"))
+        .groupBy("lang")
+        .agg(F.coalesce(F.max(F.when(F.col("rare"), F.col("class"))), F.min("class")).alias("last"), F.max("class").alias("highest"))
+    )
+
+
 def _lowest_reported(phrases: DataFrame, top: int) -> DataFrame:
     """The score of each language's ``top``-th phrase, for languages that have as many."""
     best_first = Window.partitionBy("lang").orderBy(F.desc("score"))
@@ -201,47 +226,72 @@ def _lowest_reported(phrases: DataFrame, top: int) -> DataFrame:
     )
 
 
-def _last_class(n: str, lowest: str) -> Column:
-    """The last class of words that a phrase scoring ``lowest`` can start or end with: all, if the score is null or 0.
+def _last_class(n: str, lowest: str, last: str) -> Column:
+    """The last class of words that a phrase scoring ``lowest`` can start or end with; without one, some more than ``last``.
 
     A phrase occurs no more often than its part after the first word, so it
     scores at most 1000 n divided by the first word's count, and likewise for
     the last word.
     """
-    return F.coalesce(F.expr(f"case when {lowest} > 0 then length(bin((1000 * {n}) div {lowest})) - 1 end"), F.lit(63))
+    return F.expr(f"case when {lowest} is null then {last} + {MORE_CLASSES} when {lowest} > 0 then length(bin((1000 * {n}) div {lowest})) - 1 else 63 end")
 
 
-def _grown(windows: DataFrame, singles: DataFrame, pairs: DataFrame, top: int, least: int) -> tuple[DataFrame, DataFrame]:
-    """Scored phrases that start and end with words of the classes up to ``last``, and the lowest score reported by language.
+def _grown(runs: DataFrame, words: DataFrame, languages: DataFrame, least: int) -> DataFrame:
+    """Scored phrases of these languages that start and end with words of the classes up to ``last``.
 
     Phrases of three words or more grow from pairs that are frequent themselves.
     They are counted if either end is taken up, so that every part of a scored
     phrase, and every longer phrase around it, has its count.
     """
-    held = [F.col(f"w{k}") for k in range(1, LONGEST + 1)]
-    prefixes = F.array(
-        *[
-            F.when((held[k - 1] > 0) & ((_class(held[0]) <= F.col("last")) | (_class(held[k - 1]) <= F.col("last"))), F.array(*held[:k]))
-            for k in range(3, LONGEST + 1)
-        ]
+    names = [f"w{k}" for k in range(1, LONGEST + 1)]
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                ids = batch["ids"][row].values.to_numpy() if len(batch["ids"][row]) else np.zeros(0, np.int64)
+                last = batch["last"][row].as_py()
+                found = _windows(np.frombuffer(batch["runs"][row].as_buffer(), "<i4"), ids, last)
+                same = {"lang": batch["lang"][row], "last": batch["last"][row]}
+                whole = pa.table({k: pa.repeat(v, len(found["times"])) for k, v in same.items()} | found)
+                yield from whole.to_batches(max_chunksize=1 << 16)
+
+    windows = scratch_table(
+        runs.join(languages.select("lang", F.col("last").cast("int").alias("last")), "lang")
+        .select("lang", "last", "ids", "runs")
+        .mapInArrow(list_windows, f"lang string, last int, back boolean, {', '.join(f'{x} long' for x in names)}, times long"),
+        "word-windows",
+    )
+    pairs = scratch_table(
+        windows.where(~F.col("back") | (_class(F.col("w2")) > F.col("last")))
+        .groupBy("lang", "last", F.when(F.col("back"), F.col("w2")).otherwise(F.col("w1")).alias("p1"), F.when(F.col("back"), F.col("w1")).otherwise(F.col("w2")).alias("p2"))
+        .agg(F.sum("times").alias("a"))
+        .where(F.col("a") >= least),
+        "frequent-pairs",
     )
+    held = [F.col(x) for x in names]
+    forward = [F.when(held[k - 1] > 0, F.array(*held[:k])) for k in range(3, LONGEST + 1)]
+    backward = [F.when(_class(held[k - 1]) > F.col("last"), F.array(*held[k - 1 :: -1])) for k in range(3, LONGEST + 1)]
     longer = scratch_table(
         windows.where("w3 > 0")
-        .join(pairs.select("w1", "w2", "lang", "n", "last"), ["w1", "w2"])
-        .select("lang", "n", "last", "times", F.explode(F.array_compact(prefixes)).alias("phrase"))
-        .groupBy("lang", "n", "last", "phrase")
+        .select("*", F.when(F.col("back"), F.col("w2")).otherwise(F.col("w1")).alias("p1"), F.when(F.col("back"), F.col("w1")).otherwise(F.col("w2")).alias("p2"))
+        .join(pairs.select("p1", "p2"), ["p1", "p2"])
+        .select("lang", "last", "times", F.explode(F.array_compact(F.when(F.col("back"), F.array(*backward)).otherwise(F.array(*forward)))).alias("phrase"))
+        .groupBy("lang", "last", "phrase")
         .agg(F.sum("times").alias("a"))
         .where(F.col("a") >= least),
         "frequent-phrases",
     )
-    every = pairs.select("lang", "n", "last", F.array("w1", "w2").alias("phrase"), "a").unionByName(longer)
-    counts = every.select("phrase", "a").unionByName(singles)
+    every = pairs.select("lang", "last", F.array("p1", "p2").alias("phrase"), "a").unionByName(longer)
+    counts = every.select("phrase", "a").unionByName(words.select(F.array("id").alias("phrase"), "a"))
     size = F.size("phrase")
     within = longer.select(F.explode(F.array(F.slice("phrase", 1, size - 1), F.slice("phrase", 2, size - 1))).alias("phrase"), "a").distinct()
     taken_up = (_class(F.element_at("phrase", 1)) <= F.col("last")) & (_class(F.element_at("phrase", -1)) <= F.col("last"))
-    cuts = every.where(taken_up).join(within, ["phrase", "a"], "left_anti").select("*", F.explode(F.sequence(F.lit(1), size - 1)).alias("cut"))
     scored = (
-        cuts.withColumn("left", F.slice("phrase", F.lit(1), F.col("cut")))
+        every.where(taken_up)
+        .join(within, ["phrase", "a"], "left_anti")
+        .join(languages.select("lang", "n"), "lang")
+        .select("lang", "n", "phrase", "a", F.explode(F.sequence(F.lit(1), size - 1)).alias("cut"))
+        .withColumn("left", F.slice("phrase", F.lit(1), F.col("cut")))
         .withColumn("right", F.slice("phrase", F.col("cut") + 1, size - F.col("cut")))
         .join(counts.select(F.col("phrase").alias("left"), F.col("a").alias("l")), "left")
         .join(counts.select(F.col("phrase").alias("right"), F.col("a").alias("r")), "right")
@@ -249,8 +299,7 @@ def _grown(windows: DataFrame, singles: DataFrame, pairs: DataFrame, top: int, l
         .agg(F.min(F.struct(_score("a", "n", "l", "r").alias("score"), "cut", "l", "r")).alias("lowest"))
         .select("lang", "n", "phrase", "a", "lowest.l", "lowest.r", "lowest.score")
     )
-    phrases = scratch_table(scored, "scored-phrases")
-    return phrases, _lowest_reported(phrases, top)
+    return scratch_table(scored, "scored-phrases")
 
 
 def _ranked(phrases: DataFrame, words: DataFrame, top: int) -> DataFrame:
