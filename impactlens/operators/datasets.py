@@ -53,6 +53,21 @@ def license_severity(datasets: DataFrame) -> DataFrame:
     )
 
 
+def licensed_datasets(datasets: DataFrame, vocabulary: Sequence[str] = rules.ML_VOCABULARY) -> DataFrame:
+    """The features that a dataset with a licence name has by itself, and its ``publication_id``."""
+    return datasets.filter(F.col("license.name").isNotNull()).select(
+        "id",
+        "title",
+        F.coalesce(C.concept_relevance("concepts", vocabulary) * F.lit(100.0), F.lit(0.0)).alias("relevance"),
+        C.licence_severity("license.name").alias("license_severity"),
+        C.size_or_zero("associated_grant_ids").alias("num_associated_grants"),
+        C.size_or_zero("research_org_countries").alias("org_countries"),
+        C.lenient_date("date").alias("dataset_date"),
+        "repository_url",
+        F.col("associated_publication_id").alias("publication_id"),
+    )
+
+
 def eligible_datasets(
     datasets: DataFrame,
     pubs: DataFrame,
@@ -69,18 +84,7 @@ def eligible_datasets(
         C.size_or_zero("clinical_trial_ids").alias("num_associated_clinical_trials"),
         F.col("category_hra.values").alias("categories"),
     )
-    own = datasets.filter(F.col("license.name").isNotNull()).select(
-        "id",
-        "title",
-        F.coalesce(C.concept_relevance("concepts", vocabulary) * F.lit(100.0), F.lit(0.0)).alias("relevance"),
-        C.licence_severity("license.name").alias("license_severity"),
-        C.size_or_zero("associated_grant_ids").alias("num_associated_grants"),
-        C.size_or_zero("research_org_countries").alias("org_countries"),
-        C.lenient_date("date").alias("dataset_date"),
-        "repository_url",
-        F.col("associated_publication_id").alias("publication_id"),
-    )
-    return own.join(scored, "publication_id").select(*FEATURE_COLUMNS, "publication_id", "categories")
+    return licensed_datasets(datasets, vocabulary).join(scored, "publication_id").select(*FEATURE_COLUMNS, "publication_id", "categories")
 
 
 def dataset_features(datasets: DataFrame, pubs: DataFrame) -> DataFrame:

@@ -121,7 +121,9 @@ def organisation_mix(
     )
 
 
-def journal_impact(pubs: DataFrame, only: DataFrame | None = None, with_score: bool = False) -> DataFrame:
+def journal_impact(
+    pubs: DataFrame, only: DataFrame | None = None, with_score: bool = False, earlier_only: bool = False
+) -> DataFrame:
     """Per publication: its journal's running publication count, score total and their ratio.
 
     Counts run up to the publication's normalised date with same-date rows
@@ -133,6 +135,8 @@ def journal_impact(pubs: DataFrame, only: DataFrame | None = None, with_score: b
     ``score``; the totals and the rows they are attached to then read the
     same columns, so callers that need the score share one shuffle of the
     publications instead of joining a second projection on ``id``.
+    With ``earlier_only`` the totals cover only publications dated strictly
+    before, and undated publications have no row.
     """
     # Publications without an id cannot be told apart and are left out; stating
     # it here also gives the totals and the rows they attach to the same scan filter.
@@ -144,7 +148,7 @@ def journal_impact(pubs: DataFrame, only: DataFrame | None = None, with_score: b
     )
     targets = rows if only is None else rows.join(only, "id", "left_semi")
     with_totals = attach_running_totals(
-        rows, ["journal_id"], "_day", "_score", "num_publications", "total_score", targets=targets
+        rows, ["journal_id"], "_day", "_score", "num_publications", "total_score", targets=targets, earlier_only=earlier_only
     )
     return with_totals.select(
         "id",
@@ -156,7 +160,7 @@ def journal_impact(pubs: DataFrame, only: DataFrame | None = None, with_score: b
     )
 
 
-def author_totals(pubs: DataFrame) -> DataFrame:
+def author_totals(pubs: DataFrame, earlier_only: bool = False) -> DataFrame:
     """Per scored publication with resolved authors: its authors' running output, summed.
 
     Each author entry (a researcher listed twice counts twice) gets the
@@ -165,7 +169,9 @@ def author_totals(pubs: DataFrame) -> DataFrame:
     ``num_distinct_researchers``, ``total_prev_pubs`` and
     ``total_prev_altmetrics``. The per-(researcher, date) totals and the
     entries they are attached to are built from the same columns, so both
-    sides share one deduplicated scan of the publications.
+    sides share one deduplicated scan of the publications. With
+    ``earlier_only`` only output dated strictly before counts, and undated
+    publications have no row.
     """
     # Publications without an id cannot be told apart and are left out; stating
     # it here also gives both sides below the same scan filter.
@@ -187,7 +193,7 @@ def author_totals(pubs: DataFrame) -> DataFrame:
         F.first("_score").alias("_score"),
     )
     with_totals = attach_running_totals(
-        per_author, ["researcher_id"], "_day", "_score", "_prev_pubs", "_prev_score", weight="_times"
+        per_author, ["researcher_id"], "_day", "_score", "_prev_pubs", "_prev_score", weight="_times", earlier_only=earlier_only
     )
     return with_totals.groupBy("id").agg(
         F.count(F.lit(1)).alias("num_distinct_researchers"),

@@ -14,12 +14,13 @@ is a projection of the features: no join and no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.functions import columns as C
 from impactlens.functions import rules
 from impactlens.functions.quantiles import approx_cuts, cuts_row, exact_cuts
+from impactlens.functions.windows import rows_before, value_cells
 from impactlens.operators.datasets import eligible_datasets
 from impactlens.operators.publications import journal_impact
 from impactlens.session import checkpoint_root
@@ -54,12 +55,19 @@ def quartile_cuts(features: DataFrame, exact: bool = False) -> DataFrame:
     return (exact_cuts if exact else approx_cuts)(features, _measures())
 
 
-def score_datasets(features: DataFrame, exact: bool = False) -> DataFrame:
-    """Eligible datasets with relevance, impact, accessibility, combined score and segment."""
+def measure_scores(features: DataFrame, exact: bool = False) -> tuple[Column, Column]:
+    """The relevance and the impact score, as expressions of ``relevance`` and ``impact`` under the cuts of ``features``."""
     cuts = cuts_row(quartile_cuts(features, exact), {"impact": "imp", "relevance": "rel"}).first()
     cut = {name: F.lit(cuts[name]).cast("double") for name in cuts.asDict()}
-    rel = C.quartile_score("relevance", cut["rel_q25"], cut["rel_q50"], cut["rel_q75"])
-    imp = C.quartile_score("impact", cut["imp_q25"], cut["imp_q50"], cut["imp_q75"])
+    return (
+        C.quartile_score("relevance", cut["rel_q25"], cut["rel_q50"], cut["rel_q75"]),
+        C.quartile_score("impact", cut["imp_q25"], cut["imp_q50"], cut["imp_q75"]),
+    )
+
+
+def score_datasets(features: DataFrame, exact: bool = False) -> DataFrame:
+    """Eligible datasets with relevance, impact, accessibility, combined score and segment."""
+    rel, imp = measure_scores(features, exact)
     combined = C.combined_score(rel, imp)
     access = C.accessibility("license_severity")
     return features.select(
@@ -136,21 +144,29 @@ def segments_by_host(scored: DataFrame) -> DataFrame:
     )
 
 
+def starred_datasets(scored: DataFrame) -> DataFrame:
+    """The scored datasets worth adopting: Gold star and Silver star."""
+    return scored.filter(F.col("segment").isin(rules.GOLD_STAR, rules.SILVER_STAR))
+
+
 def adoption_queue(scored: DataFrame) -> DataFrame:
     """Gold star, then Silver star datasets in order of relevance and impact, with their ``position`` per repository host.
 
     Each dataset has one place. Relevance is compared to six decimals, and ties
     go to the smaller id. Datasets without a host form a queue of their own.
     """
-    starred = scored.filter(F.col("segment").isin(rules.GOLD_STAR, rules.SILVER_STAR)).withColumn(
-        "host", C.url_host("repository_url")
-    )
-    queue = Window.partitionBy("host").orderBy(
-        F.col("segment") != rules.GOLD_STAR, F.round("relevance", 6).desc(), F.desc("impact"), "id"
+    starred = starred_datasets(scored).select(
+        "*",
+        C.url_host("repository_url").alias("host"),
+        (F.col("segment") != rules.GOLD_STAR).alias("_silver"),
+        F.round("relevance", 6).alias("_relevance"),
     )
-    return starred.select(
+    # A host's datasets are put in order within cells of like relevance, never all in one task.
+    starred = starred.withColumn("_cell", F.struct("_silver", value_cells(starred, "_relevance").alias("relevance")))
+    queue = rows_before(starred, ["host"], "_cell", ["_silver", F.desc("_relevance"), F.desc("impact"), "id"], "_before")
+    return queue.select(
         "host",
-        F.row_number().over(queue).cast("long").alias("position"),
+        (F.col("_before") + 1).alias("position"),
         "id",
         "title",
         "segment",

@@ -22,11 +22,14 @@ from impactlens.operators import patents as PT
 from impactlens.operators import publications as P
 from impactlens.plans import dashboard as DB
 from impactlens.plans import dataset_segments as DS
+from impactlens.plans import dataset_outlook as DO
+from impactlens.plans import impact_forecast as IF
 from impactlens.plans import impact_model as M
 from impactlens.plans import patent_cohorts as PC
 from impactlens.plans import publication_features as PF
 from impactlens.plans import publication_summaries as PS
 from impactlens.plans import quality as Q
+from impactlens.plans import releases
 from impactlens.session import checkpoint_root, output_location, write_table
 from impactlens.sources import curate
 from impactlens.sources.reader import load_corpus
@@ -261,6 +264,23 @@ def dataset_adoption_queue(spark: SparkSession, root: str, curated: bool = False
     return DS.adoption_queue(DS.score_datasets(DS.checkpointed_features(corpus.datasets, corpus.publications), exact=True))
 
 
+def dataset_legal_clearance(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
+    """Granted patents tied to the publication of each dataset worth adopting, and when the last of them lapses."""
+    corpus = load_corpus(spark, root, curated=curated)
+    scored = DS.score_datasets(DS.checkpointed_features(corpus.datasets, corpus.publications), exact=True)
+    return DO.legal_clearance(DS.starred_datasets(scored), corpus.publications, corpus.patents)
+
+
+def dataset_segment_forecast(
+    spark: SparkSession, root: str, curated: bool = False, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast segments of licensed datasets without a scored publication; the forecast's accuracy is written beside."""
+    corpus = load_corpus(spark, root, curated=curated)
+    forecast, record = DO.segment_forecast(corpus.datasets, corpus.publications)
+    _publish(spark, record, "dataset_segment_forecast_record", output_dir)
+    return forecast
+
+
 def repository_hosts(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
     return D.repository_hosts(load_corpus(spark, root, curated=curated).datasets)
 
@@ -277,6 +297,11 @@ def journal_leaderboard(spark: SparkSession, root: str, curated: bool = False) -
     return PS.journal_leaderboard(load_corpus(spark, root, curated=curated).publications)
 
 
+def journal_targets_by_area(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
+    """The journals of each health research area, ranked by impact score."""
+    return PS.journal_targets_by_area(load_corpus(spark, root, curated=curated).publications)
+
+
 def journal_yearly_impact(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
     return PS.journal_yearly_impact(load_corpus(spark, root, curated=curated).publications)
 
@@ -437,6 +462,19 @@ def author_record_deciles(spark: SparkSession, root: str, curated: bool = False)
     return M.author_record_deciles(load_corpus(spark, root, curated=curated).publications)
 
 
+def impact_forecast(
+    spark: SparkSession,
+    root: str,
+    curated: bool = False,
+    output_dir: str | None = None,
+    split_date: str = IF.SPLIT_DATE,
+) -> DataFrame:
+    """Errors of attention forecasts from the earlier record of journal and authors; the coefficients are written."""
+    errors, coefficients = IF.impact_forecast(load_corpus(spark, root, curated=curated).publications, split_date)
+    _publish(spark, coefficients, "impact_forecast_coefficients", output_dir)
+    return errors
+
+
 def feature_correlations(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
     model_input = _model_input(spark, root, curated, checkpoint=False)
     return M.feature_correlations(model_input, PF.model_feature_names(model_input))
@@ -451,3 +489,12 @@ def feature_summary(spark: SparkSession, root: str, curated: bool = False) -> Da
 def impact_dashboard(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
     corpus = load_corpus(spark, root, curated=curated)
     return DB.impact_dashboard(corpus.publications, corpus.datasets, corpus.patents)
+
+
+# -- release ------------------------------------------------------------------
+
+
+def analysis_release(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the result tables of all analyses of one delivery together; returns the release's manifest."""
+    location = output_location(spark, "analysis_release", output_dir)
+    return releases.analysis_release(spark, load_corpus(spark, root), location)

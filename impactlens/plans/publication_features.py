@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from impactlens.functions import columns as C
 from impactlens.functions import rules
 from impactlens.operators import publications as P
+from impactlens.session import checkpoint_root
 
 ORG_COLUMNS = ["num_org_countries"] + [f"num_{t.lower()}_orgs" for t in rules.ORGANISATION_TYPES]
 
@@ -143,6 +144,15 @@ def regression_features(
     )
 
 
+def feature_tables(
+    pubs: DataFrame, grants: DataFrame, patents: DataFrame, organisations: DataFrame, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`publication_features` and :func:`regression_features` from features that are computed once and checkpointed."""
+    checkpoint_root(pubs.sparkSession)
+    frame = _feature_frame(pubs, grants, patents, organisations, strict).checkpoint()
+    return frame.select(*FEATURE_COLUMNS), frame.filter(F.col("alt_score").isNotNull()).select(*MODEL_INPUT_COLUMNS)
+
+
 def missing_links_as_zero(model_input: DataFrame) -> DataFrame:
     """The model input with 0 for the features of publications without grants, patents or matched organisations.
 

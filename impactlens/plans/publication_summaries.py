@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from impactlens.functions import columns as C
+from impactlens.functions.windows import rows_before, value_cells
 from impactlens.functions import rules
 
 
@@ -38,6 +39,31 @@ def journal_leaderboard(pubs: DataFrame) -> DataFrame:
     )
 
 
+def journal_targets_by_area(pubs: DataFrame) -> DataFrame:
+    """Per (health research area, journal): publications there and anywhere, impact score and ``area_rank`` by it.
+
+    Journals with equal scores share a rank, and those without a scored
+    publication share the last one. The ranks come from counts of journals
+    per score, so an area with very many journals is never sorted in one task.
+    """
+    journals = (
+        journal_leaderboard(pubs.filter(F.col("journal.id").isNotNull()))
+        .select("journal_id", "journal_title", "n_publications", C.divide("total_score", "n_publications").alias("journal_impact_score"))
+    )
+    areas = pubs.filter(F.col("journal.id").isNotNull()).select(
+        F.col("journal.id").alias("journal_id"),
+        F.explode(F.array_distinct(F.transform("category_hra.values", lambda x: F.coalesce(x, F.lit(rules.UNSPECIFIED_CATEGORY))))).alias("category"),
+    )
+    targets = areas.groupBy("category", "journal_id").agg(F.count(F.lit(1)).alias("n_in_area")).join(journals, "journal_id")
+    per_score = targets.groupBy("category", F.col("journal_impact_score").alias("score")).agg(F.count(F.lit(1)).alias("n_journals"))
+    per_score = per_score.withColumn("cell", value_cells(journals, "journal_impact_score", of="score"))
+    ranked = rows_before(per_score, ["category"], "cell", [F.desc_nulls_last("score")], "higher", weight="n_journals")
+    ranks = ranked.select(F.col("category").alias("_area"), "score", (F.col("higher") + 1).alias("area_rank"))
+    return targets.join(ranks, (F.col("category") == F.col("_area")) & F.col("journal_impact_score").eqNullSafe(F.col("score"))).select(
+        "category", "journal_id", "journal_title", "n_in_area", "n_publications", "journal_impact_score", "area_rank"
+    )
+
+
 def journal_yearly_impact(pubs: DataFrame) -> DataFrame:
     """Per (journal, publication year): volume, score, and the journal's running totals to that year.
 
