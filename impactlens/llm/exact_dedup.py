@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from impactlens.llm.scratch import scratch_table
+from impactlens.llm.scratch import scratch_table, with_row_keys
 
 #: White space that normalisation folds into one space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -97,6 +97,10 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text equals that of a row with a smaller id; columns unchanged."""
-    dropped = exact_duplicates(docs, id_column, text_column).where("not kept").select(id_column)
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
+    """``docs`` with only the first row, by id, of those whose texts are equal; columns unchanged.
+
+    Rows that repeat an id, or have none, are judged one by one.
+    """
+    keyed, key = with_row_keys(docs, id_column)
+    dropped = exact_duplicates(keyed, key, text_column).where("not kept").select(key)
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)

@@ -220,12 +220,6 @@ def identify_languages(
     for a null text, one without a letter, or when no document has a label.
     Each input row gives a row.
     """
-    labelled = _labelled(docs, id_column, text_column, language_column)
-    return labelled.select(id_column, is_held_out(F.col(id_column)).alias("held_out"), "lang_pred", "score")
-
-
-def _labelled(docs: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
-    """Each document's id, ``lang_pred``, ``score`` and ``certainty``, which is 0 without a letter, and else 1 if there is no model."""
     learned = docs.where(~is_held_out(F.col(id_column)))
     model = docs.sparkSession.sparkContext.broadcast(fit_on(learned, text_column, language_column))
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -235,19 +229,18 @@ def _labelled(docs: DataFrame, id_column: str, text_column: str, language_column
         for batch in batches:
             for part in slices(batch, text_column):
                 best, score = np.full(len(part), len(names) - 1), np.zeros(len(part))
-                texts = pc.fill_null(part.column(text_column).cast(pa.string()), "")
                 if model.value:
-                    shares, certainty, n_words = judged(model.value, texts)
+                    shares, _, n_words = judged(model.value, _texts(part, text_column))
                     best = np.where(n_words > 0, shares.argmax(axis=1), best)
                     score = np.where(n_words > 0, np.minimum(shares.max(axis=1), 1.0), 0.0)
-                else:
-                    certainty = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False).astype(float)
-                yield pa.record_batch(
-                    [part.column(id_column), pa.array(names[best], pa.string()), pa.array(score), pa.array(certainty)],
-                    [id_column, "lang_pred", "score", "certainty"],
-                )
+                yield pa.record_batch([part.column(id_column), pa.array(names[best], pa.string()), pa.array(score)], [id_column, "lang_pred", "score"])
+
+    found = docs.select(id_column, text_column).mapInArrow(label, f"`{id_column}` {id_type}, lang_pred string, score double")
+    return found.select(id_column, is_held_out(F.col(id_column)).alias("held_out"), "lang_pred", "score")
 
-    return docs.select(id_column, text_column).mapInArrow(label, f"`{id_column}` {id_type}, lang_pred string, score double, certainty double")
+
+def _texts(batch: pa.RecordBatch, text_column: str) -> pa.Array:
+    return pc.fill_null(batch.column(text_column).cast(pa.string()), "")
 
 
 def drop_unidentified(
@@ -257,7 +250,19 @@ def drop_unidentified(
 
     Each word counts by the probability of its own likeliest language, so texts
     that switch between languages stay. Without a model all texts with a letter do.
+    Rows are judged one by one, whatever their ids.
     """
-    found = _labelled(docs, id_column, text_column, language_column)
-    rejected = found.where(F.col("certainty") < min_certainty).select(id_column)
-    return docs.join(rejected, id_column, "left_anti").select(*docs.columns)
+    learned = docs.where(~is_held_out(F.col(id_column)))
+    model = docs.sparkSession.sparkContext.broadcast(fit_on(learned, text_column, language_column))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text_column):
+                texts = _texts(part, text_column)
+                if model.value:
+                    certain = judged(model.value, texts)[1] >= min_certainty
+                else:
+                    certain = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+                yield part.filter(pa.array(certain, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -2,25 +2,63 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
-#: Phrases of page furniture; a line that holds one, in any case, is removed.
-BOILERPLATE = (
-    "all rights reserved",
-    "terms of use",
-    "terms of service",
-    "privacy policy",
-    "cookie policy",
-    "use cookies",
-    "enable javascript",
-    "subscribe to our newsletter",
-    "sign up for our newsletter",
-    "click here to",
-)
+#: Phrases of page furniture by language; a line that holds one of any language, in any case, is removed.
+BOILERPLATE = {
+    "en": (
+        "all rights reserved",
+        "terms of use",
+        "terms of service",
+        "privacy policy",
+        "cookie policy",
+        "use cookies",
+        "enable javascript",
+        "subscribe to our newsletter",
+        "sign up for our newsletter",
+        "click here to",
+    ),
+    "de": (
+        "alle rechte vorbehalten",
+        "nutzungsbedingungen",
+        "datenschutzerklärung",
+        "verwendet cookies",
+        "verwenden cookies",
+        "javascript aktivieren",
+        "newsletter abonnieren",
+        "klicken sie hier",
+    ),
+    "fr": (
+        "tous droits réservés",
+        "conditions d'utilisation",
+        "politique de confidentialité",
+        "utilise des cookies",
+        "utilisons des cookies",
+        "activer javascript",
+        "abonnez-vous à notre newsletter",
+        "cliquez ici pour",
+    ),
+    "es": (
+        "todos los derechos reservados",
+        "condiciones de uso",
+        "política de privacidad",
+        "utiliza cookies",
+        "utilizamos cookies",
+        "activar javascript",
+        "suscríbete a nuestro boletín",
+        "haga clic aquí",
+    ),
+}
+
+#: Lines of at most this many words without punctuation are a menu when this many or more follow each other.
+MENU_WORDS = 3
+MENU_LINES = 5
 
 #: A line with this many separators is a menu or a breadcrumb trail.
 NAVIGATION_SEPARATORS = 3
@@ -41,17 +79,32 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, WORD_BREAK), lambda w: w != "")
 
 
+PUNCTUATION = r"[.,;:!?…。！？،؟]"
+
+
+def _holds_any(text: Column, phrases: Sequence[str]) -> Column:
+    lowered, found = F.lower(text), F.lit(False)
+    for phrase in phrases:
+        found = found | lowered.contains(phrase)
+    return found
+
+
 def line_fails(line: Column) -> Column:
-    """Whether a line breaks a rule on punctuation, navigation or boilerplate."""
-    lowered = F.lower(line)
-    boilerplate = F.lit(False)
-    for phrase in BOILERPLATE:
-        boilerplate = boilerplate | lowered.contains(phrase)
+    """Whether a line breaks a rule on punctuation, navigation or symbols."""
     navigation = F.regexp_count(line, F.lit(NAVIGATION)) >= NAVIGATION_SEPARATORS
     breaks = F.regexp_count(line, F.lit(WORD_BREAK))
-    unpunctuated = ~line.rlike(r"[.,;:!?…。！？،؟]") & (breaks >= UNPUNCTUATED_WORDS)
+    unpunctuated = ~line.rlike(PUNCTUATION) & (breaks >= UNPUNCTUATED_WORDS)
     noise = F.regexp_count(line, F.lit(MARKS)) > MAX_MARKS_PER_WORD * (breaks + 1)
-    return boilerplate | navigation | unpunctuated | noise
+    return navigation | unpunctuated | noise
+
+
+def menu_lines(lines: Column) -> Column:
+    """A letter for each line: ``m`` within a run of ``MENU_LINES`` or more short lines without punctuation, else another."""
+    short = rf"^\s*\S+(\s+\S+){{0,{MENU_WORDS - 1}}}\s*$"
+    kinds = F.array_join(F.transform(lines, lambda x: F.when(x.rlike(short) & ~x.rlike(PUNCTUATION), "s").otherwise("t")), "")
+    rest = MENU_LINES - 1
+    within = "|".join(f"(?<=s{{{n}}})s(?=s{{{rest - n}}})" for n in range(rest + 1))
+    return F.when(kinds.contains("s" * MENU_LINES), F.regexp_replace(kinds, within, "m")).otherwise(kinds)
 
 
 def quality_rules(
@@ -61,6 +114,7 @@ def quality_rules(
     min_words: int = 10,
     max_repeated_percent: int = 20,
     max_removed_share: float = MAX_REMOVED_SHARE,
+    boilerplate: Mapping[str, Sequence[str]] = BOILERPLATE,
 ) -> DataFrame:
     """One row per document: its counts, whether the base rules fail it, and whether it is kept.
 
@@ -71,11 +125,14 @@ def quality_rules(
     words, or over ``max_repeated_percent`` percent of them repeated.
     ``removed_chars`` counts the word characters of the lines that the line
     rules remove; a text that passes the base rules is kept unless they exceed
-    ``max_removed_share`` of it. A null or empty text has no words and fails.
+    ``max_removed_share`` of it. They remove lines with a phrase of
+    ``boilerplate``, menus (in one line or as a run of short ones), long lines
+    without punctuation and lines full of symbols. A null or empty text has no words and fails.
     Every input row gives a row, repeated ones too; other columns are not read.
 
     All of it is computed within the row by built-in functions: no shuffle.
     """
+    phrases = [phrase for of_language in boilerplate.values() for phrase in of_language]
     text = docs.select(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("t"))
     words = text.select(
         id_column,
@@ -83,7 +140,8 @@ def quality_rules(
         F.filter(F.split("t", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         F.length(F.regexp_replace("t", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace("t", WORD_BREAK, "")).cast("long").alias("word_chars"),
-    )
+        _holds_any(F.col("t"), phrases).alias("has_phrase"),  # few do, and only theirs are looked for line by line
+    ).withColumn("menu", menu_lines(F.col("lines")))
     hashed = words.select(
         id_column,
         F.size("w").cast("long").alias("n_words"),
@@ -95,7 +153,12 @@ def quality_rules(
                transform(sequence(0, size(w) - 5), i -> xxhash64(w[i], w[i + 1], w[i + 2], w[i + 3], w[i + 4])) end"""
         ).alias("grams"),
         F.aggregate(
-            F.filter("lines", line_fails),
+            F.filter(
+                "lines",
+                lambda line, i: line_fails(line)
+                | (F.substring(F.col("menu"), i + 1, F.lit(1)) == "m")
+                | F.when(F.col("has_phrase"), _holds_any(line, phrases)).otherwise(False),
+            ),
             F.lit(0).cast("long"),
             lambda total, line: total + F.length(F.regexp_replace(line, WORD_BREAK, "")),
         ).alias("removed_chars"),

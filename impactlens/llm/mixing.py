@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from impactlens.llm.scratch import scratch_table
+from impactlens.llm.scratch import scratch_table, with_row_keys
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -128,6 +128,22 @@ def mix_sources(
     no words. A null source is a source of its own. Rows that repeat an id count
     as documents of their own, and the same input gives the same mix.
     """
+    mix = _mix(docs, id_column, text_column, source_column, weights, share, max_repeats, block_words, seed)
+    return mix.select(id_column, "size", "source_size", "target", "taken", F.array_min("positions").alias("position"))
+
+
+def _mix(
+    docs: DataFrame,
+    id_column: str,
+    text_column: str,
+    source_column: str,
+    weights: Sequence[float] = WEIGHTS,
+    share: float = 1.5,
+    max_repeats: int = 2,
+    block_words: int = BLOCK_WORDS,
+    seed: int = 0,
+) -> DataFrame:
+    """The columns of ``mix_sources``, but with the ``positions`` of a document's first slot each time that its source is gone through."""
     sizes = scratch_table(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
@@ -168,19 +184,25 @@ def mix_sources(
         .join(schedule(targets, block_words), ["place", "turn"], "left")
         .withColumn("part", F.when(F.col("words").isNotNull(), in_block).otherwise(0))
         .groupBy("row", "id", "size", "source_size", "target")
-        .agg(F.sum("part").alias("taken"), F.min(F.when(F.col("part") > 0, F.col("position"))).alias("position"))
-        .select(F.col("id").alias(id_column), "size", "source_size", "target", "taken", "position")
+        .agg(
+            F.sum("part").alias("taken"),
+            F.array(*[F.min(F.when((F.col("part") > 0) & (F.col("pass") == n), F.col("position"))) for n in range(max_repeats)]).alias("positions"),
+        )
+        .select(F.col("id").alias(id_column), "size", "source_size", "target", "taken", "positions")
     )
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **settings) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it, to the nearest whole; columns unchanged.
+    """``docs`` in the order of the mix, each row as often as that takes it, to the nearest whole; columns unchanged.
 
     Only the last document that a source gives can be taken in part, so a source
-    ends up within half a document of its target.
+    ends up within half a document of its target. Rows that repeat an id, or have
+    none, are documents of their own.
     """
-    one_each = docs.dropDuplicates([id_column])
-    mix = mix_sources(one_each, id_column, text_column, source_column, **settings)
-    copies = mix.where("taken > 0").select(id_column, F.expr("cast(round(try_divide(taken, size)) as int)").alias("__copies"))
-    repeated = one_each.join(copies.where("__copies > 0"), id_column).withColumn("__copy", F.explode(F.expr("sequence(1, __copies)")))
-    return repeated.select(*docs.columns)
+    keyed, key = with_row_keys(docs, id_column)
+    mix = _mix(keyed, key, text_column, source_column, **settings)
+    copies = mix.where("taken > 0").select(key, "positions", F.expr("cast(round(try_divide(taken, size)) as int)").alias("copies"))
+    turns = F.expr("transform(sequence(1, copies), n -> coalesce(get(positions, n - 1), array_min(positions)))")
+    places = scratch_table(copies.where("copies > 0").select(key, F.explode(turns).alias("__position")), "mixed-places")
+    in_order = keyed.join(places, key).repartitionByRange("__position").sortWithinPartitions("__position")
+    return in_order.select(*docs.columns)

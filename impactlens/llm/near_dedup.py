@@ -12,7 +12,7 @@ weight they share by the weight they have together.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from impactlens.llm.components import connected_components
 from impactlens.llm.encoding import gather, slices
-from impactlens.llm.scratch import scratch_table
+from impactlens.llm.scratch import scratch_table, with_row_keys
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -283,27 +283,32 @@ def _links_between(buckets: DataFrame, classes: DataFrame, texts: DataFrame, doc
         .select(F.xxhash64("band", "key", "x.i", "x.j").alias("cell"), "band", "id", "of", "place", "in_main", "x.is_row"),
         "dealt-texts",
     )
-    sets = _shingle_sets(docs, dealt.select("id"), id_column, text_column)
-    met = (
-        dealt.join(sets.join(texts.select("id", "signature"), "id"), "id")
-        .repartition("cell")
-        .sortWithinPartitions("cell", "band")
-        .select("cell", "band", "of", "place", "in_main", "is_row", "signature", "units")
+    # Signatures alone tell which texts are worth comparing; only those texts' shingles are sent.
+    roles = ["cell", "band", "id", "of", "place", "in_main", "is_row"]
+
+    def by_cell(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.repartition("cell").sortWithinPartitions("cell", "band").select(*roles, *columns)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_cells(batches, promising)
+
+    def promising(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        of = rows["of"].combine_chunks().dictionary_encode().indices.to_numpy()
+        place, in_main, is_row = (rows[c].to_numpy() for c in ("place", "in_main", "is_row"))
+        kept = pa.array(_with_partners(of, place, in_main, is_row, _stacked(rows["signature"])))
+        return rows.select(roles).filter(kept).combine_chunks().to_batches()[0] if pc.any(kept).as_py() else parts[0].slice(0, 0).select(roles)
+
+    signed = texts.select("id", "signature")
+    kinds = {f.name: f.dataType.simpleString() for f in dealt.schema.fields}
+    likely = scratch_table(
+        by_cell(dealt.join(signed, "id"), "signature").mapInArrow(screen, ", ".join(f"{c} {kinds[c]}" for c in roles)), "likely-texts"
     )
+    sets = _shingle_sets(docs, likely.select("id"), id_column, text_column)
+    met = by_cell(likely.join(sets, "id").join(signed, "id"), "signature", "units")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            cell = batch.column(0).to_numpy()
-            starts = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
-            for start, end in zip(starts, starts[1:], strict=False):
-                if waiting and end > start and waiting[0].column(0)[0].as_py() != cell[start]:
-                    yield linked(waiting)
-                    waiting = []
-                if end > start:
-                    waiting.append(batch.slice(start, end - start))
-        if waiting:
-            yield linked(waiting)
+        return _in_cells(batches, linked)
 
     def linked(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(parts).combine_chunks()
@@ -321,6 +326,34 @@ def _links_between(buckets: DataFrame, classes: DataFrame, texts: DataFrame, doc
     return scratch_table(met.mapInArrow(compare, f"a {id_type}, b {id_type}"), "class-links")
 
 
+def _in_cells(batches: Iterator[pa.RecordBatch], handle: Callable[[list[pa.RecordBatch]], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What ``handle`` makes of the rows of each ``cell``, which come one after the other in the first column."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        cell = batch.column(0).to_numpy()
+        starts = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+        for start, end in zip(starts, starts[1:], strict=False):
+            if waiting and end > start and waiting[0].column(0)[0].as_py() != cell[start]:
+                yield handle(waiting)
+                waiting = []
+            if end > start:
+                waiting.append(batch.slice(start, end - start))
+    if waiting:
+        yield handle(waiting)
+
+
+def _with_partners(of: np.ndarray, place: np.ndarray, in_main: np.ndarray, is_row: np.ndarray, signature: np.ndarray) -> np.ndarray:
+    """Which rows and columns have a signature much like one of another class on the other side."""
+    columns, kept = np.flatnonzero(~is_row), np.zeros(len(of), bool)
+    own = signature[columns]
+    for row in np.flatnonzero(is_row):
+        at = np.flatnonzero((of[columns] != of[row]) & (in_main[columns] | (place[columns] >= place[row])))
+        likely = columns[at[_agreeing(own[at], signature[row])]]
+        kept[likely] = True
+        kept[row] |= len(likely) > 0
+    return kept
+
+
 def _connections(
     of: np.ndarray, place: np.ndarray, in_main: np.ndarray, is_row: np.ndarray, signature: np.ndarray, units: list[np.ndarray], band: int
 ) -> tuple[list[int], list[int]]:
@@ -373,6 +406,10 @@ def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with only the first document, by id, of each class of near duplicates; columns unchanged."""
-    dropped = near_duplicates(docs, id_column, text_column).where(F.col(id_column) != F.col("class_id")).select(id_column)
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
+    """``docs`` with only the first document, by id, of each class of near duplicates; columns unchanged.
+
+    Rows that repeat an id, or have none, are judged one by one. Texts without words all stay.
+    """
+    keyed, key = with_row_keys(docs, id_column)
+    dropped = near_duplicates(keyed, key, text_column).where(F.col(key) != F.col("class_id")).select(key)
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)

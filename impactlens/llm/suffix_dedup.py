@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from impactlens.llm.encoding import gather, slices
 from impactlens.llm.near_dedup import mixed
-from impactlens.llm.scratch import scratch_table
+from impactlens.llm.scratch import scratch_table, with_row_keys
 
 WINDOW = 50
 
@@ -36,6 +36,9 @@ SLICE_BYTES = 2 << 20
 #: Bytes of a key that are shuffled. Two keys that agree in them only cause a needless look.
 KEY_BYTES = 5
 
+#: Bytes of text whose keys are gathered in one part, about.
+PART_BYTES = 16 << 20
+
 #: Windows indexed at a time; they take ``WINDOW`` bytes each.
 BATCH_WINDOWS = 250_000
 
@@ -225,7 +228,7 @@ def _shared_fragments(searched: DataFrame) -> DataFrame:
     return searched.mapInArrow(cut, "key long, id long, start int, n int, content binary")
 
 
-def _matched_spans(shared: DataFrame) -> DataFrame:
+def _matched_spans(shared: DataFrame, parts: int) -> DataFrame:
     """``id``, ``start`` and ``end`` of bytes covered by windows that a smaller document has."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +263,7 @@ def _matched_spans(shared: DataFrame) -> DataFrame:
         if size:
             yield indexed()
 
-    dealt = shared.repartition("key").sortWithinPartitions("id").select("id", "start", "n", "content")
+    dealt = shared.repartition(parts, "key").sortWithinPartitions("id").select("id", "start", "n", "content")
     return dealt.mapInArrow(scan, "id long, start long, end long")
 
 
@@ -272,27 +275,34 @@ def remove_repeated_passages(
     A byte is removed if a string of 50 bytes that covers it also starts in a
     document with a smaller id. Columns: the id, ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs of removed bytes), ``kept`` (the remaining bytes) and
-    ``kept_sha256``. Ids are whole numbers; rows without one are left out, and
-    rows that repeat one count as the same document. A null text is empty. No
-    match crosses documents, and all are judged on the texts as they came.
+    ``kept_sha256``. Ids are whole numbers. Rows that repeat one, or have none,
+    are documents of their own; those without come after all others. A null text
+    is empty. No match crosses documents, and all are judged on the texts as they
+    came. An empty table gives an empty result.
     """
+    docs, key = with_row_keys(docs, id_column)
+    if key != id_column:
+        found = remove_repeated_passages(docs.select(key, text_column), key, text_column)
+        return docs.select(key, id_column).join(found, key).drop(key)
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     # Later copies of a whole text go whole, so only the first of each is searched.
     hashed = texts.where(F.octet_length("text") >= WINDOW).select("id", F.octet_length("text").alias("end"), F.sha2(F.col("text").cast("binary"), 256).alias("sha"))
     thin = scratch_table(hashed, "text-hashes")
+    n_bytes = thin.agg(F.sum(F.col("end").cast("long"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // PART_BYTES, 1)
     firsts = thin.groupBy("sha").agg(F.min("id").alias("first")).withColumn("part", F.xxhash64("sha"))
     copies = scratch_table(
         thin.withColumn("part", F.xxhash64("sha")).join(firsts, ["sha", "part"]).where("id > first").select("id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end")),
         "copied-texts",
     )
     keys = scratch_table(_repeated_keys(texts, parts), "repeated-keys")
-    searched = keys.groupBy("id").agg(F.collect_list("keys").alias("keys")).join(copies.select("id"), "id", "left_anti")
+    marked = keys.withColumn("is_copy", F.lit(False)).unionByName(copies.select("id", F.lit(True).alias("is_copy")), allowMissingColumns=True)
+    searched = marked.groupBy("id").agg(F.collect_list("keys").alias("keys"), F.max("is_copy").alias("is_copy")).where("not is_copy").drop("is_copy")
     # Both joins want the texts dealt out by id, so Spark shuffles them once.
     shared = _shared_fragments(texts.join(searched, "id", "left").select("id", "text", "keys"))
-    spans = _matched_spans(shared).unionByName(copies).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = _matched_spans(shared, parts).unionByName(copies).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

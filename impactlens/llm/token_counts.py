@@ -1,7 +1,7 @@
 """Token counts of whole texts, from the pieces of each distinct pre-token.
 
-A pre-token is white space with the run of other characters after it; no token
-crosses its start. Documents are read in blocks. A block keeps each document's
+A pre-token is a run of letters, digits or marks with the white space before it;
+no token crosses its start. Documents are read in blocks. A block keeps each document's
 pre-token frequencies as numbers into its own list of distinct pre-tokens, and
 only those lists are shuffled to have their pieces counted.
 """
@@ -17,16 +17,50 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impactlens.llm.encoding import slices, stretches, text_encoder
+from impactlens.llm.blocks import blocks_of
+from impactlens.llm.encoding import stretches, text_encoder
 from impactlens.llm.scratch import scratch_table
 
 #: Bytes of text in a block. Larger blocks repeat fewer pre-tokens among them and need more memory.
 BLOCK_BYTES = 32 << 20
 
 
-def frequencies(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pre-tokens; then, by text, how many differ in it, which they are and how often each occurs."""
+#: Kinds of ASCII characters: no token crosses from one kind to another. An apostrophe can start the end of a
+#: word ("'ll") and so is of no kind, like white space and all other characters.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[33:127] = 3
+_KINDS[[*range(65, 91), *range(97, 123)]] = 1
+_KINDS[48:58] = 2
+_KINDS[ord("'")] = 0
+
+
+def pre_tokens(texts: pa.StringArray, special: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+    """The pre-tokens of all texts in order, and for each text (and one past the last) the index of its first.
+
+    A text with any of the ``special`` strings, which the tokenizer takes as a
+    whole, is only cut at white space.
+    """
     pieces, first = stretches(texts)
+    if not len(pieces):
+        return pieces, first
+    bounds = np.frombuffer(pieces.buffers()[1], np.int32, len(pieces) + 1)
+    kinds = _KINDS[np.frombuffer(pieces.buffers()[2], np.uint8)[: bounds[-1]]]
+    start = np.zeros(len(kinds), bool)
+    start[1:] = (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
+    whole = np.zeros(len(texts), bool)
+    for string in special:
+        whole |= pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
+    for i in np.flatnonzero(whole):
+        start[bounds[first[i]] : bounds[first[i + 1]]] = False
+    start[bounds[:-1]] = True
+    starts = np.flatnonzero(start).astype(np.int32)
+    cut = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, bounds[-1])), pieces.buffers()[2])
+    return cut, np.searchsorted(starts, bounds[first])
+
+
+def frequencies(texts: pa.Array, special: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pre-tokens; then, by text, how many differ in it, which they are and how often each occurs."""
+    pieces, first = pre_tokens(texts, special)
     coded = pieces.dictionary_encode()
     distinct = max(len(coded.dictionary), 1)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
@@ -51,10 +85,10 @@ def token_counts(
 
     def gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        parts = (part for batch in batches for part in slices(batch, text_column, BLOCK_BYTES))
-        for number, part in enumerate(parts):
+        special = [token.content for token in text_encoder(tokenizer_path).tokenizer.get_added_tokens_decoder().values()]
+        for number, part in enumerate(blocks_of(batches, text_column, BLOCK_BYTES)):
             texts = pc.fill_null(part.column(text_column).cast(pa.string()), "")
-            words, n_words, which, times = frequencies(texts)
+            words, n_words, which, times = frequencies(texts, special)
             row = {
                 "block": first + number,
                 "ids": part.column(id_column).to_pylist(),

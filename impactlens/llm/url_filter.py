@@ -131,10 +131,11 @@ def best_threshold(scored: DataFrame) -> float:
     by_score: dict[float, float] = {}
     for row in rows:
         by_score[row.score] = by_score.get(row.score, 0) + (1 if row.verdict == "block" else -1) * row.n / total[row.verdict]
-    for score in sorted(by_score):
+    in_order = sorted(by_score)
+    for score, following in zip(in_order, [*in_order[1:], in_order[-1]], strict=True):
         share += by_score[score]
         if share > best:
-            best, threshold = share, score + 0.005
+            best, threshold = share, (score + following) / 2  # the middle of the gap
     return threshold
 
 
@@ -144,30 +145,34 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_column: str =
     Where no rule fits, the verdict follows the URL's score: how much likelier
     its characters are under a model of the URLs that the rules allow than
     under one of those they block, per character and on a log scale. A fifth
-    of the decided URLs is kept from the models and sets the threshold. URLs
-    are read without scheme and query, and their digits alike. A null URL and
-    one without ``://`` have an empty host and path and score 0. Repeated rows
-    are judged alike. Every count covers all pages.
+    of the decided URLs is kept from the models and sets the threshold; each
+    side's first URL by hash is always fitted, so there are models wherever the
+    rules decide URLs both ways. Whole URLs are scored as they are. A null URL
+    and one without ``://`` have an empty host and path and score 0. Repeated
+    rows are judged alike. Every count covers all pages.
     """
     host, path = host_and_path(F.col(url_column))
-    split = pages.select(F.col(id_column), host.alias("host"), path.alias("path"))
+    url = F.coalesce(F.col(url_column), F.lit(""))
+    split = pages.select(F.col(id_column), host.alias("host"), path.alias("path"), F.concat(F.lit(" " * (ORDER - 1)), url, F.lit(" ")).alias("text"))
     judged = split.select(
         "*",
         matching_rule(F.col("host"), F.col("path"), rules, "place").alias("rule"),
         matching_rule(F.col("host"), F.col("path"), rules, "verdict").alias("ruled"),
-        F.concat(
-            F.lit(" " * (ORDER - 1)), F.regexp_replace(F.concat("host", F.lower("path")), "[0-9]+", "0"), F.lit(" ")
-        ).alias("text"),
     )
-    # URLs that differ in numbers alone are one text, scored once.
-    texts = scratch_table(judged.groupBy("text", F.col("ruled").alias("verdict")).agg(F.count("*").alias("n")), "url-texts")
-    decided = texts.where("verdict is not null")
-    held_back = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    grams = texts.select("text", F.explode(_grams("text", ORDER)).alias("gram")).groupBy("text", "gram").agg(F.count("*").alias("times"))
-    by_gram = gram_scores(decided.where(~held_back), grams.select("gram").distinct())
-    scores = scratch_table(
-        grams.join(by_gram, "gram").groupBy("text").agg((F.sum(F.col("score") * F.col("times")) / F.sum("times")).alias("score")), "url-scores"
+    # Equal URLs are scored once.
+    texts = scratch_table(
+        judged.groupBy("text", F.col("ruled").alias("verdict"))
+        .agg(F.count("*").alias("n"))
+        .withColumns({"text_id": F.monotonically_increasing_id(), "hash": F.xxhash64("text")}),
+        "url-texts",
     )
+    decided = texts.where("verdict is not null")
+    first = [row[0] for row in decided.groupBy("verdict").agg(F.min("hash")).select("min(hash)").collect()]  # one for each side
+    held_back = (F.pmod("hash", F.lit(5)) == 0) & ~F.col("hash").isin(first)
+    grams = texts.select("text_id", F.explode(_grams("text", ORDER)).alias("gram"))
+    by_gram = scratch_table(gram_scores(decided.where(~held_back), grams.select("gram").distinct()), "gram-scores")
+    by_text = grams.join(by_gram, "gram").groupBy("text_id").agg(F.avg("score").alias("score"))
+    scores = scratch_table(texts.join(by_text, "text_id").select("text", "score"), "url-scores")
     threshold = best_threshold(decided.where(held_back).join(scores, "text"))
     score = F.coalesce(F.when(F.col("host") != "", F.col("score")), F.lit(0.0))
     return judged.join(scores, "text", "left").select(

@@ -132,3 +132,13 @@ def test_suffix_levels_find_windows_of_earlier_batches():
             seen[window] = min(seen.get(window, i), i)
         assert got.tolist() == [seen[w] < i for w, i in zip(windows, ids, strict=True)]
     assert len(levels.levels) <= 8
+
+
+def test_passages_of_rows_that_share_an_id(spark):
+    """Rows made up for the test: two of different length share an id, one of them is a copy, and one has no id."""
+    passage = "a passage of well over fifty bytes that several of these rows have in common"
+    rows = [(1, passage), (2, passage), (2, "short"), (None, f"before {passage}"), (3, None)]
+    found = suffix_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted((r.doc_id or 0, r.n_bytes, bytes(r.kept).decode()) for r in found.collect())
+    n = len(passage)
+    assert got == [(0, n + 7, "before "), (1, n, passage), (2, 5, "short"), (2, n, ""), (3, 0, "")]

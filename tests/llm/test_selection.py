@@ -1,5 +1,6 @@
 """Quality rules, source mixing, URL verdicts and languages."""
 
+import math
 import re
 from collections import Counter
 
@@ -28,12 +29,56 @@ def test_quality_counts(docs):
         assert not (r.base_failed and r.kept)
 
 
+def _line_by_line(text):
+    """Share of a text's word characters in lines that a rule removes, by a plain reading of the rules."""
+    lines = [x for x in text.split("\n") if x.strip(" \t\x0b\x0c\r")]
+    punctuated = [bool(re.search(line_quality.PUNCTUATION, x)) for x in lines]
+    short = [len(x.split()) <= 3 and not p for x, p in zip(lines, punctuated, strict=True)]
+    removed = 0
+    for i, line in enumerate(lines):
+        start, end = i, i
+        while short[i] and start and short[start - 1]:
+            start -= 1
+        while short[i] and end + 1 < len(lines) and short[end + 1]:
+            end += 1
+        breaks = len(re.findall("[ \t-\r]+", line))
+        fails = (
+            short[i] and end - start + 1 >= 5
+            or any(p in line.lower() for known in line_quality.BOILERPLATE.values() for p in known)
+            or len(re.findall(line_quality.NAVIGATION, line)) >= 3
+            or not punctuated[i] and breaks >= 40
+            or len(re.findall(line_quality.MARKS, line)) > 0.5 * (breaks + 1)
+        )
+        removed += len(re.sub("[ \t-\r]+", "", line)) if fails else 0
+    return removed
+
+
+#: Pages made up for the test: prose, menus of both kinds, and notices in several languages.
+PROSE = "The river rose in spring, and the old mill by the bridge ran day and night."
+PAGES = {
+    "prose": (PROSE, True),
+    "menu in a line": ("Home | News | Sport | Weather | Travel | Contact | About | Help | Jobs | Search now", False),
+    "menu of lines": ("\n".join("Home News Sport Weather Travel Contact About Help Jobs Search Shop Login Events Archive".split()), False),
+    "notice below prose": (f"{PROSE}\nAll rights reserved.\nNobody had seen such floods since their grandparents were young, they said.", True),
+    "German notices": ("Alle Rechte vorbehalten.\nDiese Seite verwendet Cookies, um Inhalte und Anzeigen zu zeigen.\nMehr in der Datenschutzerklärung.", False),
+    "French notices": ("Tous droits réservés.\nCe site utilise des cookies pour vous proposer des contenus adaptés.\nVoir la politique de confidentialité.", False),
+    "Spanish notices": ("Todos los derechos reservados.\nEste sitio utiliza cookies para mostrar contenidos y anuncios.\nLea la política de privacidad.", False),
+    "four short lines": (f"{PROSE}\nRiver\nMill\nBridge\nNight", True),
+}
+
+
 def test_line_rules_reject_page_furniture(spark):
-    prose = "The river rose in spring, and the old mill by the bridge ran day and night."
-    menu = "Home | News | Sport | Weather | Travel | Contact | About | Help | Jobs | Search now"
-    rows = [(1, prose), (2, menu), (3, f"{prose}\nAll rights reserved.\n{prose.lower()}")]
-    kept = {r.doc_id: r.kept for r in line_quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert kept == {1: True, 2: False, 3: True}
+    rows = [(name, text) for name, (text, _) in PAGES.items()]
+    got = {r.doc_id: r for r in line_quality.quality_rules(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert {name: r.kept for name, r in got.items()} == {name: kept for name, (_, kept) in PAGES.items()}
+
+
+def test_line_rules_equal_a_plain_reading(spark, docs):
+    texts = texts_of(docs) | {-i: text for i, (text, _) in enumerate(PAGES.values(), 1)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for r in line_quality.quality_rules(rows).collect():
+        removed = _line_by_line(texts[r.doc_id])
+        assert (r.removed_chars, r.kept) == (removed, not r.base_failed and removed <= 0.5 * r.word_chars)
 
 
 def _targets(sizes):
@@ -103,6 +148,41 @@ def test_url_models_tell_look_alikes_apart(spark):
     assert (got[400], got[401]) == ("allow", "block")
 
 
+def test_url_scores_equal_a_plain_model(spark):
+    """Scores of made-up URLs, digits and capitals included, by counting contexts one character at a time."""
+    urls = [f"https://garden{i}.org/fr/Herbs{i * 7}" for i in range(20)] + [f"http://winbig{i}.net/x{i * 3}?a=1" for i in range(20)] + ["https://b.info/x1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.score for r in url_filter.judge_urls(pages).collect()}
+    order, hashes = url_filter.ORDER, dict(pages.selectExpr("page_id", f"xxhash64(concat(repeat(' ', {url_filter.ORDER - 1}), url, ' '))").collect())
+    sides = {"allow": range(20), "block": range(20, 40)}
+    seen, contexts = {v: Counter() for v in sides}, {v: Counter() for v in sides}
+    padded = [" " * (order - 1) + url + " " for url in urls]
+    for verdict, ids in sides.items():
+        first = min(hashes[i] for i in ids)
+        for i in ids:
+            if hashes[i] % 5 == 0 and hashes[i] != first:
+                continue
+            for end in range(order - 1, len(padded[i])):
+                for n in range(1, order + 1):
+                    seen[verdict][padded[i][end - n + 1 : end + 1]] += 1
+                    contexts[verdict][padded[i][end - n + 1 : end], n] += 1
+
+    def likelihood(verdict, gram):
+        p = url_filter.UNIFORM
+        for n in range(1, order + 1):
+            part = gram[-n:]
+            p = (seen[verdict][part] + url_filter.SMOOTHING * p) / (contexts[verdict][part[:-1], n] + url_filter.SMOOTHING)
+        return math.log(p)
+
+    for i, text in enumerate(padded):
+        grams = [text[end - order + 1 : end + 1] for end in range(order - 1, len(text))]
+        assert got[i] == pytest.approx(sum(likelihood("allow", g) - likelihood("block", g) for g in grams) / len(grams))
+
+
+def test_no_pages_have_no_verdicts(spark):
+    assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).isEmpty()
+
+
 def test_url_scores_count_repeated_stretches(spark):
     """Made-up hosts: the more often a path repeats what blocked URLs have, the lower its score."""
     letters = [chr(97 + i % 26) + chr(97 + i // 26) for i in range(200)]
