@@ -130,6 +130,12 @@ def signatures(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray
 
 
 def _signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id``, words, text hash, signature and band keys of each document.
+
+    ``brief`` has one byte of each coordinate. Coordinates that agree do so
+    there too, so it screens pairs at a quarter of the size and misses none.
+    """
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text_column, SLICE_BYTES):
@@ -144,13 +150,16 @@ def _signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                     + np.arange(BANDS, dtype=np.uint64)
                 ).view(np.int64)
                 lists = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * BANDS, pa.array(bands.ravel()))
+                brief = pa.FixedSizeBinaryArray.from_buffers(
+                    pa.binary(COORDINATES), len(part), [None, pa.py_buffer(signature.astype(np.uint8).tobytes())]
+                ).cast(pa.binary())
                 yield pa.record_batch(
-                    [part.column(id_column), pa.array(n_words), pa.array(whole.view(np.int64)), rows, lists],
-                    ["id", "n_words", "whole", "signature", "bands"],
+                    [part.column(id_column), pa.array(n_words), pa.array(whole.view(np.int64)), rows, brief, lists],
+                    ["id", "n_words", "whole", "signature", "brief", "bands"],
                 )
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {id_type}, n_words long, whole long, signature binary, bands array<long>"
+    schema = f"id {id_type}, n_words long, whole long, signature binary, brief binary, bands array<long>"
     return docs.where(F.col(id_column).isNotNull()).select(id_column, text_column).mapInArrow(sign, schema)
 
 
@@ -210,7 +219,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     signed = scratch_table(_signed(docs, id_column, text_column), "signatures")
     alike = ["whole", "n_words"]
     texts = scratch_table(
-        signed.where("n_words > 0").groupBy(*alike).agg(F.min_by(F.struct("id", "signature", "bands"), "id").alias("x")).select(*alike, "x.*"),
+        signed.where("n_words > 0").groupBy(*alike).agg(F.min_by(F.struct("id", "signature", "brief", "bands"), "id").alias("x")).select(*alike, "x.*"),
         "distinct-texts",
     )
     met = texts.select("id", (F.col("n_words") + COORDINATES).alias("size"), F.posexplode("bands").alias("band", "key"))
@@ -245,8 +254,8 @@ def _agreeing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return (x == y).sum(axis=1) >= LEAST_AGREEMENT * COORDINATES
 
 
-def _stacked(signatures: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, COORDINATES)
+def _stacked(signatures: pa.Array, kind: type = np.uint32) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), kind).reshape(-1, COORDINATES)
 
 
 def _links_between(buckets: DataFrame, classes: DataFrame, texts: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -296,16 +305,15 @@ def _links_between(buckets: DataFrame, classes: DataFrame, texts: DataFrame, doc
         rows = pa.Table.from_batches(parts).combine_chunks()
         of = rows["of"].combine_chunks().dictionary_encode().indices.to_numpy()
         place, in_main, is_row = (rows[c].to_numpy() for c in ("place", "in_main", "is_row"))
-        kept = pa.array(_with_partners(of, place, in_main, is_row, _stacked(rows["signature"])))
+        kept = pa.array(_with_partners(of, place, in_main, is_row, _stacked(rows["brief"], np.uint8)))
         return rows.select(roles).filter(kept).combine_chunks().to_batches()[0] if pc.any(kept).as_py() else parts[0].slice(0, 0).select(roles)
 
-    signed = texts.select("id", "signature")
     kinds = {f.name: f.dataType.simpleString() for f in dealt.schema.fields}
     likely = scratch_table(
-        by_cell(dealt.join(signed, "id"), "signature").mapInArrow(screen, ", ".join(f"{c} {kinds[c]}" for c in roles)), "likely-texts"
+        by_cell(dealt.join(texts.select("id", "brief"), "id"), "brief").mapInArrow(screen, ", ".join(f"{c} {kinds[c]}" for c in roles)), "likely-texts"
     )
     sets = _shingle_sets(docs, likely.select("id"), id_column, text_column)
-    met = by_cell(likely.join(sets, "id").join(signed, "id"), "signature", "units")
+    met = by_cell(likely.join(sets.join(texts.select("id", "signature"), "id"), "id"), "signature", "units")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _in_cells(batches, linked)
@@ -396,11 +404,11 @@ def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            likely = _agreeing(_stacked(batch.column(2)), _stacked(batch.column(3)))
+            likely = _agreeing(_stacked(batch.column(2), np.uint8), _stacked(batch.column(3), np.uint8))
             yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(likely))
 
-    signed = pairs.join(texts.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b"
+    signed = pairs.join(texts.select(F.col("id").alias("a"), F.col("brief").alias("x")), "a").join(
+        texts.select(F.col("id").alias("b"), F.col("brief").alias("y")), "b"
     )
     return scratch_table(signed.select("a", "b", "x", "y").mapInArrow(agree, f"a {id_type}, b {id_type}"), "likely-pairs")
 

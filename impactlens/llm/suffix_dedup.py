@@ -28,7 +28,8 @@ from impactlens.llm.scratch import scratch_table, with_row_keys
 WINDOW = 50
 
 #: Bytes of the strings that are hashed; a window holds ``WINDOW - GRAM + 1`` of them.
-GRAM = 20
+#: Longer ones are rarer among texts that have nothing else in common, and give shorter fragments.
+GRAM = 32
 PER_WINDOW = WINDOW - GRAM + 1
 
 SLICE_BYTES = 2 << 20
@@ -65,7 +66,7 @@ def window_keys(data: np.ndarray) -> np.ndarray:
     four = _joined(two[:-2], two[2:])
     eight = _joined(four[:-4], four[4:])
     sixteen = _joined(eight[:-8], eight[8:])
-    least = mixed(_joined(sixteen[: len(data) - GRAM + 1], four[16 : 16 + len(data) - GRAM + 1]))
+    least = mixed(_joined(sixteen[:-16], sixteen[16:]))
     span = 1
     while 2 * span <= PER_WINDOW:
         least = np.minimum(least[:-span], least[span:])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import zstandard
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -58,6 +59,16 @@ def pre_tokens(texts: pa.StringArray, special: list[str]) -> tuple[pa.StringArra
     return cut, np.searchsorted(starts, bounds[first])
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit integers, compressed with the bytes of one place side by side, as the upper ones are nearly all alike."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers behind ``packed``."""
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def frequencies(texts: pa.Array, special: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pre-tokens; then, by text, how many differ in it, which they are and how often each occurs."""
     pieces, first = pre_tokens(texts, special)
@@ -94,9 +105,9 @@ def token_counts(
                 "ids": part.column(id_column).to_pylist(),
                 "n_bytes": pc.binary_length(texts).to_pylist(),
                 "words": words,
-                "n_words": n_words.astype("<i4").tobytes(),
-                "which": np.diff(which, prepend=0).astype("<i4").tobytes(),
-                "times": times.astype("<i4").tobytes(),
+                "n_words": packed(n_words),
+                "which": packed(np.diff(which, prepend=0)),
+                "times": packed(times),
             }
             columns = [
                 pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) if isinstance(x, pa.Array) else pa.array([x])
@@ -132,7 +143,7 @@ def token_counts(
         row = block.drop_columns(["block"]).to_pylist()[0]
         each = np.zeros(len(counted), np.int64)
         each[counted["word"].to_numpy()] = counted["pieces"].to_numpy()
-        n_words, which, times = (np.frombuffer(row[x], "<i4") for x in ("n_words", "which", "times"))
+        n_words, which, times = (unpacked(row[x]) for x in ("n_words", "which", "times"))
         before = np.append(0, np.cumsum(each[np.cumsum(which)] * times))
         ends = np.cumsum(n_words)
         tokens = before[ends] - before[ends - n_words]
