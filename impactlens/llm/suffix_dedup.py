@@ -28,8 +28,7 @@ from impactlens.llm.scratch import scratch_table, with_row_keys
 WINDOW = 50
 
 #: Bytes of the strings that are hashed; a window holds ``WINDOW - GRAM + 1`` of them.
-#: Longer ones are rarer among texts that have nothing else in common, and give shorter fragments.
-GRAM = 32
+GRAM = 20
 PER_WINDOW = WINDOW - GRAM + 1
 
 SLICE_BYTES = 2 << 20
@@ -37,7 +36,7 @@ SLICE_BYTES = 2 << 20
 #: Bytes of a key that are shuffled. Two keys that agree in them only cause a needless look.
 KEY_BYTES = 5
 
-#: Bytes of text whose keys are gathered in one part, about.
+#: Bytes of text for each part of the index, about.
 PART_BYTES = 16 << 20
 
 #: Windows indexed at a time; they take ``WINDOW`` bytes each.
@@ -66,7 +65,7 @@ def window_keys(data: np.ndarray) -> np.ndarray:
     four = _joined(two[:-2], two[2:])
     eight = _joined(four[:-4], four[4:])
     sixteen = _joined(eight[:-8], eight[8:])
-    least = mixed(_joined(sixteen[:-16], sixteen[16:]))
+    least = mixed(_joined(sixteen[: len(data) - GRAM + 1], four[16 : 16 + len(data) - GRAM + 1]))
     span = 1
     while 2 * span <= PER_WINDOW:
         least = np.minimum(least[:-span], least[span:])
@@ -292,13 +291,14 @@ def remove_repeated_passages(
     hashed = texts.where(F.octet_length("text") >= WINDOW).select("id", F.octet_length("text").alias("end"), F.sha2(F.col("text").cast("binary"), 256).alias("sha"))
     thin = scratch_table(hashed, "text-hashes")
     n_bytes = thin.agg(F.sum(F.col("end").cast("long"))).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // PART_BYTES, 1)
+    key_parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    parts = max(key_parts, n_bytes // PART_BYTES)
     firsts = thin.groupBy("sha").agg(F.min("id").alias("first")).withColumn("part", F.xxhash64("sha"))
     copies = scratch_table(
         thin.withColumn("part", F.xxhash64("sha")).join(firsts, ["sha", "part"]).where("id > first").select("id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end")),
         "copied-texts",
     )
-    keys = scratch_table(_repeated_keys(texts, parts), "repeated-keys")
+    keys = scratch_table(_repeated_keys(texts, key_parts), "repeated-keys")
     marked = keys.withColumn("is_copy", F.lit(False)).unionByName(copies.select("id", F.lit(True).alias("is_copy")), allowMissingColumns=True)
     searched = marked.groupBy("id").agg(F.collect_list("keys").alias("keys"), F.max("is_copy").alias("is_copy")).where("not is_copy").drop("is_copy")
     # Both joins want the texts dealt out by id, so Spark shuffles them once.
