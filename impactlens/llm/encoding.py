@@ -166,6 +166,11 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def forget_texts() -> None:
+    """Drop what the worker remembers of texts encoded by earlier tasks, to have the memory for other work."""
+    text_encoder.cache_clear()
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES):
     """``batch`` in slices whose texts in ``column`` have about ``max_bytes`` bytes, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from impactlens.llm.encoding import slices, stretches
+from impactlens.llm.encoding import forget_texts, slices, stretches
 
 UNKNOWN = "und"
 
@@ -256,6 +256,7 @@ def drop_unidentified(
     model = docs.sparkSession.sparkContext.broadcast(fit_on(learned, text_column, language_column))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_texts()
         for batch in batches:
             for part in slices(batch, text_column):
                 texts = _texts(part, text_column)

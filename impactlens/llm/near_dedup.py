@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.llm.components import connected_components
-from impactlens.llm.encoding import gather, slices
+from impactlens.llm.encoding import forget_texts, gather, slices
 from impactlens.llm.scratch import scratch_table, with_row_keys
 
 SHINGLE_WORDS = 5
@@ -137,6 +137,7 @@ def _signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_texts()
         for batch in batches:
             for part in slices(batch, text_column, SLICE_BYTES):
                 hashes, text, n_words, whole = shingles(part.column(text_column))
