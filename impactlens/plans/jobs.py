@@ -11,6 +11,7 @@ return what was written, below ``output_dir`` if given; see
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,11 @@ from impactlens.plans import publication_features as PF
 from impactlens.plans import publication_summaries as PS
 from impactlens.plans import quality as Q
 from impactlens.plans import releases
+from impactlens.plans import vocabulary as V
 from impactlens.session import checkpoint_root, output_location, write_table
 from impactlens.sources import curate
 from impactlens.sources.reader import load_corpus
+from impactlens.streaming.history import refresh_histories
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
@@ -136,6 +139,11 @@ def patent_retention(
     return _publish(spark, PC.patent_retention(load_corpus(spark, root, curated=curated).patents), "patent_retention", output_dir)
 
 
+def patent_survival(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
+    """Per subject type and age, the share of patents still in force."""
+    return PC.patent_survival(PC.patent_portfolio(load_corpus(spark, root, curated=curated).patents))
+
+
 def patent_retention_by_office(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
     """Patents in force per office group and year end, with retention."""
     return PC.patent_retention_by_office(load_corpus(spark, root, curated=curated).patents)
@@ -361,6 +369,29 @@ def funder_portfolio(spark: SparkSession, root: str, curated: bool = False) -> D
     return PS.funder_portfolio(corpus.grants, corpus.organisations, corpus.publications, corpus.datasets)
 
 
+def history_refresh(spark: SparkSession, root: str, curated: bool = False, output_dir: str | None = None) -> DataFrame:
+    """Running totals of journals and authors per date, brought up to date with the publications that are new.
+
+    With ``output_dir`` a later run continues from the totals stored there;
+    without it there is nothing to continue from, and the run has a folder of its own.
+    """
+    location = output_location(spark, "histories" if output_dir else f"histories-{uuid.uuid4().hex}", output_dir)
+    # As a pattern, since a stream takes a single file only so.
+    publications = load_corpus(spark, root, curated=curated).location("publications")
+    return refresh_histories(spark, f"{publications[:-1]}[{publications[-1]}]", location)
+
+
+def journal_impact_adjusted(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
+    """Journals with their impact corrected for chance, so that one viral article doesn't lead to a tiny journal."""
+    return PS.journal_impact_adjusted(load_corpus(spark, root, curated=curated).publications)
+
+
+def ml_vocabulary_candidates(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
+    """Concepts that the machine-learning vocabulary may lack, from publications, patents and datasets."""
+    corpus = load_corpus(spark, root, curated=curated)
+    return V.vocabulary_candidates([corpus.publications, corpus.patents, corpus.datasets])
+
+
 # -- data quality -----------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from impactlens.functions import columns as C
@@ -94,6 +94,33 @@ def patent_retention_by_office(
     return retention_rates(cohort_totals(portfolio, years, by="jurisdiction"), years, strict)
 
 
+def patent_survival(portfolio: DataFrame, years: Sequence[int] = rules.COHORT_YEARS) -> DataFrame:
+    """Per (subject type, age): patents at risk of lapsing, those that lapse, and the share that survives the age.
+
+    A patent in force at the end of one year is at risk in the next, at the
+    age it reaches then. So patents join at the age they have in the first
+    year observed, and later grants add to those at risk instead of raising
+    the share, which is the product-limit estimate and never rises with age.
+    """
+    observed = F.array(
+        *[
+            F.struct(
+                (F.col(f"active_{before}") == 1).alias("at_risk"),
+                (F.lit(year) - F.year(C.lenient_date("granted_date"))).cast("long").alias("age"),
+                (F.col(f"active_{year}") == 0).alias("lapses"),
+            )
+            for before, year in zip(years, years[1:])
+        ]
+    )
+    per_age = (
+        portfolio.select("patent_type", F.inline(F.filter(observed, lambda y: y["at_risk"])))
+        .groupBy("patent_type", "age")
+        .agg(F.count(F.lit(1)).alias("n_at_risk"), F.count_if("lapses").cast("long").alias("n_lapsed"))
+    )
+    upto = Window.partitionBy("patent_type").orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_age.withColumn("survival", F.product(1 - F.col("n_lapsed") / F.col("n_at_risk")).over(upto))
+
+
 def freedom_to_operate(
     portfolio: DataFrame,
     jurisdictions: Iterable[str] = rules.ALL_JURISDICTION_GROUPS,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from impactlens.functions import columns as C
 from impactlens.functions.windows import rows_before, value_cells
 from impactlens.functions import rules
+from impactlens.session import checkpoint_root
 
 
 def _score() -> F.Column:
@@ -64,6 +65,49 @@ def journal_targets_by_area(pubs: DataFrame) -> DataFrame:
     )
 
 
+def journal_impact_adjusted(pubs: DataFrame) -> DataFrame:
+    """Per journal: publications, impact score, and the attention to expect of it once chance is allowed for.
+
+    Attention is taken as ln(1 + score), without a score as 0. A journal's
+    mean is drawn towards the mean of all publications, the more so the fewer
+    publications it has and the less journals differ beyond chance (one-way
+    random effects, variances estimated by moments). NULL where the variances
+    can't be estimated: with a single journal, or one publication each.
+    """
+    attention = F.log1p(F.greatest(F.coalesce(_score(), F.lit(0)), F.lit(0)))
+    checkpoint_root(pubs.sparkSession)
+    journals = (
+        pubs.filter(F.col("journal.id").isNotNull())
+        .groupBy(F.col("journal.id").alias("journal_id"))
+        .agg(
+            F.count(F.lit(1)).alias("n_publications"),
+            C.divide(F.sum(_score()), F.count(F.lit(1))).alias("journal_impact_score"),
+            F.avg(attention).alias("_mean"),
+            F.var_pop(attention).alias("_variance"),
+        )
+        .checkpoint()
+    )
+    n = F.col("n_publications").cast("double")
+    total = journals.agg(
+        F.count(F.lit(1)).alias("k"),
+        F.sum(n).alias("n"),
+        F.sum(n * n).alias("squares"),
+        F.sum(n * F.col("_mean")).alias("attention"),
+        F.sum(n * F.col("_variance")).alias("within"),
+    ).first()
+    if total["k"] < 2 or total["n"] == total["k"]:
+        adjusted = F.lit(None).cast("double")
+    else:
+        mean = total["attention"] / total["n"]
+        spread = journals.agg(F.sum(n * (F.col("_mean") - mean) ** 2)).first()[0]
+        within = total["within"] / (total["n"] - total["k"])
+        typical_size = (total["n"] - total["squares"] / total["n"]) / (total["k"] - 1)
+        between = max(spread / (total["k"] - 1) - within, 0.0) / typical_size
+        weight = between / (between + within / n) if between else F.lit(0.0)
+        adjusted = F.expm1(mean + (F.col("_mean") - mean) * weight)
+    return journals.select("journal_id", "n_publications", "journal_impact_score", adjusted.alias("adjusted_impact"))
+
+
 def journal_yearly_impact(pubs: DataFrame) -> DataFrame:
     """Per (journal, publication year): volume, score, and the journal's running totals to that year.
 
