@@ -27,6 +27,7 @@ from impactlens.plans import dataset_outlook as DO
 from impactlens.plans import impact_forecast as IF
 from impactlens.plans import impact_model as M
 from impactlens.plans import patent_cohorts as PC
+from impactlens.plans import predictor_selection as SP
 from impactlens.plans import publication_features as PF
 from impactlens.plans import publication_summaries as PS
 from impactlens.plans import quality as Q
@@ -506,6 +507,12 @@ def impact_forecast(
     return errors
 
 
+def impact_predictor_selection(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
+    """The features that help to predict attention, out of all candidates."""
+    corpus = load_corpus(spark, root, curated=curated)
+    return SP.impact_predictor_selection(corpus.publications, corpus.grants, corpus.patents, corpus.organisations)
+
+
 def feature_correlations(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
     model_input = _model_input(spark, root, curated, checkpoint=False)
     return M.feature_correlations(model_input, PF.model_feature_names(model_input))
