@@ -1,4 +1,4 @@
-"""What lies ahead of a dataset: patents in the way of adopting it, and the segment it may come to belong to."""
+"""What lies ahead of a dataset: patents in the way of adopting it, others to use in its place, and the segment it may come to belong to."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.functions import columns as C
+from impactlens.functions import rules
 from impactlens.operators.datasets import licensed_datasets
-from impactlens.plans.dataset_segments import checkpointed_features, measure_scores
+from impactlens.operators.subjects import closest_in_subject, weighted_subjects
+from impactlens.plans.dataset_segments import checkpointed_features, measure_scores, starred_datasets
 from impactlens.plans.patent_cohorts import patent_portfolio
 
 PREDICTORS = ["relevance", "license_severity", "num_associated_grants", "org_countries", "year"]
@@ -48,6 +50,42 @@ def legal_clearance(starred: DataFrame, pubs: DataFrame, patents: DataFrame) ->
     )
 
 
+def dataset_substitutes(scored: DataFrame, datasets: DataFrame, k: int = 3) -> DataFrame:
+    """Per dataset that is difficult to access: the ``k`` datasets worth adopting that are closest to it in subject.
+
+    One without any such dataset has a single row, without a substitute.
+    """
+    (subjects,) = weighted_subjects(datasets)
+    restricted = scored.where(F.col("segment") == rules.DIFFICULT_TO_ACCESS).select("id")
+    adoptable = starred_datasets(scored).select("id", "segment")
+    closest = closest_in_subject(subjects.join(restricted, "id", "left_semi"), subjects.join(adoptable, "id", "left_semi"), k)
+    named = closest.join(adoptable.select(F.col("id").alias("other_id"), F.col("segment").alias("substitute_segment")), "other_id")
+    return restricted.join(named, "id", "left").select(
+        "id",
+        F.coalesce("position", F.lit(1)).cast("long").alias("position"),
+        F.col("other_id").alias("substitute_id"),
+        "similarity",
+        "substitute_segment",
+    )
+
+
+def patent_subject_conflicts(
+    scored: DataFrame, datasets: DataFrame, patents: DataFrame, year: int = rules.COHORT_YEARS[0], k: int = 10
+) -> DataFrame:
+    """Per dataset worth adopting: the ``k`` machine-learning patents in force at the end of ``year`` that are closest in subject.
+
+    Whether a patent is linked to the dataset's publication plays no part.
+    """
+    of_datasets, of_patents = weighted_subjects(datasets, patents)
+    in_force = patent_portfolio(patents, [year]).where(F.col("contains_ML") & (F.col(f"active_{year}") == 1))
+    closest = closest_in_subject(
+        of_datasets.join(starred_datasets(scored), "id", "left_semi"), of_patents.join(in_force, "id", "left_semi"), k
+    )
+    return closest.join(in_force.withColumnRenamed("id", "other_id"), "other_id").select(
+        F.col("id").alias("dataset_id"), "position", F.col("other_id").alias("patent_id"), "similarity", "jurisdiction", "current_assignees", "expiration_date"
+    )
+
+
 def _with_predictors(features: DataFrame) -> DataFrame:
     """``features`` with the predictors in a vector; an unknown year is 0, apart from all known ones."""
     dated = features.withColumn("year", F.coalesce(F.year("dataset_date"), F.lit(0)))

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactlens.functions.rules import ALL_JURISDICTION_GROUPS
+from impactlens.functions.rules import ALL_JURISDICTION_GROUPS, COHORT_YEARS
 from impactlens.operators import datasets as D
 from impactlens.operators import patents as PT
 from impactlens.operators import publications as P
@@ -35,6 +35,7 @@ from impactlens.plans import releases
 from impactlens.plans import vocabulary as V
 from impactlens.session import checkpoint_root, output_location, write_table
 from impactlens.sources import curate
+from impactlens.sources.completion import COMPLETED_LISTS, complete_publications
 from impactlens.sources.reader import load_corpus
 from impactlens.streaming.history import refresh_histories
 
@@ -280,6 +281,22 @@ def dataset_legal_clearance(spark: SparkSession, root: str, curated: bool = Fals
     return DO.legal_clearance(DS.starred_datasets(scored), corpus.publications, corpus.patents)
 
 
+def dataset_substitutes(spark: SparkSession, root: str, curated: bool = False, k: int = 3) -> DataFrame:
+    """Datasets to use in place of relevant, high-impact ones whose licence stands in the way: the ``k`` closest in subject."""
+    corpus = load_corpus(spark, root, curated=curated)
+    scored = DS.score_datasets(DS.checkpointed_features(corpus.datasets, corpus.publications), exact=True)
+    return DO.dataset_substitutes(scored, corpus.datasets, k)
+
+
+def patent_subject_conflicts(
+    spark: SparkSession, root: str, curated: bool = False, year: int = COHORT_YEARS[0], k: int = 10
+) -> DataFrame:
+    """Machine-learning patents in force that are closest in subject to each dataset worth adopting."""
+    corpus = load_corpus(spark, root, curated=curated)
+    scored = DS.score_datasets(DS.checkpointed_features(corpus.datasets, corpus.publications), exact=True)
+    return DO.patent_subject_conflicts(scored, corpus.datasets, corpus.patents, year, k)
+
+
 def dataset_segment_forecast(
     spark: SparkSession, root: str, curated: bool = False, output_dir: str | None = None
 ) -> DataFrame:
@@ -403,6 +420,13 @@ def corpus_load(
     return curate.corpus_load(spark, load_corpus(spark, root, curated=curated), output_location(spark, "corpus", output_dir))
 
 
+def completed_publications(spark: SparkSession, root: str, curated: bool = False, output_dir: str | None = None) -> DataFrame:
+    """Fill gaps in the publications' links and countries from the other tables; the completed publications are written whole."""
+    corpus = load_corpus(spark, root, curated=curated)
+    completed = complete_publications(corpus.publications, corpus.grants, corpus.patents, corpus.organisations)
+    return _publish(spark, completed, "completed_publications", output_dir).select("id", *COMPLETED_LISTS, "gaps_filled")
+
+
 def repeated_publications(spark: SparkSession, root: str, curated: bool = False) -> DataFrame:
     return Q.repeated_publications(load_corpus(spark, root, curated=curated).raw_publications)
 
