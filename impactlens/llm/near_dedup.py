@@ -262,20 +262,19 @@ def _stacked(signatures: pa.Array, kind: type = np.uint32) -> np.ndarray:
 def _links_between(buckets: DataFrame, classes: DataFrame, texts: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Pairs ``a``, ``b`` of classes that similar texts connect, from all pairs of texts that share a bucket and no class.
 
-    The texts outside a bucket's largest class are compared with all texts
-    there. Both sides are dealt out in shares, and each share of one meets each
+    A bucket's hub has been checked against all its texts and is left out. The
+    texts outside the largest class are compared with all texts there. Both sides are dealt out in shares, and each share of one meets each
     of the other in a task of its own, so that a bucket of any size is spread.
     """
     id_type = texts.schema["id"].dataType.simpleString()
     placed = scratch_table(
-        buckets.join(classes, "id", "left").select("band", "key", "id", "size", F.coalesce("component", "id").alias("of")), "placed-texts"
+        buckets.where("id <> hub").join(classes, "id", "left").select("band", "key", "id", "size", F.coalesce("component", "id").alias("of")), "placed-texts"
     )
-    sizes = placed.groupBy("band", "key", "of").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    # A bucket of two has had its only pair checked.
+    sizes = placed.groupBy("band", "key", "of").agg(F.sum("size").alias("size"))
     several = (
         sizes.groupBy("band", "key")
-        .agg(F.max(F.struct("size", "of")).alias("largest"), F.sum("size").alias("size"), F.sum("n").alias("n"), F.count("*").alias("n_classes"))
-        .where("n_classes > 1 and n > 2")
+        .agg(F.max(F.struct("size", "of")).alias("largest"), F.sum("size").alias("size"), F.count("*").alias("n_classes"))
+        .where("n_classes > 1")
         .select(
             "band",
             "key",
@@ -306,12 +305,15 @@ def _links_between(buckets: DataFrame, classes: DataFrame, texts: DataFrame, doc
         rows = pa.Table.from_batches(parts).combine_chunks()
         of = rows["of"].combine_chunks().dictionary_encode().indices.to_numpy()
         place, in_main, is_row = (rows[c].to_numpy() for c in ("place", "in_main", "is_row"))
-        kept = pa.array(_with_partners(of, place, in_main, is_row, _stacked(rows["brief"], np.uint8)))
+        tags = rows["tags"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        kept = pa.array(_with_partners(of, place, in_main, is_row, _stacked(rows["brief"], np.uint8), tags, rows["band"][0].as_py()))
         return rows.select(roles).filter(kept).combine_chunks().to_batches()[0] if pc.any(kept).as_py() else parts[0].slice(0, 0).select(roles)
 
     kinds = {f.name: f.dataType.simpleString() for f in dealt.schema.fields}
+    # Two bytes of a band's key and one of each of its coordinates tell bands that agree from others, but for one pair in a million.
+    tagged = texts.select("id", "brief", F.transform("bands", lambda key: key.bitwiseAND(F.lit(0x7FFF)).cast("short")).alias("tags"))
     likely = scratch_table(
-        by_cell(dealt.join(texts.select("id", "brief"), "id"), "brief").mapInArrow(screen, ", ".join(f"{c} {kinds[c]}" for c in roles)), "likely-texts"
+        by_cell(dealt.join(tagged, "id"), "brief", "tags").mapInArrow(screen, ", ".join(f"{c} {kinds[c]}" for c in roles)), "likely-texts"
     )
     sets = _shingle_sets(docs, likely.select("id"), id_column, text_column)
     met = by_cell(likely.join(sets.join(texts.select("id", "signature"), "id"), "id"), "signature", "units")
@@ -351,13 +353,20 @@ def _in_cells(batches: Iterator[pa.RecordBatch], handle: Callable[[list[pa.Recor
         yield handle(waiting)
 
 
-def _with_partners(of: np.ndarray, place: np.ndarray, in_main: np.ndarray, is_row: np.ndarray, signature: np.ndarray) -> np.ndarray:
-    """Which rows and columns have a signature much like one of another class on the other side."""
+def _with_partners(
+    of: np.ndarray, place: np.ndarray, in_main: np.ndarray, is_row: np.ndarray, signature: np.ndarray, tags: np.ndarray, band: int
+) -> np.ndarray:
+    """Which rows and columns have a signature much like one of another class on the other side.
+
+    A pair that an earlier band brings together is compared there and doesn't count.
+    """
     columns, kept = np.flatnonzero(~is_row), np.zeros(len(of), bool)
     own = signature[columns]
     for row in np.flatnonzero(is_row):
         at = np.flatnonzero((of[columns] != of[row]) & (in_main[columns] | (place[columns] >= place[row])))
-        likely = columns[at[_agreeing(own[at], signature[row])]]
+        at = at[_agreeing(own[at], signature[row])]
+        earlier = (own[at, : band * BAND_ROWS] == signature[row, : band * BAND_ROWS]).reshape(len(at), band, BAND_ROWS).all(axis=2)
+        likely = columns[at[~(earlier & (tags[columns[at], :band] == tags[row, :band])).any(axis=1)]]
         kept[likely] = True
         kept[row] |= len(likely) > 0
     return kept
