@@ -92,6 +92,23 @@ def test_texts_linked_by_one_other_of_a_large_group_are_found(spark):
     assert [r.class_id for r in got] == [0] * 200
 
 
+def test_a_pair_is_compared_in_the_first_band_it_shares():
+    """Four texts of their own classes in every bucket, each signature being the first with some coordinates changed."""
+    draw = np.random.default_rng(4)
+    signature = np.tile(draw.integers(256, size=near_dedup.COORDINATES, dtype=np.uint8), (4, 1))
+    signature[1, :5] += 1  # bands 0 and 1 differ
+    signature[2, ::2] += 1  # too few coordinates agree
+    signature[3] += 1
+    tags = np.zeros((4, near_dedup.BANDS), np.int16)
+    tags[1, 2] = 1  # one band more differs, though its coordinates look alike
+    role = np.zeros(8, bool)
+    role[4:] = True
+    both = np.r_[:4, :4]
+    for band in range(near_dedup.BANDS):
+        kept = near_dedup._with_partners(both, both, np.zeros(8, bool), role, signature[both], tags[both], band)
+        assert set(both[kept]) == ({0, 1} if band <= 3 else set())
+
+
 def test_signatures_agree_as_often_as_texts_are_alike():
     rng = np.random.default_rng(2)
     shared, own = rng.integers(1 << 62, size=600).astype(np.uint64), rng.integers(1 << 62, size=400).astype(np.uint64)
