@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from impactlens.session import checkpoint_root
 
+#: Parquet holds a row group in memory while it is written or read. By default its size is looked at only every
+#: hundred rows, which is far too late where a row is a whole block of texts.
+ROW_GROUPS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def scratch_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder below the checkpoint folder and read it back.
@@ -19,7 +23,7 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **ROW_GROUPS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
