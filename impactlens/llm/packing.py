@@ -20,10 +20,6 @@ from impactlens.llm.scratch import scratch_table
 #: Tasks whose underfull sequences meet in one task of the next round.
 FAN_IN = 16
 
-#: Underfull sequences, emptiest first, that a task hands to the next round. After best fit
-#: no two of them go together, so only their few small ones can still find a place elsewhere.
-HANDED_ON = 2_000
-
 #: Pieces packed together in a task of the first round, about.
 PACKED_TOGETHER = 50_000
 
@@ -65,8 +61,14 @@ def cut(n_tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
         yield start, capacity
 
 
-def _placed(pieces: pd.DataFrame, capacity: int, nearly_full: int) -> pd.DataFrame:
-    """Merge the sequences in ``pieces`` by best fit and mark those that go on to the next round."""
+def _placed(pieces: pd.DataFrame, capacity: int, nearly_full: int, arrivals: int) -> pd.DataFrame:
+    """Merge the sequences in ``pieces`` by best fit and mark those that go on to the next round.
+
+    No two of the merged ones go together, so at most one is no more than half
+    full, and only such a one can still move into another. At most ``arrivals``
+    of them come in all later rounds. That many sequences of each length are
+    therefore enough to place them just as among all.
+    """
     bins = pieces.drop_duplicates("sequence_id")[["sequence_id", "filled"]].sort_values("sequence_id")
     ids, filled = bins.sequence_id.to_numpy(), bins.filled.to_numpy()
     host, shift = best_fit(filled, capacity)
@@ -75,7 +77,7 @@ def _placed(pieces: pd.DataFrame, capacity: int, nearly_full: int) -> pd.DataFra
     hosts = np.unique(host)
     underfull = hosts[total[hosts] < nearly_full]
     carried = np.zeros(len(ids), bool)
-    carried[underfull[np.argsort(total[underfull], kind="stable")][:HANDED_ON]] = True
+    carried[underfull[(pd.Series(total[underfull]).groupby(total[underfull]).cumcount() < arrivals).to_numpy()]] = True
     return pieces.assign(
         offset=pieces.offset.to_numpy() + shift[at],
         sequence_id=ids[host[at]],
@@ -103,12 +105,13 @@ def pack_documents(
     cut. Rows that repeat an id, or have none, are packed like any other.
 
     Pieces are dealt out evenly, so that each task has the same mix of lengths
-    however the documents lie. It packs them by best fit, longest first. Nearly
-    full sequences are done. Underfull ones then count as items: those of
-    ``FAN_IN`` tasks are packed together, and so on until one task is left. A
-    task hands on a bounded number of them; the rest stay as they are.
+    however the documents lie. It packs them by best fit, longest first. Full
+    sequences are done, and so are those of ``nearly_full`` tokens or more, if
+    that is given. The others then count as items: those of ``FAN_IN`` tasks
+    are packed together, and so on until one task is left. Of sequences of one
+    length a task hands on as many as can still take another in.
     """
-    nearly_full = nearly_full or capacity - capacity // 64
+    nearly_full = nearly_full or capacity
     schema = PIECES.format(id=f"`{id_column}`", id_type=docs.schema[id_column].dataType.simpleString())
     names = [id_column, "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "filled", "open", "task"]
 
@@ -136,17 +139,22 @@ def pack_documents(
             pieces = pa.Table.from_batches(found).to_pandas(integer_object_nulls=True)
             pieces["sequence_id"] = (task << 40) + np.arange(len(pieces))
             pieces["offset"], pieces["filled"] = 0, pieces.length
-            placed = _placed(pieces, capacity, nearly_full).assign(task=task)[names]
+            placed = _placed(pieces, capacity, nearly_full, arrivals).assign(task=task)[names]
             yield pa.RecordBatch.from_pandas(placed, schema=arrow_schema, preserve_index=False)
 
     def pack_group(pieces: pd.DataFrame) -> pd.DataFrame:
-        return _placed(pieces, capacity, nearly_full)[names]
+        return _placed(pieces, capacity, nearly_full, arrivals)[names]
 
     cut_type = StructType(StructType.fromDDL(schema).fields[:5])
     cut_schema, arrow_schema = to_arrow_schema(cut_type), to_arrow_schema(StructType.fromDDL(schema))
     pieces = scratch_table(docs.select(id_column, text_column).mapInArrow(tokenised, cut_type), "pieces")
+    tasks = -(-pieces.count() // PACKED_TOGETHER) or 1
+    rounds = 1
+    while FAN_IN**rounds < tasks:
+        rounds += 1
+    arrivals = FAN_IN * rounds
     # Dealt by row, as ids may repeat or be missing.
-    dealt = pieces.withColumn("deal", F.xxhash64(F.monotonically_increasing_id())).repartition(-(-pieces.count() // PACKED_TOGETHER) or 1, "deal")
+    dealt = pieces.withColumn("deal", F.xxhash64(F.monotonically_increasing_id())).repartition(tasks, "deal")
     level = scratch_table(dealt.sortWithinPartitions("deal").select(*names[:5]).mapInArrow(pack_task, schema), "packed-pieces")
     tasks = (level.agg(F.max("task")).first()[0] or 0) + 1
     done = level.where("not open")

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -60,6 +61,19 @@ def test_lengths_that_go_with_the_partition_are_packed_together(spark, tokenizer
     assert len({r.sequence_id for r in rows}) == 2500
 
 
+def test_sequences_handed_on_take_others_in_as_well_as_all_would():
+    """Of 2,500 sequences of 600 tokens and one each of 900 and 1,020, the tightest takes in what arrives."""
+
+    def sequences(lengths, first):
+        return pd.DataFrame({"sequence_id": np.arange(len(lengths)) + first, "offset": 0, "filled": lengths, "length": lengths})
+
+    done = packing._placed(sequences([600] * 2500 + [900, 1020], 0), 1024, 1024, 16)
+    for arriving, filled in ((4, 1024), (124, 1024), (400, 1000)):
+        merged = packing._placed(pd.concat([done[done.open], sequences([arriving], 9000)]), 1024, 1024, 16)
+        assert merged.filled[merged.sequence_id == merged.sequence_id[merged.length == arriving].item()].tolist() == [filled] * 2
+    assert done.open.sum() == 18
+
+
 def test_token_files_round_trip(docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     ids = dict(sorted({i: [*x, 2] for i, x in encoded(path, docs).items()}.items()))
