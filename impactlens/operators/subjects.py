@@ -9,20 +9,26 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from impactlens.session import checkpoint_root
 
-#: Each record is first compared with those that share one of so many of its weightiest concepts.
-FIRST_CONCEPTS = 3
+#: Records that meet in one task, about: those to find others for, and those to be found.
+SEEKING = 10_000
+SOUGHT = 200_000
+
+#: Of the latter, those that a record is compared with at a time.
+SLICE_RECORDS = 50_000
 
 
 def weighted_subjects(*tables: DataFrame) -> list[DataFrame]:
     """For each table with ``id`` and ``concepts``: ``id``, ``subjects`` and their total ``weight``.
 
-    ``subjects`` are the distinct concepts with their weights, the weightiest
-    first. Weights count the records of all tables together. Concepts that
+    ``subjects`` are the distinct concepts, as numbers, with their weights, the
+    weightiest first. Weights count the records of all tables together. Concepts that
     every record holds weigh nothing and are left out, and so are records
     without any other.
     """
@@ -34,9 +40,10 @@ def weighted_subjects(*tables: DataFrame) -> list[DataFrame]:
         .groupBy("concept")
         .agg(F.log(F.lit(n) / F.count(F.lit(1))).alias("weight"))
         .where("weight > 0")
+        .withColumn("number", F.monotonically_increasing_id())
         .checkpoint()
     )
-    subject = F.struct((-F.col("weight")).alias("minus"), "concept")
+    subject = F.struct((-F.col("weight")).alias("minus"), F.col("number").alias("concept"))
     return [
         h.join(weights, "concept")
         .groupBy("id")
@@ -51,24 +58,44 @@ def _weight_of(subjects: str | Column) -> Column:
     return F.aggregate(subjects, F.lit(0.0), lambda total, s: total - s["minus"])
 
 
-def _compared(wanted: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """The similarity of each record in ``left`` to those in ``right`` that hold one of its ``wanted`` concepts."""
-    holders = right.select(F.col("id").alias("other_id"), F.explode("subjects.concept").alias("concept"))
-    pairs = wanted.join(holders, "concept").select("id", "other_id").distinct()
-    other = right.select(F.col("id").alias("other_id"), F.col("subjects").alias("_subjects"), F.col("weight").alias("_weight"))
-    both = _weight_of(F.array_intersect("subjects", "_subjects"))
-    return (
-        pairs.join(left, "id")
-        .join(other, "other_id")
-        .withColumn("_both", both)
-        .withColumn("similarity", F.col("_both") / (F.col("weight") + F.col("_weight") - F.col("_both")))
-        .select("id", "other_id", F.round("similarity", 6).alias("_rounded"), "similarity")
-    )
-
-
-def _closest(compared: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("id").orderBy(F.desc("_rounded"), "other_id")
-    return compared.withColumn("position", F.row_number().over(order).cast("long")).where(F.col("position") <= k)
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column in a row, and where each list starts (and the last ends)."""
+    lists = column.combine_chunks()
+    return lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+
+
+def _closest_together(seeking: pa.Table, sought: pa.Table, k: int) -> pa.Table:
+    """The ``k`` records in ``sought`` closest to each in ``seeking``, by lists of those that hold a concept."""
+    sought = sought.sort_by("other_id")  # of equally close ones the first stay
+    weight, (minus, _), (own, own_at) = seeking["weight"].to_numpy(), _lists(seeking["minus"]), _lists(seeking["concepts"])
+    other_weight, (held, held_at) = sought["other_weight"].to_numpy(), _lists(sought["concepts"])
+    # Number, similarity in millionths and similarity of the closest so far.
+    closest = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))] * len(seeking)
+    for begin in range(0, len(sought), SLICE_RECORDS):
+        weights = other_weight[begin : begin + SLICE_RECORDS]
+        bounds = held_at[begin : begin + len(weights) + 1]
+        concepts = held[bounds[0] : bounds[-1]]
+        order = np.argsort(concepts, kind="stable")
+        holders = np.repeat(np.arange(len(weights)), np.diff(bounds))[order]
+        first, last = (np.searchsorted(concepts[order], own, side) for side in ("left", "right"))
+        for i, (at, millionths, exact) in enumerate(closest):
+            mine = slice(own_at[i], own_at[i + 1])
+            lists = [holders[a:b] for a, b in zip(first[mine], last[mine], strict=True)]
+            both = np.bincount(np.concatenate(lists), np.repeat(-minus[mine], last[mine] - first[mine]), len(weights))
+            similarity = both / (weight[i] + weights - both)
+            # Those of later slices have larger ids, so they must be closer than the last of k.
+            new = np.flatnonzero(similarity >= (millionths[-1] + 0.5) / 1e6 - 1e-12 if len(at) == k else both > 0)
+            if len(new):
+                rounded = np.floor(similarity[new] * 1e6 + 0.5)
+                if len(new) > k:
+                    near = rounded >= np.partition(rounded, -k)[-k]
+                    new, rounded = new[near], rounded[near]
+                at, millionths, exact = np.append(at, new + begin), np.append(millionths, rounded), np.append(exact, similarity[new])
+                best = np.lexsort((at, -millionths))[:k]
+                closest[i] = at[best], millionths[best], exact[best]
+    found = np.repeat(np.arange(len(seeking)), [len(at) for at, _, _ in closest])
+    at, _, similarity = (np.concatenate(x) for x in zip(*closest, strict=True))
+    return pa.table({"id": seeking["id"].take(found), "other_id": sought["other_id"].take(at), "similarity": similarity})
 
 
 def closest_in_subject(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
@@ -78,31 +105,32 @@ def closest_in_subject(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     decimals, ties go to the smaller id, and records that share nothing are not
     listed.
 
-    Very common concepts would pair nearly everything with everything, so they
-    are looked up only where they matter. The records that share one of the
-    weightiest concepts come first. A record closer than the ``k``-th of them
-    must share more than that similarity's part of the whole weight, so it
-    holds one of the concepts that come before the last, lighter ones.
+    Common concepts pair nearly everything with everything, so pairs are never
+    rows. Both sides are dealt into groups, each group of one side meets each of
+    the other in a task, and only the ``k`` closest of each record leave it.
     """
-    known = right.select(F.explode("subjects.concept").alias("concept")).distinct()
-    ranked = (
-        left.select("id", F.col("weight").alias("of"), F.explode("subjects").alias("s"))
-        .select("id", "of", F.col("s.concept").alias("concept"), (-F.col("s.minus")).alias("weight"))
-        .join(known, "concept", "left_semi")
+    n_left, n_right = left.count() // SEEKING + 1, right.count() // SOUGHT + 1
+
+    def group(n: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    concepts = F.col("subjects.concept").alias("concepts")
+    seeking = left.select("id", "weight", F.col("subjects.minus").alias("minus"), concepts, group(n_left).alias("_left"), every(n_right).alias("_right"))
+    sought = right.select(F.col("id").alias("other_id"), F.col("weight").alias("other_weight"), concepts, group(n_right).alias("_right"), every(n_left).alias("_left"))
+
+    def meet(seeking: pa.Table, sought: pa.Table) -> pa.Table:
+        if not len(seeking) or not len(sought):
+            return pa.table({"id": seeking["id"][:0], "other_id": sought["other_id"][:0], "similarity": pa.array([], pa.float64())})
+        return _closest_together(seeking, sought, k)
+
+    types = [df.schema["id"].dataType.simpleString() for df in (left, right)]
+    found = (
+        seeking.groupBy("_left", "_right")
+        .cogroup(sought.groupBy("_left", "_right"))
+        .applyInArrow(meet, f"id {types[0]}, other_id {types[1]}, similarity double")
     )
-    order = Window.partitionBy("id").orderBy(F.desc("weight"), "concept")
-    ranked = ranked.select(
-        "id",
-        "concept",
-        F.row_number().over(order).alias("rank"),
-        # The part of the record's weight in this concept and all lighter ones.
-        (F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)) / F.col("of")).alias("rest"),
-    ).checkpoint()
-    first = _closest(_compared(ranked.where(F.col("rank") <= FIRST_CONCEPTS), left, right), k).checkpoint()
-    reached = first.where(F.col("position") == k).select("id", F.col("_rounded").alias("reached"))
-    # Rounding moves a similarity by less than a millionth.
-    open_ = ranked.join(reached, "id", "left").where((F.col("rank") > FIRST_CONCEPTS) & (F.col("rest") >= F.coalesce("reached", F.lit(0.0)) - 1e-6))
-    further = _compared(open_, left, right)
-    columns = ["id", "other_id", "_rounded", "similarity"]
-    found = first.select(columns).unionByName(further.join(first, ["id", "other_id"], "left_anti").select(columns))
-    return _closest(found, k).select("id", "position", "other_id", "similarity")
+    order = Window.partitionBy("id").orderBy(F.desc(F.round("similarity", 6)), "other_id")
+    return found.withColumn("position", F.row_number().over(order).cast("long")).where(F.col("position") <= k).select("id", "position", "other_id", "similarity")

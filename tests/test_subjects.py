@@ -3,6 +3,9 @@
 import math
 import random
 
+import pyarrow as pa
+
+from impactlens.operators import subjects
 from impactlens.operators.subjects import closest_in_subject, weighted_subjects
 from impactlens.sources.completion import COMPLETED_LISTS, complete_publications
 
@@ -33,10 +36,33 @@ def test_closest_in_subject_equals_comparing_all_pairs(spark):
     assert {(r.id, r.position): (r.other_id, round(r.similarity, 6)) for r in got} == want
 
 
+def test_each_group_and_slice_of_records_is_compared(spark, monkeypatch):
+    """With few records to a group, pairs stay inside the tasks and the closest are the same."""
+    rows = [(i, None if cs is None else [(c, 0.5) for c in cs]) for i, cs in _records(70, 3, "z")]
+    (all_,) = subjects.weighted_subjects(spark.createDataFrame(rows, "id string, concepts array<struct<concept string, relevance double>>"))
+    want = {tuple(r) for r in subjects.closest_in_subject(all_, all_, k=3).collect()}
+    monkeypatch.setattr(subjects, "SEEKING", 20)
+    monkeypatch.setattr(subjects, "SOUGHT", 30)
+    found = subjects.closest_in_subject(all_, all_, k=3)
+    assert {tuple(r) for r in found.collect()} == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
+
+
+def test_closest_among_more_than_a_slice():
+    """Records come in slices; the closest of all of them stay, the first ids among equals."""
+    n = 2 * subjects.SLICE_RECORDS + 9
+    concepts = [[1, 2] if i in (5, n - 1, n - 2) else [1] for i in range(n)]
+    sought = pa.table({"other_id": range(n), "other_weight": [float(len(c)) for c in concepts], "concepts": concepts})
+    seeking = pa.table({"id": ["a", "none"], "weight": [2.0, 1.0], "minus": [[-1.0, -1.0], [-1.0]], "concepts": [[1, 2], [7]]})
+    found = subjects._closest_together(seeking, sought, 4)
+    assert found.to_pydict() == {"id": ["a"] * 4, "other_id": [5, n - 2, n - 1, 0], "similarity": [1.0, 1.0, 1.0, 0.5]}
+
+
 def test_nothing_is_close_where_all_hold_the_same(spark):
     rows = spark.createDataFrame([(str(i), [("same", 1.0)]) for i in range(5)], "id string, concepts array<struct<concept string, relevance double>>")
-    (subjects,) = weighted_subjects(rows)
-    assert closest_in_subject(subjects, subjects, k=2).isEmpty()
+    (held,) = weighted_subjects(rows)
+    assert closest_in_subject(held, held, k=2).isEmpty()
 
 
 def test_completed_lists_gain_what_other_tables_know(spark, make_table):
