@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impactlens.sources.reader import Corpus, dedupe_by_id
+from impactlens.sources.reader import Corpus, drop_repeats
 from impactlens.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS
 
 LOAD_REPORT_SCHEMA = T.StructType(
@@ -52,7 +52,7 @@ def curate_table(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept rows, rejected rows with ``reason``) for one raw table."""
     reason = _rejection_reason()
     rejected = raw.filter(reason.isNotNull()).withColumn("reason", reason)
-    kept = empty_arrays_for_nulls(dedupe_by_id(raw.filter(reason.isNull())))
+    kept = empty_arrays_for_nulls(drop_repeats(raw.filter(reason.isNull())))
     return kept, rejected
 
 

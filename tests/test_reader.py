@@ -73,3 +73,11 @@ def test_json_needs_every_column(spark, make_table, tmp_path):
     whole.select("id").write.json(str(tmp_path / "ids"))
     with pytest.raises(SchemaMismatch, match="required field is missing"):
         read_table(spark, str(tmp_path / "ids"), "grants", "json")
+
+
+def test_rows_that_nothing_repeats_are_curated_where_they_were_read(make_table):
+    raw = make_table("grants", [{"id": f"grant.{i}", "title": "t" * i} for i in range(40)]).repartition(3).withColumn("read_in", F.spark_partition_id())
+    kept, rejected = curate.curate_table(raw.unionByName(raw.where("id = 'grant.7'")))
+    rows = kept.withColumn("now_in", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in rows) == sorted(f"grant.{i}" for i in range(40)) and rejected.isEmpty()
+    assert all(r.read_in == r.now_in for r in rows if r.id != "grant.7")
