@@ -227,13 +227,18 @@ def ml_share_by_year(pubs: DataFrame, vocabulary: Sequence[str] = rules.ML_VOCAB
 
 
 def concept_frequency(pubs: DataFrame, vocabulary: Sequence[str] = rules.ML_VOCABULARY) -> DataFrame:
-    """Per concept term (exact text): occurrences, publications, mean relevance, whether it is an ML term."""
-    occurrences = pubs.select("id", F.inline("concepts")).filter(F.col("concept").isNotNull())
+    """Per concept term (exact text): occurrences, publications, mean relevance, whether it is an ML term.
+
+    A publication is one row, so it counts for a concept where its list names that first.
+    """
+    listed = pubs.select("id", F.col("concepts.concept").alias("names"), F.posexplode("concepts").alias("at", "of"))
+    first = F.col("id").isNotNull() & (F.array_position("names", F.col("of.concept")) == F.col("at") + 1)
+    occurrences = listed.select("of.concept", "of.relevance", first.alias("first")).filter(F.col("concept").isNotNull())
     return occurrences.groupBy(
         "concept", F.col("concept").isin(list(vocabulary)).alias("in_vocabulary")
     ).agg(
         F.count(F.lit(1)).alias("n_occurrences"),
-        F.count_distinct("id").alias("n_publications"),
+        F.count_if("first").alias("n_publications"),
         F.avg("relevance").alias("mean_relevance"),
     ).select("concept", "n_occurrences", "n_publications", "mean_relevance", "in_vocabulary")
 

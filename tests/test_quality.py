@@ -1,5 +1,6 @@
 """Data-quality views on small made-up tables."""
 
+from impactlens.plans.publication_summaries import concept_frequency
 from impactlens.plans.quality import dangling_links, repeated_publications
 from impactlens.sources.reader import Corpus
 
@@ -34,3 +35,13 @@ def test_repeated_publications_that_differ(make_table):
         [dict(id="a", type="article"), dict(id="a", type="article"), dict(id="b", type="article"), dict(id="b", type="preprint"), dict(id="c")],
     )
     assert {tuple(row) for row in repeated_publications(pubs).collect()} == {("a", 2, True), ("b", 2, False)}
+
+
+def test_concept_frequency_shuffles_a_row_per_concept(make_table):
+    pubs = make_table(
+        "publications", [{"id": "pub.1", "concepts": [("a", 0.5), (None, 1.0), ("b", None), ("a", 1.0)]}, {"id": "pub.2", "concepts": [("a", 0.0)]}, {"id": "pub.3"}]
+    )
+    found = concept_frequency(pubs)
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 3, 2, 0.5, False), ("b", 1, 1, None, False)]
+    plan = concept_frequency(pubs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
