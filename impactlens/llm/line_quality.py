@@ -141,7 +141,10 @@ def quality_rules(
         F.length(F.regexp_replace("t", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace("t", WORD_BREAK, "")).cast("long").alias("word_chars"),
         _holds_any(F.col("t"), phrases).alias("has_phrase"),  # few do, and only theirs are looked for line by line
-    ).withColumn("menu", menu_lines(F.col("lines")))
+    )
+    # As arguments, menus and phrases are looked for once a text; inside the function they would be for each line.
+    phrased = F.when(F.col("has_phrase"), F.transform("lines", lambda line: _holds_any(line, phrases))).otherwise(F.array().cast("array<boolean>"))
+    judged = F.arrays_zip(F.col("lines").alias("line"), F.split(menu_lines(F.col("lines")), "").alias("menu"), phrased.alias("phrased"))
     hashed = words.select(
         id_column,
         F.size("w").cast("long").alias("n_words"),
@@ -154,13 +157,11 @@ def quality_rules(
         ).alias("grams"),
         F.aggregate(
             F.filter(
-                "lines",
-                lambda line, i: line_fails(line)
-                | (F.substring(F.col("menu"), i + 1, F.lit(1)) == "m")
-                | F.when(F.col("has_phrase"), _holds_any(line, phrases)).otherwise(False),
+                judged,
+                lambda x: (x["menu"] == "m") | F.coalesce(x["phrased"], F.lit(False)) | line_fails(x["line"]),
             ),
             F.lit(0).cast("long"),
-            lambda total, line: total + F.length(F.regexp_replace(line, WORD_BREAK, "")),
+            lambda total, x: total + F.length(F.regexp_replace(x["line"], WORD_BREAK, "")),
         ).alias("removed_chars"),
     )
     # Only texts with a repeated window pay for sorting their windows.

@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -29,6 +30,15 @@ def test_quality_counts(docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_menus_are_looked_for_once_a_text(spark):
+    """Looked for again at each line, they would take minutes in a text of many lines."""
+    text = "\n".join(f"Entry {i}" for i in range(12_000))
+    begin = time.monotonic()
+    (row,) = line_quality.quality_rules(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row.removed_chars == row.word_chars and not row.kept
+    assert time.monotonic() - begin < 20
+
+
 def _line_by_line(text):
     """Share of a text's word characters in lines that a rule removes, by a plain reading of the rules."""
     lines = [x for x in text.split("\n") if x.strip(" \t\x0b\x0c\r")]
