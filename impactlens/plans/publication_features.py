@@ -62,15 +62,9 @@ MODEL_INPUT_COLUMNS = [
 MODEL_INPUT_COLUMNS[MODEL_INPUT_COLUMNS.index("publication_date")] = "date"
 
 
-def _feature_frame(
-    pubs: DataFrame,
-    grants: DataFrame,
-    patents: DataFrame,
-    organisations: DataFrame,
-    strict: bool = False,
-) -> DataFrame:
-    """All feature columns plus the raw ``date``, one row per publication."""
-    own = pubs.select(
+def own_fields(pubs: DataFrame) -> DataFrame:
+    """The features that a publication has by itself, and its raw ``date``."""
+    return pubs.select(
         "id",
         F.col("title.preferred").alias("pub_title"),
         F.col("journal.title").alias("journal_title"),
@@ -88,6 +82,22 @@ def _feature_frame(
         "date",
         C.size_or_zero("clinical_trial_ids").alias("num_clinical_trials"),
     )
+
+
+def _feature_frame(
+    pubs: DataFrame,
+    grants: DataFrame,
+    patents: DataFrame,
+    organisations: DataFrame,
+    strict: bool = False,
+    own: DataFrame | None = None,
+) -> DataFrame:
+    """All feature columns plus the raw ``date``, one row per publication.
+
+    ``own`` is the result of :func:`own_fields`, if the caller has it from before
+    repeated publications were removed.
+    """
+    own = own_fields(pubs) if own is None else own
     grant_features = P.grant_rollup(pubs, grants)
     patent_features = (
         P.patent_link_counts(patents)
@@ -120,9 +130,10 @@ def publication_features(
     patents: DataFrame,
     organisations: DataFrame,
     strict: bool = False,
+    own: DataFrame | None = None,
 ) -> DataFrame:
     """One feature row per publication, in the published column order."""
-    return _feature_frame(pubs, grants, patents, organisations, strict).select(*FEATURE_COLUMNS)
+    return _feature_frame(pubs, grants, patents, organisations, strict, own).select(*FEATURE_COLUMNS)
 
 
 def regression_features(
@@ -131,6 +142,7 @@ def regression_features(
     patents: DataFrame,
     organisations: DataFrame,
     strict: bool = False,
+    own: DataFrame | None = None,
 ) -> DataFrame:
     """Model input: features of scored publications, with the raw date string.
 
@@ -138,7 +150,7 @@ def regression_features(
     publications still count in the journal history of later rows.
     """
     return (
-        _feature_frame(pubs, grants, patents, organisations, strict)
+        _feature_frame(pubs, grants, patents, organisations, strict, own)
         .filter(F.col("alt_score").isNotNull())
         .select(*MODEL_INPUT_COLUMNS)
     )

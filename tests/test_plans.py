@@ -96,3 +96,9 @@ def test_feature_table_shares_the_history_shuffles(spark, sf):
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("ReusedExchange") >= 2
     assert len([line for line in final.splitlines() if "FileScan" in line and "publications" in line]) == 5
+
+
+def test_own_fields_are_taken_before_repeats_are_removed(spark, sf):
+    """The tree is printed from the top: what is computed first stands last."""
+    tree = load_corpus(spark, sf).publication_fields(PF.own_fields)._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.rindex("Window") < tree.index("aggregate(")
