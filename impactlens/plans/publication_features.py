@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from impactlens.functions import columns as C
 from impactlens.functions import rules
 from impactlens.operators import publications as P
-from impactlens.session import checkpoint_root
+from impactlens.session import write_table
 
 ORG_COLUMNS = ["num_org_countries"] + [f"num_{t.lower()}_orgs" for t in rules.ORGANISATION_TYPES]
 
@@ -157,11 +157,10 @@ def regression_features(
 
 
 def feature_tables(
-    pubs: DataFrame, grants: DataFrame, patents: DataFrame, organisations: DataFrame, strict: bool = False
+    pubs: DataFrame, grants: DataFrame, patents: DataFrame, organisations: DataFrame, location: str, strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """:func:`publication_features` and :func:`regression_features` from features that are computed once and checkpointed."""
-    checkpoint_root(pubs.sparkSession)
-    frame = _feature_frame(pubs, grants, patents, organisations, strict).checkpoint()
+    """:func:`publication_features` and :func:`regression_features` from features that are computed once and written to ``location``."""
+    frame = write_table(_feature_frame(pubs, grants, patents, organisations, strict), location)
     return frame.select(*FEATURE_COLUMNS), frame.filter(F.col("alt_score").isNotNull()).select(*MODEL_INPUT_COLUMNS)
 
 

@@ -39,8 +39,8 @@ def _latest(spark: SparkSession, location: str) -> tuple[int, str | None]:
     return (found["number"], found["release"]) if found else (0, None)
 
 
-def _result_tables(clean: Corpus) -> dict[str, DataFrame]:
-    features, model_input = PF.feature_tables(clean.publications, clean.grants, clean.patents, clean.organisations)
+def _result_tables(clean: Corpus, folder: str) -> dict[str, DataFrame]:
+    features, model_input = PF.feature_tables(clean.publications, clean.grants, clean.patents, clean.organisations, f"{folder}/features")
     return {
         "publication_features": features,
         "regression_features": model_input,
@@ -61,7 +61,7 @@ def analysis_release(spark: SparkSession, corpus: Corpus, location: str) -> Data
     folder = f"{location}/releases/{release}"
     corpus_load(spark, corpus, folder)
     manifest = []
-    for name, table in _result_tables(load_corpus(spark, f"{folder}/curated", curated=True)).items():
+    for name, table in _result_tables(load_corpus(spark, f"{folder}/curated", curated=True), folder).items():
         table.write.parquet(f"{folder}/tables/{name}")
         manifest.append((name, spark.read.parquet(f"{folder}/tables/{name}").count(), len(table.columns)))
     spark.createDataFrame(manifest, _MANIFEST).coalesce(1).write.parquet(f"{folder}/manifest")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from impactlens.functions import columns as C
 from impactlens.plans import dataset_segments, impact_model, jobs, publication_features
 from impactlens.session import output_location
+from impactlens.sources.reader import load_corpus
 
 
 def test_tables_are_published_to_the_given_folder(spark, data_dir, tmp_path):
@@ -96,3 +97,10 @@ def test_jobs_read_a_curated_corpus(spark, data_dir, tmp_path, job):
     assert sorted(map(str, curated.collect())) == sorted(map(str, job(spark, root).collect()))
     if job is jobs.journal_leaderboard:
         assert "Window" not in curated._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_features_of_both_tables_come_from_one_written_table(spark, data_dir, tmp_path):
+    corpus = load_corpus(spark, f"{data_dir}/sf0.001")
+    tables = publication_features.feature_tables(corpus.publications, corpus.grants, corpus.patents, corpus.organisations, f"{tmp_path}/features")
+    assert all(path.startswith(f"file://{tmp_path}/features/") for table in tables for path in table.inputFiles())
+    assert [table.columns for table in tables] == [publication_features.FEATURE_COLUMNS, publication_features.MODEL_INPUT_COLUMNS]
