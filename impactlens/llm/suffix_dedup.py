@@ -140,7 +140,11 @@ class SuffixLevels:
 
 
 def _repeated_keys(docs: DataFrame, parts: int) -> DataFrame:
-    """``id`` and ``keys``: the keys of a document that other documents have too, in one or more rows."""
+    """``id`` and ``keys``: the keys of a document that other documents have too, in one row.
+
+    Each part of the keys answers in a row for each group of documents, not in one
+    for each document, so their number depends on ``parts`` alone.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,14 +187,30 @@ def _repeated_keys(docs: DataFrame, parts: int) -> DataFrame:
         repeated = same[:-1] | same[1:]
         known_keys, known_ids = columns(True)
         keys, ids = np.append(keys[repeated], known_keys), np.append(ids[repeated], known_ids)
-        order = np.argsort(ids, kind="stable")
-        keys, (ids, starts) = keys[order] << np.uint64(64 - 8 * KEY_BYTES), np.unique(ids[order], return_index=True)
-        bounds = pa.py_buffer((np.append(starts, len(keys)) * KEY_BYTES).astype(np.int32))
-        packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, bounds, pa.py_buffer(short_keys(keys))])
-        return pa.table({"id": ids, "keys": packed})
+        group = (mixed(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((ids, group))
+        keys, ids, group = keys[order] << np.uint64(64 - 8 * KEY_BYTES), ids[order], group[order]
+        bounds = np.searchsorted(group, np.arange(parts + 1))
+        answers = []
+        for number, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
+            if b > a:
+                owners, sizes = np.unique(ids[a:b], return_counts=True)
+                answers.append((number, owners.tobytes(), sizes.astype(np.int32).tobytes(), short_keys(keys[a:b])))
+        kinds = {"documents": pa.int32(), "ids": pa.binary(), "sizes": pa.binary(), "keys": pa.binary()}
+        return pa.table({name: pa.array([x[i] for x in answers], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+    def gather_keys(rows: pa.Table) -> pa.Table:
+        ids, sizes, keys = (b"".join(rows[name].to_pylist()) for name in ("ids", "sizes", "keys"))
+        owners = np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int32))
+        order = np.argsort(owners, kind="stable")
+        ids, starts = np.unique(owners[order], return_index=True)
+        bounds = pa.py_buffer((np.append(starts, len(owners)) * KEY_BYTES).astype(np.int32))
+        packed = np.frombuffer(keys, np.uint8).reshape(-1, KEY_BYTES)[order]
+        return pa.table({"id": ids, "keys": pa.Array.from_buffers(pa.binary(), len(ids), [None, bounds, pa.py_buffer(packed.tobytes())])})
 
     asked = docs.mapInArrow(ask, "part int, known boolean, ids binary, keys binary")
-    return asked.groupBy("part").applyInArrow(answer, "id long, keys binary")
+    answered = asked.groupBy("part").applyInArrow(answer, "documents int, ids binary, sizes binary, keys binary")
+    return answered.groupBy("documents").applyInArrow(gather_keys, "id long, keys binary")
 
 
 def _shared_fragments(searched: DataFrame) -> DataFrame:
@@ -298,7 +318,7 @@ def remove_repeated_passages(
         thin.withColumn("part", F.xxhash64("sha")).join(firsts, ["sha", "part"]).where("id > first").select("id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end")),
         "copied-texts",
     )
-    keys = scratch_table(_repeated_keys(texts, key_parts), "repeated-keys")
+    keys = _repeated_keys(texts, key_parts)
     marked = keys.withColumn("is_copy", F.lit(False)).unionByName(copies.select("id", F.lit(True).alias("is_copy")), allowMissingColumns=True)
     searched = marked.groupBy("id").agg(F.collect_list("keys").alias("keys"), F.max("is_copy").alias("is_copy")).where("not is_copy").drop("is_copy")
     # Both joins want the texts dealt out by id, so Spark shuffles them once.

@@ -159,3 +159,9 @@ def test_passages_of_rows_that_share_an_id(spark):
     got = sorted((r.doc_id or 0, r.n_bytes, bytes(r.kept).decode()) for r in found.collect())
     n = len(passage)
     assert got == [(0, n + 7, "before "), (1, n, passage), (2, 5, "short"), (2, n, ""), (3, 0, "")]
+
+
+def test_repeated_keys_come_in_one_row_per_document(spark):
+    texts = [(i, " ".join(f"word{j} and" for j in range(i, i + 200))) for i in range(20)]
+    keys = suffix_dedup._repeated_keys(spark.createDataFrame(texts, "id long, text string"), 7).collect()
+    assert sorted(r.id for r in keys) == list(range(20)) and all(r["keys"] for r in keys)
