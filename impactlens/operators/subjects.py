@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from impactlens.session import checkpoint_root
 
 #: Records that meet in one task, about: those to find others for, and those to be found.
-SEEKING = 10_000
+SEEKING = 2_500
 SOUGHT = 200_000
 
 #: Of the latter, those that a record is compared with at a time.

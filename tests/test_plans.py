@@ -102,3 +102,8 @@ def test_own_fields_are_taken_before_repeats_are_removed(spark, sf):
     """The tree is printed from the top: what is computed first stands last."""
     tree = load_corpus(spark, sf).publication_fields(PF.own_fields)._jdf.queryExecution().optimizedPlan().toString()
     assert tree.rindex("Window") < tree.index("aggregate(")
+
+
+def test_publications_of_datasets_are_chosen_before_repeats_are_removed(spark, sf):
+    tree = load_corpus(spark, sf).dataset_publications._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.rindex("Window") < tree.index("LeftSemi")
