@@ -89,3 +89,11 @@ def test_completed_lists_gain_what_other_tables_know(spark, make_table):
     again = complete_publications(completed, *others)
     assert {r.id: tuple(r)[1:] for r in again.select("id", *COMPLETED_LISTS, "gaps_filled").collect()} == {i: (*x[:4], 0) for i, x in got.items()}
     assert completed.drop(*COMPLETED_LISTS, "gaps_filled").columns == pubs.drop(*COMPLETED_LISTS).columns
+
+
+def test_completion_counts_repeated_rows_once_and_sorts_none(spark, make_table):
+    pubs = make_table("publications", [{"id": "pub.1", "patent_ids": ["EP-1"]}] * 3 + [{"id": "pub.2"}])
+    others = [make_table(name, []) for name in ("grants", "patents", "organisations")]
+    completed = complete_publications(pubs, *others)
+    assert sorted((r.id, r.patent_ids) for r in completed.collect()) == [("pub.1", ["EP-1"]), ("pub.2", [])]
+    assert "ShuffledHashJoin" in completed._jdf.queryExecution().executedPlan().toString()
